@@ -45,14 +45,18 @@ def has_null_text() -> Column:
     return F.coalesce(F.max(F.col("ncci").contains("null")), F.lit(False))
 
 
-def assemble_reports(rows: DataFrame) -> DataFrame:
+def assemble_reports(rows: DataFrame, key: list[str] | None = None) -> DataFrame:
     """One row per report with its sorted neighbour list and a 'null' flag.
 
-    ``neighbours`` keeps repeated rows (a repeated delivery counts twice in the
-    score) and is sorted by (ncci, ncrsrp) so downstream sums are deterministic.
+    ``key`` defaults to the report key with truncated position; pass
+    REPORT_IDENTITY to group without position. ``neighbours`` keeps repeated
+    rows (a repeated delivery counts twice in the score) and is sorted by
+    (ncci, ncrsrp) so downstream sums are deterministic.
     """
-    rows = with_truncated_position(rows)
-    return rows.groupBy(*REPORT_KEY).agg(
+    key = REPORT_KEY if key is None else key
+    if "lon4" in key or "lat4" in key:
+        rows = with_truncated_position(rows)
+    return rows.groupBy(*key).agg(
         F.array_sort(F.collect_list(neighbour_entry())).alias("neighbours"),
         has_null_text().alias("has_null"),
     )
@@ -68,9 +72,31 @@ def drop_null_reports(reports: DataFrame) -> DataFrame:
     )
 
 
-def located_reports(rows: DataFrame) -> DataFrame:
+def located_reports(rows: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Reports as the location jobs take them: assembled, 'null' reports dropped."""
-    return drop_null_reports(assemble_reports(rows))
+    return drop_null_reports(assemble_reports(rows, key))
+
+
+def reports_from_lists(
+    combined: DataFrame, key: list[str], ids_col: str = "ncci_list", values_col: str = "ncrsrp_list"
+) -> DataFrame:
+    """Reports delivered already combined: one row per report with dash-joined
+    neighbour ids and strengths. Pairs are zipped by position; a pair whose
+    strength is blank or not a number adds no entry; a report whose id list
+    contains the text 'null' is flagged. Rows repeating a key are merged."""
+    ids = F.split(F.coalesce(F.col(ids_col), F.lit("")), "-", -1)
+    vals = F.split(F.coalesce(F.col(values_col), F.lit("")), "-", -1)
+    pairs = F.arrays_zip(ids.alias("ncci"), F.transform(vals, lambda v: v.try_cast("double")).alias("ncrsrp"))
+    entries = F.filter(pairs, lambda e: e["ncci"].isNotNull() & e["ncrsrp"].isNotNull() & (e["ncci"] != ""))
+    x = combined.select(
+        *key,
+        F.transform(entries, lambda e: F.struct(F.trim(e["ncci"]).alias("ncci"), e["ncrsrp"].alias("ncrsrp"))).alias("e"),
+        F.coalesce(F.col(ids_col).contains("null"), F.lit(False)).alias("n"),
+    )
+    return x.groupBy(*key).agg(
+        F.array_sort(F.flatten(F.collect_list("e"))).alias("neighbours"),
+        F.max("n").alias("has_null"),
+    )
 
 
 def keep_few_neighbours(reports: DataFrame, limit: int = 6) -> DataFrame:

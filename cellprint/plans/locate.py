@@ -20,15 +20,34 @@ rtt               vendor RTT lines      prebuilt file       keep       kept ('')
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellprint.functions.geo import great_circle_m
+
 from cellprint.functions.scoring import similarity
 from cellprint.operators.densest_grid import answer_columns, densest_grid
 from cellprint.operators.fingerprints import averaged_fingerprints, raw_fingerprints
-from cellprint.operators.matching import candidate_pairs, fingerprint_side, with_anchor
-from cellprint.operators.reports import REPORT_KEY, located_reports
+from cellprint.operators.matching import (
+    candidate_pairs,
+    fingerprint_side,
+    with_anchor,
+    within_serving_range,
+)
+from cellprint.operators.reports import (
+    REPORT_IDENTITY,
+    REPORT_KEY,
+    drop_null_reports,
+    keep_few_neighbours,
+    located_reports,
+    reports_from_lists,
+    with_truncated_position,
+)
+from cellprint.sinks import joined_line, write_csv, write_text_files
 from cellprint.sources.fingerprint_file import valid_fingerprints
+from cellprint.sources.payload import parse_payload
+from cellprint.sources.rtt import parse_rtt, region_filter
+from cellprint.tables import read_table
 
 
 def scored_pairs(reports: DataFrame, fp_side: DataFrame, how: str = "inner") -> DataFrame:
@@ -80,6 +99,149 @@ def as_answers(located: DataFrame, keys: list[str]) -> DataFrame:
     return located.select(*answer_columns(keys))
 
 
+RTT_REPORT_KEY = ["objid", "scrsrp_text", "timestamp", "s1apid"]
+PAYLOAD_REPORT_KEY = ["timestamp", "s1apid", "objid", "scrsrp", "lon4", "lat4"]
+
+
+def report_pairs(rows: DataFrame, fp_side: DataFrame) -> DataFrame:
+    """Matched (report, fingerprint) pairs of 'null'-filtered reports with
+    scores, keyed by the report key and the fingerprint's raw position."""
+    r = with_anchor(located_reports(rows))
+    return scored_pairs(r, fp_side)
+
+
+def pair_columns(extra: list[str] | None = None) -> list[str]:
+    """Output columns of a pair listing."""
+    return [*REPORT_KEY, "fp_lon", "fp_lat", "lonlat", *(extra or [])]
+
+
+def averaged_pairs(rows: DataFrame, training: DataFrame) -> DataFrame:
+    """Scored pairs against averaged fingerprints."""
+    return report_pairs(rows, fingerprint_side(averaged_fingerprints(training), "scrsrp_avg"))
+
+
+def raw_pairs(rows: DataFrame, training: DataFrame, with_serving_list: bool = False) -> DataFrame:
+    """Scored pairs against raw-mean fingerprints."""
+    fp = raw_fingerprints(training, with_serving_list=with_serving_list)
+    return report_pairs(rows, fingerprint_side(fp, "scrsrp_mean"))
+
+
+def serving_range_pairs(rows: DataFrame, training: DataFrame, tolerance: float = 2.0) -> DataFrame:
+    """Raw-fingerprint pairs whose raw serving strengths all lie within
+    ``tolerance`` dB of the report's serving strength."""
+    pairs = raw_pairs(rows, training, with_serving_list=True)
+    keep = within_serving_range(F.col("scrsrp"), F.col("serving_values"), tolerance)
+    return pairs.where(keep).withColumn("n_serving", F.size("serving_values").cast("long"))
+
+
+def candidate_dump(rows: DataFrame, training: DataFrame, max_neighbours: int = 6) -> DataFrame:
+    """Unscored pairs of reports without position (fewer than
+    ``max_neighbours`` neighbours, no 'null') and raw fingerprints."""
+    reports = keep_few_neighbours(located_reports(rows, REPORT_IDENTITY), max_neighbours)
+    fp = fingerprint_side(raw_fingerprints(training), "scrsrp_mean")
+    pairs = candidate_pairs(with_anchor(reports), fp)
+    return pairs.select(
+        *REPORT_IDENTITY, "lonlat", "fp_lon", "fp_lat", F.col("n_neighbours").cast("int")
+    )
+
+
+def candidate_lines(pairs: DataFrame) -> DataFrame:
+    """Candidate pairs as comma-joined text lines."""
+    cols = [*REPORT_IDENTITY, "lonlat", "fp_lon", "fp_lat", "n_neighbours"]
+    return pairs.select(joined_line(cols).alias("value"))
+
+
+def payload_reports(parsed: DataFrame) -> DataFrame:
+    """Wide payload lines to reports: duplicated line content counts once,
+    lines sharing a report key are merged, 'null' ids flag the report."""
+    e = F.arrays_zip(F.col("ncci").alias("ncci"), F.col("ncrsrp").alias("ncrsrp"))
+    x = parsed.select(*PAYLOAD_REPORT_KEY, e.alias("e")).distinct()
+    g = x.groupBy(*PAYLOAD_REPORT_KEY).agg(F.array_sort(F.flatten(F.collect_list("e"))).alias("nb"))
+    nb = F.transform("nb", lambda n: F.struct(n["ncci"].alias("ncci"), n["ncrsrp"].alias("ncrsrp")))
+    flag = F.exists("nb", lambda n: n["ncci"].contains("null"))
+    return g.select(*PAYLOAD_REPORT_KEY, nb.alias("neighbours"), flag.alias("has_null"))
+
+
+def payload_answers(parsed: DataFrame, training: DataFrame) -> DataFrame:
+    """Payload reports located against raw-mean fingerprints; matched only."""
+    reports = drop_null_reports(payload_reports(parsed))
+    fp = fingerprint_side(raw_fingerprints(training), "scrsrp_mean")
+    return locate(reports, fp, PAYLOAD_REPORT_KEY, "collapse", False)
+
+
+def combined_answers(combined: DataFrame, training: DataFrame) -> DataFrame:
+    """Reports delivered as combined list rows, located against raw-mean
+    fingerprints (matched only), with coverage counts on every row:
+    n_reports (distinct identities after the 'null' filter) and n_located
+    (distinct identities among matched reports)."""
+    reports = with_truncated_position(combined)
+    reports = drop_null_reports(reports_from_lists(reports, REPORT_KEY))
+    fp = fingerprint_side(raw_fingerprints(training), "scrsrp_mean")
+    answers = locate(reports, fp, REPORT_KEY, "collapse", False)
+    identity = F.struct(*REPORT_IDENTITY)
+    counts = reports.agg(F.count_distinct(identity).alias("n_reports"))
+    located = answers.agg(F.count_distinct(identity).alias("n_located"))
+    return attach_scalars(answers, counts, located)
+
+
+def attach_scalars(df: DataFrame, *one_row: DataFrame) -> DataFrame:
+    """Add the columns of one-row aggregates to every row of ``df`` by a
+    broadcast hash join on a constant key (each side has exactly one row, so
+    the broadcast is bounded)."""
+    out = df.withColumn("_one", F.lit(1))
+    for r in one_row:
+        out = out.join(F.broadcast(r.withColumn("_one", F.lit(1))), "_one")
+    return out.drop("_one")
+
+
+def rtt_reports(rows: DataFrame, extra_key: list[str] | None = None) -> DataFrame:
+    """RTT rows (parsed, region-filtered) to reports keyed by (objid, serving
+    strength text, time, connection id). Every line adds its (ncci, ncrsrp)
+    entry, repeats kept (one line under two vendors counts twice); ``bad`` is
+    true when the serving or any neighbour strength is not a number."""
+    entry = F.struct(F.col("ncci").alias("ncci"), F.col("ncrsrp").alias("ncrsrp"))
+    return rows.groupBy(*(extra_key or []), *RTT_REPORT_KEY).agg(
+        F.array_sort(F.collect_list(entry)).alias("neighbours"),
+        F.max("scrsrp").alias("scrsrp"),
+        F.coalesce(F.max(F.col("ncci").contains("null")), F.lit(False)).alias("has_null"),
+        F.max(F.col("scrsrp").isNull()).alias("bad_serving"),
+        F.max(F.col("ncrsrp").isNull()).alias("bad_neighbour"),
+    )
+
+
+def rtt_answers(
+    rows: DataFrame,
+    fp_file: DataFrame,
+    observe_name: str | None = None,
+    extra_key: list[str] | None = None,
+) -> DataFrame:
+    """RTT reports located against the prebuilt fingerprints. Unmatched
+    reports stay with no estimate; matched reports with a strength that is not
+    a number are dropped. With ``observe_name`` the report count after the
+    'null' filter is published as an observed metric of that name."""
+    reports = drop_null_reports(rtt_reports(rows, extra_key))
+    if observe_name:
+        reports = reports.observe(observe_name, F.count(F.lit(1)).alias("reports_after_null"))
+    fp = fingerprint_side(valid_fingerprints(fp_file), "scrsrp_avg")
+    keys = [*(extra_key or []), *RTT_REPORT_KEY, "bad_serving", "bad_neighbour"]
+    located = locate(reports, fp, keys, "keep", True)
+    bad = F.col("bad_serving") | F.col("bad_neighbour")
+    return located.where(~((F.col("n_members") > 0) & bad))
+
+
+def rtt_failing_reports(rows: DataFrame, fp_file: DataFrame) -> DataFrame:
+    """Matched RTT reports (containment only) that the location job drops
+    because a strength is not a number, with the failing field."""
+    reports = with_anchor(drop_null_reports(rtt_reports(rows)))
+    bad = reports.where(F.col("bad_serving") | F.col("bad_neighbour"))
+    fp = fingerprint_side(valid_fingerprints(fp_file), "scrsrp_avg")
+    matched = candidate_pairs(bad, fp, "left_semi")
+    field = F.when(F.col("bad_serving"), F.lit("scrsrp")).otherwise(F.lit("ncrsrp"))
+    return matched.select(
+        "objid", "timestamp", "s1apid", F.col("scrsrp_text").alias("scrsrp"), field.alias("bad_field")
+    )
+
+
 # Reference statement of the averaged location job for DuckDB over the tables
 # registered under their names: containment by relational division, scores by
 # joining neighbour entries to fingerprint values, densest grid by windows.
@@ -175,3 +337,132 @@ SELECT objid, scrsrp, timestamp_ms, s1apid, lon4, lat4,
               ((2 * st + n) // (2 * n)) / 10000.0) AS location
 FROM sums
 """
+
+
+# ---------------------------------------------------------------------------
+# Jobs over a folder of tables: each takes (spark, root) and returns the result.
+# ---------------------------------------------------------------------------
+
+
+def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return read_table(spark, root, name)
+
+
+def averaged_location(spark: SparkSession, root: str) -> DataFrame:
+    """Matched reports located against averaged training fingerprints."""
+    a = averaged_answers(_t(spark, root, "neighbour_meas"), _t(spark, root, "training_meas"))
+    return as_answers(a, REPORT_KEY)
+
+
+def raw_location(spark: SparkSession, root: str) -> DataFrame:
+    """Matched reports located against unrounded raw-mean fingerprints."""
+    a = raw_answers(_t(spark, root, "neighbour_meas"), _t(spark, root, "training_meas"))
+    return as_answers(a, REPORT_KEY)
+
+
+def prebuilt_location(spark: SparkSession, root: str) -> DataFrame:
+    """Every report located against the prebuilt fingerprint file; '' when
+    nothing matches."""
+    a = prebuilt_answers(_t(spark, root, "neighbour_meas"), _t(spark, root, "fp_prebuilt"))
+    return as_answers(a, REPORT_KEY)
+
+
+def candidate_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Unscored candidate pairs of reports without position."""
+    return candidate_dump(_t(spark, root, "neighbour_meas"), _t(spark, root, "training_meas"))
+
+
+def payload_location(spark: SparkSession, root: str) -> DataFrame:
+    """Wide payload reports located against raw-mean fingerprints."""
+    parsed, _ = parse_payload(_t(spark, root, "payload_lines"))
+    a = payload_answers(parsed, _t(spark, root, "training_meas"))
+    return as_answers(a, PAYLOAD_REPORT_KEY)
+
+
+def rtt_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed 42-field RTT rows of the region's cells."""
+    rows, _ = parse_rtt(_t(spark, root, "rtt_lines"))
+    return region_filter(rows, _t(spark, root, "region_cells"))
+
+
+def rtt_location(spark: SparkSession, root: str) -> DataFrame:
+    """RTT reports of the region located against the prebuilt fingerprints."""
+    a = rtt_answers(rtt_rows(spark, root), _t(spark, root, "fp_prebuilt"))
+    out = as_answers(a, RTT_REPORT_KEY)
+    return out.select(
+        "objid", "timestamp", "s1apid", F.col("scrsrp_text").alias("scrsrp"),
+        "est_lon", "est_lat", "location",
+    )
+
+
+def rtt_failing(spark: SparkSession, root: str) -> DataFrame:
+    """Matched RTT reports dropped for a strength that is not a number."""
+    return rtt_failing_reports(rtt_rows(spark, root), _t(spark, root, "fp_prebuilt"))
+
+
+def averaged_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Reports paired with every containing averaged fingerprint."""
+    p = averaged_pairs(_t(spark, root, "neighbour_meas"), _t(spark, root, "training_meas"))
+    return p.select(*pair_columns())
+
+
+def averaged_similarity(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate pairs scored against averaged fingerprints."""
+    p = averaged_pairs(_t(spark, root, "neighbour_meas"), _t(spark, root, "training_meas"))
+    return p.select(*pair_columns(["score"]))
+
+
+def raw_similarity(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate pairs scored against raw-mean fingerprints."""
+    p = raw_pairs(_t(spark, root, "neighbour_meas"), _t(spark, root, "training_meas"))
+    return p.select(*pair_columns(["score"]))
+
+
+def serving_range_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Raw-fingerprint pairs within 2 dB on every raw serving strength."""
+    p = serving_range_pairs(_t(spark, root, "neighbour_meas"), _t(spark, root, "training_meas"))
+    return p.select(*pair_columns(["n_serving"]))
+
+
+def _with_members(located: DataFrame) -> DataFrame:
+    return located.select(*answer_columns(REPORT_KEY), "n_members")
+
+
+def densest_grid_kept_ties(spark: SparkSession, root: str) -> DataFrame:
+    """Densest-grid answers against prebuilt fingerprints, equal scores kept."""
+    rows, fp_file = _t(spark, root, "neighbour_meas"), _t(spark, root, "fp_prebuilt")
+    fp = fingerprint_side(valid_fingerprints(fp_file), "scrsrp_avg")
+    return _with_members(locate(located_reports(rows), fp, REPORT_KEY, "keep", False))
+
+
+def densest_grid_collapsed_ties(spark: SparkSession, root: str) -> DataFrame:
+    """Densest-grid answers against averaged fingerprints, equal scores collapsed."""
+    return _with_members(
+        averaged_answers(_t(spark, root, "neighbour_meas"), _t(spark, root, "training_meas"))
+    )
+
+
+def location_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Per serving cell: distance from each averaged-job estimate to the
+    report's recorded (truncated) position."""
+    a = averaged_location(spark, root)
+    err = great_circle_m(
+        F.col("est_lat"), F.col("est_lon"), F.col("lat4").cast("double"), F.col("lon4").cast("double")
+    )
+    e = a.select("objid", err.alias("e"))
+    return e.groupBy("objid").agg(
+        F.count(F.lit(1)).cast("long").alias("n_located"),
+        F.avg("e").alias("mean_error_m"),
+        F.max("e").alias("max_error_m"),
+        F.count(F.when(F.col("e") <= 100, True)).cast("long").alias("within_100m"),
+    )
+
+
+def write_answers(answers: DataFrame, out: str) -> None:
+    """Write location answers as a headerless CSV folder."""
+    write_csv(answers, out)
+
+
+def write_candidates(pairs: DataFrame, out: str, files: int = 10) -> None:
+    """Write candidate pairs as text lines in ``files`` files."""
+    write_text_files(candidate_lines(pairs), out, files)
