@@ -17,5 +17,6 @@ def great_circle_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -
     """
     pa, pb = F.radians(lat_a), F.radians(lat_b)
     c = F.sin(pa) * F.sin(pb) + F.cos(pa) * F.cos(pb) * F.cos(F.radians(lon_a) - F.radians(lon_b))
-    c = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), c))
-    return F.lit(EARTH_RADIUS_M) * F.acos(c)
+    # least/greatest skip nulls, so a missing coordinate is kept null explicitly.
+    clamped = F.when(c.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), c)))
+    return F.lit(EARTH_RADIUS_M) * F.acos(clamped)

@@ -128,8 +128,10 @@ def coverage_counts(reports: DataFrame, matched: DataFrame) -> DataFrame:
 def cells_without_fingerprints(reports: DataFrame, fp: DataFrame) -> DataFrame:
     """Serving cells (trimmed) with reports but no fingerprint, with their
     number of distinct report keys."""
-    r = reports.select(F.trim("objid").alias("objid"), *[c for c in REPORT_KEY if c != "objid"])
-    counts = r.distinct().groupBy("objid").agg(F.count(F.lit(1)).cast("long").alias("n_reports"))
+    keys = reports.select(*REPORT_KEY).distinct()
+    counts = keys.groupBy(F.trim("objid").alias("objid")).agg(
+        F.count(F.lit(1)).cast("long").alias("n_reports")
+    )
     cells = fp.select(F.trim("objid").alias("objid")).distinct()
     return counts.join(cells, "objid", "left_anti")
 

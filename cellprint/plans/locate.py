@@ -242,11 +242,13 @@ def rtt_failing_reports(rows: DataFrame, fp_file: DataFrame) -> DataFrame:
     )
 
 
-# Reference statement of the averaged location job for DuckDB over the tables
-# registered under their names: containment by relational division, scores by
+# Reference SQL (DuckDB, tables registered under their names) stating the
+# location jobs independently: containment by relational division, scores by
 # joining neighbour entries to fingerprint values, densest grid by windows.
-AVERAGED_LOCATION_SQL = """
-WITH nm AS (
+# Pieces are shared CTE texts; each *_SQL constant is one full statement.
+
+_REPORT_CTES = """
+nm AS (
   SELECT objid, scrsrp, timestamp_ms, s1apid,
          rpad(CAST(lon AS VARCHAR), 8, '0') AS lon4,
          rpad(CAST(lat AS VARCHAR), 7, '0') AS lat4,
@@ -270,17 +272,26 @@ ent AS (
 ids AS (SELECT DISTINCT objid, scrsrp, timestamp_ms, s1apid, lon4, lat4, ncci FROM ent),
 nids AS (
   SELECT objid, scrsrp, timestamp_ms, s1apid, lon4, lat4, count(*) AS k FROM ids GROUP BY ALL
-),
+)"""
+
+
+def _training_ctes(rounded: bool) -> str:
+    s = "round(avg(scrsrp), 1)" if rounded else "avg(scrsrp)"
+    v = "round(avg(ncrsrp), 1)" if rounded else "avg(ncrsrp)"
+    return f"""
 tr AS (
   SELECT objid, scrsrp, trim(ncci) AS ncci, ncrsrp, lon, lat FROM training_meas
   WHERE ncci IS NOT NULL AND trim(ncci) <> 'null'
 ),
 fps AS (
-  SELECT objid, lon, lat, round(avg(scrsrp), 1) AS s,
+  SELECT objid, lon, lat, {s} AS s,
          rpad(CAST(lon AS VARCHAR), 8, '0') AS flon4, rpad(CAST(lat AS VARCHAR), 7, '0') AS flat4
   FROM tr GROUP BY objid, lon, lat
 ),
-fpn AS (SELECT objid, lon, lat, ncci, round(avg(ncrsrp), 1) AS v FROM tr GROUP BY ALL),
+fpn AS (SELECT objid, lon, lat, ncci, {v} AS v FROM tr GROUP BY ALL)"""
+
+
+_PAIR_CTES = """
 hits AS (
   SELECT i.objid, i.scrsrp, i.timestamp_ms, i.s1apid, i.lon4, i.lat4, f.lon, f.lat, count(*) AS h
   FROM ids i JOIN fpn f ON i.objid = f.objid AND i.ncci = f.ncci GROUP BY ALL
@@ -293,7 +304,8 @@ pairs AS (
   WHERE h.h = n.k
 ),
 scored AS (
-  SELECT p.objid, p.scrsrp, p.timestamp_ms, p.s1apid, p.lon4, p.lat4, fps.flon4, fps.flat4,
+  SELECT p.objid, p.scrsrp, p.timestamp_ms, p.s1apid, p.lon4, p.lat4, p.lon, p.lat,
+         fps.flon4, fps.flat4,
          sqrt(power(p.scrsrp - fps.s, 2) + sum(power(e.ncrsrp - f.v, 2))) AS score
   FROM pairs p
   JOIN fps ON fps.objid = p.objid AND fps.lon = p.lon AND fps.lat = p.lat
@@ -303,7 +315,9 @@ scored AS (
   JOIN fpn f ON f.objid = p.objid AND f.lon = p.lon AND f.lat = p.lat AND f.ncci = e.ncci
   GROUP BY p.objid, p.scrsrp, p.timestamp_ms, p.s1apid, p.lon4, p.lat4, p.lon, p.lat,
            fps.flon4, fps.flat4, fps.s
-),
+)"""
+
+_COLLAPSE_CTES = """
 mem AS (
   SELECT objid, scrsrp, timestamp_ms, s1apid, lon4, lat4, flon4 || '-' || flat4 AS lonlat,
          CAST(CAST(flon4 AS DECIMAL(18, 4)) * 10000 AS BIGINT) AS le,
@@ -329,14 +343,54 @@ sums AS (
          sum(CAST(CAST(split_part(lonlat, '-', 1) AS DECIMAL(18, 4)) * 10000 AS BIGINT)) AS sl,
          sum(CAST(CAST(split_part(lonlat, '-', 2) AS DECIMAL(18, 4)) * 10000 AS BIGINT)) AS st
   FROM kept GROUP BY ALL
+),
+answers AS (
+  SELECT objid, scrsrp, timestamp_ms, s1apid, lon4, lat4,
+         ((2 * sl + n) // (2 * n)) / 10000.0 AS est_lon,
+         ((2 * st + n) // (2 * n)) / 10000.0 AS est_lat,
+         printf('%.4f-%.4f', ((2 * sl + n) // (2 * n)) / 10000.0,
+                ((2 * st + n) // (2 * n)) / 10000.0) AS location,
+         CAST(n AS INTEGER) AS n_members
+  FROM sums
+)"""
+
+
+def _statement(rounded: bool, tail: str, collapse: bool = True) -> str:
+    parts = [_REPORT_CTES, _training_ctes(rounded), _PAIR_CTES] + ([_COLLAPSE_CTES] if collapse else [])
+    return "WITH " + ",".join(parts) + "\n" + tail
+
+
+_ANSWER_COLUMNS = "objid, scrsrp, timestamp_ms, s1apid, lon4, lat4, est_lon, est_lat, location"
+_PAIR_COLUMNS = (
+    "objid, scrsrp, timestamp_ms, s1apid, lon4, lat4, lon AS fp_lon, lat AS fp_lat,"
+    " flon4 || '-' || flat4 AS lonlat"
 )
-SELECT objid, scrsrp, timestamp_ms, s1apid, lon4, lat4,
-       ((2 * sl + n) // (2 * n)) / 10000.0 AS est_lon,
-       ((2 * st + n) // (2 * n)) / 10000.0 AS est_lat,
-       printf('%.4f-%.4f', ((2 * sl + n) // (2 * n)) / 10000.0,
-              ((2 * st + n) // (2 * n)) / 10000.0) AS location
-FROM sums
-"""
+
+# Matched reports located against averaged fingerprints (equal scores collapsed).
+AVERAGED_LOCATION_SQL = _statement(True, f"SELECT {_ANSWER_COLUMNS} FROM answers")
+# The same against unrounded raw-mean fingerprints.
+RAW_LOCATION_SQL = _statement(False, f"SELECT {_ANSWER_COLUMNS} FROM answers")
+# Averaged-job answers with the number of staying members.
+COLLAPSED_GRID_SQL = _statement(True, f"SELECT {_ANSWER_COLUMNS}, n_members FROM answers")
+# Report / averaged-fingerprint pairs by containment.
+AVERAGED_PAIRS_SQL = _statement(True, f"SELECT {_PAIR_COLUMNS} FROM scored", collapse=False)
+# The same pairs with their similarity score.
+AVERAGED_SCORES_SQL = _statement(True, f"SELECT {_PAIR_COLUMNS}, score FROM scored", collapse=False)
+# Pairs scored against raw-mean fingerprints.
+RAW_SCORES_SQL = _statement(False, f"SELECT {_PAIR_COLUMNS}, score FROM scored", collapse=False)
+# Accuracy of the averaged job per serving cell (law of cosines, metres).
+LOCATION_ERROR_SQL = _statement(True, """
+, err AS (
+  SELECT objid, CASE WHEN lat4 IS NOT NULL AND lon4 IS NOT NULL THEN
+           6371000 * acos(greatest(-1, least(1,
+             sin(radians(est_lat)) * sin(radians(CAST(lat4 AS DOUBLE)))
+           + cos(radians(est_lat)) * cos(radians(CAST(lat4 AS DOUBLE)))
+             * cos(radians(est_lon) - radians(CAST(lon4 AS DOUBLE)))))) END AS e
+  FROM answers
+)
+SELECT objid, count(*)::BIGINT AS n_located, avg(e) AS mean_error_m, max(e) AS max_error_m,
+       count(*) FILTER (WHERE e <= 100)::BIGINT AS within_100m
+FROM err GROUP BY objid""")
 
 
 # ---------------------------------------------------------------------------

@@ -112,3 +112,33 @@ def cause_summary(spark: SparkSession, root: str, model: PipelineModel | None =
     return d.groupBy("seci", day.alias("day"), "cause").agg(
         F.count(F.lit(1)).cast("long").alias("n_reports")
     )
+
+
+# Reference SQL (DuckDB, tables registered under their names).
+
+# Distinct lines and valid rows per quality report key.
+REPORT_GROUPS_SQL = """
+WITH ql AS (SELECT line, string_split(line, chr(1)) AS c FROM quality_lines),
+qv AS (SELECT * FROM ql WHERE len(c) = 29 AND c[25] = '1' AND c[26] = '1')
+SELECT c[2] AS seci, c[3] AS enb, c[4] AS timetoken, c[19] AS msisdn, c[21] AS c20, c[22] AS c21,
+       c[28] AS phr, c[29] AS sinr_ul,
+       count(DISTINCT line)::BIGINT AS n_lines, count(*)::BIGINT AS n_rows
+FROM qv GROUP BY ALL
+"""
+
+# Each distinct label text with its integer code and cause name.
+CAUSE_NAMES_SQL = """
+WITH d AS (SELECT DISTINCT quality FROM quality_train),
+c AS (
+  SELECT quality,
+         CASE WHEN regexp_full_match(trim(quality), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(quality) AS INTEGER) END AS code
+  FROM d
+)
+SELECT quality, code,
+       CASE code WHEN 1 THEN 'weak coverage' WHEN 2 THEN 'MOD3 interference'
+                 WHEN 3 THEN 'overlapping coverage' WHEN 4 THEN 'external interference'
+                 WHEN 5 THEN 'suspected missing neighbour' WHEN 6 THEN 'high UE transmit power'
+                 ELSE '' END AS cause
+FROM c
+"""

@@ -132,3 +132,107 @@ def stage_counts(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB, tables registered under their names).
+
+_TRUNCATED = """
+nm AS (
+  SELECT *, rpad(CAST(lon AS VARCHAR), 8, '0') AS lon4, rpad(CAST(lat AS VARCHAR), 7, '0') AS lat4
+  FROM neighbour_meas
+)"""
+
+# Reports without 'null' ids listing fewer than six neighbours.
+FEW_NEIGHBOURS_SQL = f"""
+WITH {_TRUNCATED}
+SELECT objid, scrsrp, timestamp_ms, s1apid, lon4, lat4,
+       CAST(count(*) FILTER (WHERE ncci IS NOT NULL AND ncrsrp IS NOT NULL) AS INTEGER) AS n_neighbours
+FROM nm GROUP BY objid, scrsrp, timestamp_ms, s1apid, lon4, lat4
+HAVING NOT coalesce(bool_or(contains(ncci, 'null')), false)
+   AND count(*) FILTER (WHERE ncci IS NOT NULL AND ncrsrp IS NOT NULL) < 6
+"""
+
+# Distinct positions with truncated texts and exact ten-thousandths.
+TRUNCATED_POSITIONS_SQL = """
+WITH p AS (
+  SELECT DISTINCT lon, lat FROM neighbour_meas WHERE lon IS NOT NULL AND lat IS NOT NULL
+), t AS (
+  SELECT lon, lat, rpad(CAST(lon AS VARCHAR), 8, '0') AS lon4, rpad(CAST(lat AS VARCHAR), 7, '0') AS lat4
+  FROM p
+)
+SELECT lon, lat, lon4, lat4,
+       CAST(CAST(lon4 AS DECIMAL(24, 8)) * 10000 AS INTEGER) AS lon_e4,
+       CAST(CAST(lat4 AS DECIMAL(24, 8)) * 10000 AS INTEGER) AS lat_e4,
+       lon4 || '-' || lat4 AS lonlat
+FROM t
+"""
+
+# Rows, distinct rows and extra copies per serving cell.
+EXACT_COPIES_SQL = """
+WITH c AS (SELECT *, count(*) AS c FROM neighbour_meas GROUP BY ALL)
+SELECT objid, sum(c)::BIGINT AS n_rows, count(*)::BIGINT AS n_distinct,
+       (sum(c) - count(*))::BIGINT AS n_extra
+FROM c GROUP BY objid
+"""
+
+# Rows failing validation with the first failing check.
+INVALID_ROWS_SQL = """
+SELECT * FROM (
+  SELECT objid, scrsrp, ncci, ncrsrp, lon, lat, timestamp_ms, s1apid,
+         CASE WHEN lon IS NULL OR lat IS NULL THEN 'no_position'
+              WHEN ncci IS NULL OR trim(ncci) = '' THEN 'no_ncci'
+              WHEN lower(trim(ncci)) = 'null' THEN 'null_ncci'
+              WHEN ncrsrp IS NULL THEN 'no_ncrsrp' END AS reason
+  FROM neighbour_meas
+) WHERE reason IS NOT NULL
+"""
+
+# Serving cell / neighbour relations over reports without 'null' ids.
+NEIGHBOUR_RELATIONS_SQL = f"""
+WITH {_TRUNCATED},
+bad AS (
+  SELECT objid, scrsrp, timestamp_ms, s1apid, lon4, lat4 FROM nm
+  GROUP BY ALL HAVING coalesce(bool_or(contains(ncci, 'null')), false)
+),
+kept AS (
+  SELECT nm.* FROM nm ANTI JOIN bad b
+    ON nm.objid = b.objid AND nm.scrsrp = b.scrsrp AND nm.timestamp_ms = b.timestamp_ms
+   AND nm.s1apid = b.s1apid AND nm.lon4 IS NOT DISTINCT FROM b.lon4
+   AND nm.lat4 IS NOT DISTINCT FROM b.lat4
+)
+SELECT objid, trim(ncci) AS ncci,
+       count(DISTINCT row(scrsrp, timestamp_ms, s1apid, lon4, lat4))::BIGINT AS n_reports,
+       count(*)::BIGINT AS n_rows, avg(ncrsrp) AS mean_ncrsrp
+FROM kept WHERE ncci IS NOT NULL GROUP BY objid, trim(ncci)
+"""
+
+# Rows, late rows and largest delay per UTC event day.
+LATENESS_SQL = """
+SELECT CAST(make_timestamp(timestamp_ms * 1000) AS DATE) AS day,
+       count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE epoch(loaded_at) - timestamp_ms / 1000.0 > 3600)::BIGINT AS n_late,
+       max(epoch(loaded_at) - timestamp_ms / 1000.0) AS max_delay_s
+FROM neighbour_meas GROUP BY 1
+"""
+
+# Cells with reports (no 'null' ids) but no averaged fingerprint.
+UNCOVERED_CELLS_SQL = f"""
+WITH {_TRUNCATED},
+rep AS (
+  SELECT objid, scrsrp, timestamp_ms, s1apid, lon4, lat4 FROM nm
+  GROUP BY ALL HAVING NOT coalesce(bool_or(contains(ncci, 'null')), false)
+),
+fp AS (
+  SELECT DISTINCT trim(objid) AS objid FROM training_meas
+  WHERE ncci IS NOT NULL AND trim(ncci) <> 'null'
+)
+SELECT trim(objid) AS objid, count(*)::BIGINT AS n_reports FROM rep
+WHERE trim(objid) NOT IN (SELECT objid FROM fp)
+GROUP BY 1
+"""
+
+# The 20 busiest serving cells by rows (exact counts).
+BUSIEST_CELLS_SQL = """
+SELECT objid, count(*)::BIGINT AS approx_rows FROM neighbour_meas
+GROUP BY objid ORDER BY approx_rows DESC, objid LIMIT 20
+"""

@@ -29,3 +29,16 @@ def weighted_sum_by_make(spark: SparkSession, root: str) -> DataFrame:
 def token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Counts of space-separated tokens over all document texts."""
     return word_count(read_table(spark, root, "documents"), "text")
+
+# Token counts: lines split at '\n', tokens at ' ', trailing empty tokens of a
+# line dropped, an empty line one '' token, a line of only spaces none.
+TOKEN_COUNTS_SQL = """
+WITH l AS (SELECT unnest(string_split(text, chr(10))) AS line FROM documents),
+t AS (
+  SELECT CASE WHEN line = '' THEN ['']
+              WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(line, ' '), ' ') END AS toks
+  FROM l
+)
+SELECT token, count(*)::BIGINT AS n FROM (SELECT unnest(toks) AS token FROM t) GROUP BY token
+"""
