@@ -19,4 +19,7 @@ def great_circle_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -
     c = F.sin(pa) * F.sin(pb) + F.cos(pa) * F.cos(pb) * F.cos(F.radians(lon_a) - F.radians(lon_b))
     # least/greatest skip nulls, so a missing coordinate is kept null explicitly.
     clamped = F.when(c.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), c)))
-    return F.lit(EARTH_RADIUS_M) * F.acos(clamped)
+    metres = F.lit(EARTH_RADIUS_M) * F.acos(clamped)
+    # Rounding leaves c a hair under 1 for identical points; their distance is 0.
+    same = (lat_a == lat_b) & (lon_a == lon_b)
+    return F.when(same, F.lit(0.0)).otherwise(metres)
