@@ -77,3 +77,19 @@ def _int_div(a: Column, b: Column) -> Column:
 def position_text(lon_e4: Column, lat_e4: Column) -> Column:
     """'lon-lat' with four decimals each, from exact integers."""
     return F.concat(e4_text(lon_e4), F.lit("-"), e4_text(lat_e4))
+
+
+def utc_day_of_millis(ms: Column) -> Column:
+    """UTC calendar day of an epoch-millisecond instant, whatever the
+    session time zone."""
+    return F.date_from_unix_date(F.floor(ms / F.lit(86400000)).cast("int"))
+
+
+def utc_day_of_seconds(s: Column) -> Column:
+    """UTC calendar day of an epoch-second instant."""
+    return F.date_from_unix_date(F.floor(s / F.lit(86400)).cast("int"))
+
+
+def utc_hour_of_millis(ms: Column) -> Column:
+    """Start of the UTC hour of an epoch-millisecond instant, as a timestamp."""
+    return F.timestamp_seconds(F.floor(ms / F.lit(3600000)) * F.lit(3600))

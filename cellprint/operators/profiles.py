@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellprint.functions.coords import utc_day_of_millis
 from cellprint.operators.reports import (
     REPORT_IDENTITY,
     REPORT_KEY,
@@ -28,9 +29,8 @@ QUANTILE_ACCURACY = 10000
 def late_row_profile(rows: DataFrame, late_after_s: int = 3600) -> DataFrame:
     """Per UTC event day: rows, rows landing more than ``late_after_s`` seconds
     after their event time, and the largest delay in seconds."""
-    event = F.timestamp_millis(F.col("timestamp_ms"))
     delay = F.unix_micros(F.col("loaded_at")) / F.lit(1e6) - F.col("timestamp_ms") / F.lit(1e3)
-    x = rows.select(F.to_date(event).alias("day"), delay.alias("d"))
+    x = rows.select(utc_day_of_millis(F.col("timestamp_ms")).alias("day"), delay.alias("d"))
     return x.groupBy("day").agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"),
         F.count(F.when(F.col("d") > late_after_s, True)).cast("long").alias("n_late"),

@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellprint.functions.coords import utc_day_of_seconds
 from cellprint.functions.labels import cause_name
 from cellprint.functions.parse import strict_int
 from cellprint.operators import quality as q
@@ -108,7 +109,7 @@ def formatted_reports(spark: SparkSession, root: str) -> DataFrame:
 def cause_summary(spark: SparkSession, root: str, model: PipelineModel | None = None) -> DataFrame:
     """Predicted causes per serving cell and UTC day."""
     d = diagnosis(spark, root, model)
-    day = F.to_date(F.timestamp_seconds(F.col("timetoken").try_cast("long")))
+    day = utc_day_of_seconds(F.col("timetoken").try_cast("long"))
     return d.groupBy("seci", day.alias("day"), "cause").agg(
         F.count(F.lit(1)).cast("long").alias("n_reports")
     )
