@@ -16,9 +16,22 @@ The join is an ordinary equi-join: the planner broadcasts the posting side when
 its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` (checked
 again at run time by adaptive execution), otherwise both sides are shuffled on
 (objid, anchor) and adaptive skew handling splits oversized partitions.
-Because every pair of a report comes from the single (objid, anchor) partition
-of that report, later per-report aggregates that keep the anchor in their keys
-need no further shuffle.
+Because every pair of a report comes from the single (objid, anchor, part)
+partition of that report, later per-report aggregates that keep the anchor and
+part in their keys need no further shuffle.
+
+Hot keys. One serving cell may carry a large share of all reports, and many of
+its reports share the same anchor. A shuffled join would put such a key in one
+task, and adaptive skew splitting does not help here: it is skipped when the
+split would break the partitioning the per-report aggregates rely on. So the
+join splits hot keys itself. Reports are counted per (objid, anchor); a key
+with more than ``split_reports`` reports is cut into ceil(n / split_reports)
+parts. Each report goes to one part, chosen by a hash of the report itself (so
+a recomputed task puts it in the same part), and the key's postings are copied
+to every part. Every report still meets every fingerprint of its key, so the
+result is the same as without splitting. Only a key holding at least
+1 / ``MAX_SPLIT_KEYS`` of all reports can be split, so the list of split keys
+that is broadcast has at most ``MAX_SPLIT_KEYS`` rows whatever the data size.
 """
 
 from __future__ import annotations
@@ -29,6 +42,13 @@ from pyspark.sql import functions as F
 # Columns a fingerprint frame brings to a candidate pair.
 FP_COLUMNS = ["fp_lon", "fp_lat", "lonlat", "lon_e4", "lat_e4", "fp_scrsrp", "fp_map"]
 
+# Reports per (serving cell, anchor) above which the key is split into parts.
+SPLIT_REPORTS = 200_000
+# Upper bound on the number of split keys (and so on the broadcast key list).
+MAX_SPLIT_KEYS = 10_000
+# Upper bound on the parts of one key (and so on the copies of its postings).
+MAX_PARTS = 1_024
+
 
 def distinct_ids(neighbours: Column) -> Column:
     """Distinct neighbour ids of a report's neighbour list."""
@@ -74,19 +94,76 @@ def postings(fp_side: DataFrame) -> DataFrame:
     ).drop("objid")
 
 
-def candidate_pairs(reports: DataFrame, fp_side: DataFrame, how: str = "inner") -> DataFrame:
+def _key(cell: str, anchor: str) -> Column:
+    return F.struct(F.col(cell).alias("cell"), F.col(anchor).alias("anchor"))
+
+
+def split_parts(reports: DataFrame, split_reports: int = SPLIT_REPORTS) -> Column:
+    """A scalar map {(objid, anchor): parts} of the keys whose reports are split.
+
+    A key is split when it holds more than ``split_reports`` reports and at
+    least 1 / MAX_SPLIT_KEYS of all reports. The second rule bounds the map to
+    MAX_SPLIT_KEYS entries, so the value Spark computes once and ships to every
+    task stays small however large the data grows.
+    """
+    counts = reports.where(F.col("_anchor").isNotNull()).groupBy("objid", "_anchor").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    total = counts.agg(F.sum("_n")).scalar()
+    parts = F.least(F.ceil(F.col("_n") / F.lit(split_reports)), F.lit(MAX_PARTS)).cast("int")
+    hot = counts.where(
+        (F.col("_n") > F.lit(split_reports)) & (F.col("_n") * F.lit(MAX_SPLIT_KEYS) >= total)
+    )
+    entries = F.collect_list(F.struct(_key("objid", "_anchor"), parts))
+    return hot.agg(F.map_from_entries(entries)).scalar()
+
+
+def with_part(reports: DataFrame, parts: Column) -> DataFrame:
+    """Add ``_part``: 0 for reports of unsplit keys, else a hash of the whole
+    report modulo the key's number of parts."""
+    row_hash = F.xxhash64(*[F.col(c) for c in reports.columns])
+    n = F.try_element_at(parts, _key("objid", "_anchor"))
+    # pmod is null exactly when the key is not split.
+    return reports.withColumn("_part", F.coalesce(F.pmod(row_hash, n), F.lit(0)).cast("int"))
+
+
+def split_postings(p: DataFrame, parts: Column) -> DataFrame:
+    """Postings with ``_fp_part``, copied once per part of their key."""
+    n = F.coalesce(F.try_element_at(parts, _key("_fp_objid", "_fp_anchor")), F.lit(1))
+    return p.withColumn("_fp_part", F.explode(F.sequence(F.lit(0), n - F.lit(1))))
+
+
+def candidate_pairs(
+    reports: DataFrame,
+    fp_side: DataFrame,
+    how: str = "inner",
+    split_reports: int | None = SPLIT_REPORTS,
+) -> DataFrame:
     """Join reports (with ``_ids``/``_anchor``) to containing fingerprints.
 
     how='inner' keeps matched pairs only; how='left' also keeps every report
-    without a match once, with null fingerprint columns.
+    without a match once, with null fingerprint columns; how='left_semi' keeps
+    the reports that have a match. The result carries ``_part`` (the report's
+    part of a split key; 0 when ``split_reports`` is None).
     """
     p = postings(fp_side)
+    if split_reports is None:
+        r = reports.withColumn("_part", F.lit(0))
+        p = p.withColumn("_fp_part", F.lit(0))
+    else:
+        parts = split_parts(reports, split_reports)
+        r = with_part(reports, parts)
+        p = split_postings(p, parts)
     cond = (
         (F.col("objid") == F.col("_fp_objid"))
         & (F.col("_anchor") == F.col("_fp_anchor"))
+        & (F.col("_part") == F.col("_fp_part"))
         & F.forall(F.col("_ids"), lambda x: F.map_contains_key(F.col("fp_map"), x))
     )
-    return reports.join(p, cond, how).drop("_fp_objid", "_fp_anchor")
+    out = r.join(p, cond, how)
+    if how == "left_semi":
+        return out
+    return out.drop("_fp_objid", "_fp_anchor", "_fp_part")
 
 
 def within_serving_range(report_scrsrp: Column, values: Column, tolerance: float = 2.0) -> Column:

@@ -29,6 +29,7 @@ from cellprint.functions.scoring import similarity
 from cellprint.operators.densest_grid import answer_columns, densest_grid
 from cellprint.operators.fingerprints import averaged_fingerprints, raw_fingerprints
 from cellprint.operators.matching import (
+    SPLIT_REPORTS,
     candidate_pairs,
     fingerprint_side,
     with_anchor,
@@ -50,9 +51,11 @@ from cellprint.sources.rtt import parse_rtt, region_filter
 from cellprint.tables import read_table
 
 
-def scored_pairs(reports: DataFrame, fp_side: DataFrame, how: str = "inner") -> DataFrame:
+def scored_pairs(
+    reports: DataFrame, fp_side: DataFrame, how: str = "inner", split_reports: int | None = SPLIT_REPORTS
+) -> DataFrame:
     """Candidate pairs with their similarity score."""
-    pairs = candidate_pairs(reports, fp_side, how)
+    pairs = candidate_pairs(reports, fp_side, how, split_reports)
     score = similarity(F.col("scrsrp"), F.col("fp_scrsrp"), F.col("neighbours"), F.col("fp_map"))
     return pairs.withColumn("score", score)
 
@@ -63,16 +66,21 @@ def locate(
     keys: list[str],
     ties: str,
     keep_unmatched: bool,
+    split_reports: int | None = SPLIT_REPORTS,
 ) -> DataFrame:
     """Answers for reports that carry ``keys``, ``objid``, ``scrsrp`` and a
     sorted ``neighbours`` array<struct<ncci, ncrsrp>>.
 
     Returns keys, est_lon_e4, est_lat_e4, n_members (0 and null estimates for
-    unmatched reports when they are kept).
+    unmatched reports when they are kept). ``split_reports`` is the number of
+    reports of one (cell, anchor) key above which the key is split across
+    tasks; None never splits.
     """
     r = with_anchor(reports)
-    pairs = scored_pairs(r, fp_side, "left" if keep_unmatched else "inner")
-    return densest_grid(pairs, [*keys, "_anchor"], ties).drop("_anchor")
+    pairs = scored_pairs(r, fp_side, "left" if keep_unmatched else "inner", split_reports)
+    # The anchor and part are functions of the report, so grouping by them too
+    # changes no group; it lets the aggregates reuse the join's partitioning.
+    return densest_grid(pairs, [*keys, "_anchor", "_part"], ties).drop("_anchor", "_part")
 
 
 def averaged_answers(rows: DataFrame, training: DataFrame) -> DataFrame:

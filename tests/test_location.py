@@ -3,6 +3,8 @@ against a brute-force re-derivation in plain Python."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 from collections import defaultdict
@@ -172,3 +174,55 @@ def test_prebuilt_location_matches_brute_force(spark, small):
     }
     assert got == expected
     assert any(v for v in got.values()) and any(v == "" for v in got.values())
+
+
+def _plan_tree(df) -> str:
+    """The operator tree of the main query, as ``explain('formatted')`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue().split("\n(1)")[0]
+
+
+@pytest.mark.parametrize("ties,keep_unmatched", [("collapse", False), ("keep", True)])
+def test_split_hot_keys_give_the_same_answers(spark, small, ties, keep_unmatched):
+    """Splitting busy (cell, anchor) keys across tasks changes no answer."""
+    from cellprint.operators.fingerprints import averaged_fingerprints
+    from cellprint.operators.matching import fingerprint_side, split_parts, with_anchor
+    from cellprint.operators.reports import located_reports
+    from cellprint.tables import read_table
+
+    rows_df = read_table(spark, small, "neighbour_meas")
+    fp = fingerprint_side(averaged_fingerprints(read_table(spark, small, "training_meas")), "scrsrp_avg")
+    reports = located_reports(rows_df)
+    split = spark.range(1).select(split_parts(with_anchor(reports), 2).alias("m")).first()["m"]
+    assert split and max(split.values()) > 1, "the small threshold should split some keys"
+    whole = loc.locate(reports, fp, REPORT_KEY, ties, keep_unmatched, None)
+    parted = loc.locate(reports, fp, REPORT_KEY, ties, keep_unmatched, 2)
+    cols = whole.columns
+    assert sorted(whole.collect()) == sorted(parted.select(*cols).collect())
+
+
+def test_split_pairs_equal_unsplit_pairs(spark, small):
+    from cellprint.operators.fingerprints import averaged_fingerprints
+    from cellprint.operators.matching import candidate_pairs, fingerprint_side, with_anchor
+    from cellprint.operators.reports import located_reports
+    from cellprint.tables import read_table
+
+    reports = with_anchor(located_reports(read_table(spark, small, "neighbour_meas")))
+    fp = fingerprint_side(averaged_fingerprints(read_table(spark, small, "training_meas")), "scrsrp_avg")
+    cols = [*REPORT_KEY, "lonlat"]
+    whole = candidate_pairs(reports, fp, "inner", None).select(*cols).collect()
+    parted = candidate_pairs(reports, fp, "inner", 1).select(*cols).collect()
+    assert whole and sorted(whole) == sorted(parted)
+
+
+def test_no_shuffle_between_match_and_answer(spark, small):
+    """The per-report aggregates after the match reuse the join's partitioning."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tree = _plan_tree(loc.averaged_location(spark, small))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in tree
+    assert "Exchange" not in tree.split("SortMergeJoin")[0]
