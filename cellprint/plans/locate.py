@@ -20,7 +20,7 @@ rtt               vendor RTT lines      prebuilt file       keep       kept ('')
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cellprint.functions.geo import great_circle_m
@@ -220,16 +220,17 @@ def rtt_reports(rows: DataFrame, extra_key: list[str] | None = None) -> DataFram
 def rtt_answers(
     rows: DataFrame,
     fp_file: DataFrame,
-    observe_name: str | None = None,
+    observation: Observation | str | None = None,
     extra_key: list[str] | None = None,
 ) -> DataFrame:
     """RTT reports located against the prebuilt fingerprints. Unmatched
     reports stay with no estimate; matched reports with a strength that is not
-    a number are dropped. With ``observe_name`` the report count after the
-    'null' filter is published as an observed metric of that name."""
+    a number are dropped. With ``observation`` the report count after the
+    'null' filter is collected as ``reports_after_null`` while the job runs,
+    without a separate counting pass."""
     reports = drop_null_reports(rtt_reports(rows, extra_key))
-    if observe_name:
-        reports = reports.observe(observe_name, F.count(F.lit(1)).alias("reports_after_null"))
+    if observation is not None:
+        reports = reports.observe(observation, F.count(F.lit(1)).alias("reports_after_null"))
     fp = fingerprint_side(valid_fingerprints(fp_file), "scrsrp_avg")
     keys = [*(extra_key or []), *RTT_REPORT_KEY, "bad_serving", "bad_neighbour"]
     located = locate(reports, fp, keys, "keep", True)
