@@ -126,6 +126,22 @@ RAW_FINGERPRINTS_SQL = _fingerprint_sql(False)
 # Fingerprints rounded half-up to one decimal.
 AVERAGED_FINGERPRINTS_SQL = _fingerprint_sql(True)
 
+# Averaged fingerprints as 'objid,lonlat,scrsrp_avg,ids,values' lines: ids
+# sorted as text, values in the same order, one decimal each.
+FINGERPRINT_LINES_SQL = f"""
+WITH {_KEPT_TRAINING},
+fps AS (SELECT objid, lon, lat, round(avg(scrsrp), 1) AS s FROM tr GROUP BY objid, lon, lat),
+fpn AS (SELECT objid, lon, lat, ncci, round(avg(ncrsrp), 1) AS v FROM tr GROUP BY ALL),
+lists AS (
+  SELECT objid, lon, lat, string_agg(ncci, '-' ORDER BY ncci) AS ids,
+         string_agg(printf('%.1f', v), '-' ORDER BY ncci) AS vals
+  FROM fpn GROUP BY objid, lon, lat
+)
+SELECT f.objid || ',' || rpad(CAST(f.lon AS VARCHAR), 8, '0') || '-' || rpad(CAST(f.lat AS VARCHAR), 7, '0')
+       || ',' || printf('%.1f', f.s) || ',' || l.ids || ',' || l.vals AS line
+FROM fps f JOIN lists l ON f.objid = l.objid AND f.lon = l.lon AND f.lat = l.lat
+"""
+
 # Position texts shared by two or more raw groups of one cell.
 SHARED_POSITIONS_SQL = f"""
 WITH {_KEPT_TRAINING},

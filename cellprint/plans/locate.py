@@ -364,7 +364,9 @@ answers AS (
 )"""
 
 
-def _statement(rounded: bool, tail: str, collapse: bool = True) -> str:
+def location_statement(rounded: bool, tail: str, collapse: bool = True) -> str:
+    """One statement: report, training and pair CTEs (plus the densest-grid
+    ones when ``collapse``), then ``tail``."""
     parts = [_REPORT_CTES, _training_ctes(rounded), _PAIR_CTES] + ([_COLLAPSE_CTES] if collapse else [])
     return "WITH " + ",".join(parts) + "\n" + tail
 
@@ -376,19 +378,19 @@ _PAIR_COLUMNS = (
 )
 
 # Matched reports located against averaged fingerprints (equal scores collapsed).
-AVERAGED_LOCATION_SQL = _statement(True, f"SELECT {_ANSWER_COLUMNS} FROM answers")
+AVERAGED_LOCATION_SQL = location_statement(True, f"SELECT {_ANSWER_COLUMNS} FROM answers")
 # The same against unrounded raw-mean fingerprints.
-RAW_LOCATION_SQL = _statement(False, f"SELECT {_ANSWER_COLUMNS} FROM answers")
+RAW_LOCATION_SQL = location_statement(False, f"SELECT {_ANSWER_COLUMNS} FROM answers")
 # Averaged-job answers with the number of staying members.
-COLLAPSED_GRID_SQL = _statement(True, f"SELECT {_ANSWER_COLUMNS}, n_members FROM answers")
+COLLAPSED_GRID_SQL = location_statement(True, f"SELECT {_ANSWER_COLUMNS}, n_members FROM answers")
 # Report / averaged-fingerprint pairs by containment.
-AVERAGED_PAIRS_SQL = _statement(True, f"SELECT {_PAIR_COLUMNS} FROM scored", collapse=False)
+AVERAGED_PAIRS_SQL = location_statement(True, f"SELECT {_PAIR_COLUMNS} FROM scored", collapse=False)
 # The same pairs with their similarity score.
-AVERAGED_SCORES_SQL = _statement(True, f"SELECT {_PAIR_COLUMNS}, score FROM scored", collapse=False)
+AVERAGED_SCORES_SQL = location_statement(True, f"SELECT {_PAIR_COLUMNS}, score FROM scored", collapse=False)
 # Pairs scored against raw-mean fingerprints.
-RAW_SCORES_SQL = _statement(False, f"SELECT {_PAIR_COLUMNS}, score FROM scored", collapse=False)
+RAW_SCORES_SQL = location_statement(False, f"SELECT {_PAIR_COLUMNS}, score FROM scored", collapse=False)
 # Accuracy of the averaged job per serving cell (law of cosines, metres).
-LOCATION_ERROR_SQL = _statement(True, """
+LOCATION_ERROR_SQL = location_statement(True, """
 , err AS (
   SELECT objid, CASE WHEN lat4 IS NOT NULL AND lon4 IS NOT NULL THEN
            6371000 * acos(greatest(-1, least(1,

@@ -18,7 +18,7 @@ from cellprint.operators.reports import (
     located_reports,
     validate_rows,
 )
-from cellprint.plans.locate import averaged_answers, averaged_pairs, report_pairs
+from cellprint.plans.locate import averaged_answers, averaged_pairs, location_statement, report_pairs
 from cellprint.operators.matching import fingerprint_side
 from cellprint.sinks import write_parquet
 from cellprint.tables import read_table
@@ -231,6 +231,34 @@ WHERE trim(objid) NOT IN (SELECT objid FROM fp)
 GROUP BY 1
 """
 
+_IDENTITY_JOIN = """
+  ON i.objid = m.objid AND i.scrsrp = m.scrsrp AND i.timestamp_ms = m.timestamp_ms
+ AND i.s1apid = m.s1apid"""
+
+# Distinct report identities (no position) after the 'null' filter and those
+# with a candidate pair, per serving cell and overall ('*').
+COVERAGE_SQL = location_statement(True, f"""
+, idn AS (SELECT DISTINCT objid, scrsrp, timestamp_ms, s1apid FROM rep WHERE NOT has_null),
+m AS (SELECT DISTINCT objid, scrsrp, timestamp_ms, s1apid FROM pairs),
+per AS (
+  SELECT i.objid, count(*)::BIGINT AS n_reports, count(m.objid)::BIGINT AS n_matched
+  FROM idn i LEFT JOIN m {_IDENTITY_JOIN} GROUP BY i.objid
+  UNION ALL
+  SELECT '*', count(*)::BIGINT, count(m.objid)::BIGINT FROM idn i LEFT JOIN m {_IDENTITY_JOIN}
+)
+SELECT objid, n_reports, n_matched, CAST(n_matched AS DOUBLE) / n_reports AS match_rate FROM per""",
+    collapse=False)
+
+# Row counts at each stage of the averaged location job.
+STAGE_COUNTS_SQL = location_statement(True, """
+SELECT 'input_rows' AS stage, (SELECT count(*) FROM neighbour_meas)::BIGINT AS n
+UNION ALL SELECT 'reports', (SELECT count(*) FROM rep)::BIGINT
+UNION ALL SELECT 'reports_after_null', (SELECT count(*) FROM rep WHERE NOT has_null)::BIGINT
+UNION ALL SELECT 'training_rows_kept', (SELECT count(*) FROM tr)::BIGINT
+UNION ALL SELECT 'fingerprints', (SELECT count(*) FROM fps)::BIGINT
+UNION ALL SELECT 'matched_pairs', (SELECT count(*) FROM pairs)::BIGINT
+UNION ALL SELECT 'located', (SELECT count(*) FROM answers)::BIGINT""")
+
 # The 20 busiest serving cells by rows (exact counts).
 BUSIEST_CELLS_SQL = """
 SELECT objid, count(*)::BIGINT AS approx_rows FROM neighbour_meas
