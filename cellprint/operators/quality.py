@@ -123,10 +123,12 @@ def feature_columns(
     return [F.when(has, v.cast("double")).alias(n) for v, n in zip(values, FEATURES)]
 
 
-def report_features(reports: DataFrame) -> DataFrame:
-    """Transposed query reports with their eight features."""
+def report_features(reports: DataFrame, *extra: Column) -> DataFrame:
+    """Transposed query reports with their eight features (and any ``extra``
+    columns computed from the report, which prediction carries through)."""
     return reports.select(
         *QUALITY_KEY,
+        *extra,
         *feature_columns(
             F.col("s_rsrp"), F.col("s_earfcn"), F.col("s_pci"),
             F.col("phr_value"), F.col("sinr_value"), F.col("neighbours"),

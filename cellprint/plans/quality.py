@@ -75,12 +75,12 @@ def diagnosis(spark: SparkSession, root: str, model: PipelineModel | None = None
 def diagnosis_lines(spark: SparkSession, root: str, model: PipelineModel | None = None) -> DataFrame:
     """'formatted report,cause' text of every diagnosed report."""
     reports = q.transpose_reports(_parsed_lines(spark, root))
-    feats = q.report_features(reports)
+    # The report text rides along with the features through the forest, so
+    # each report is assembled once and nothing is joined back.
+    feats = q.report_features(reports, q.formatted_line(reports).alias("report_text"))
     model = model or q.fit_forest(_training(spark, root))
     pred = q.with_cause(q.predict(model, feats))
-    text = reports.select(*QUALITY_KEY, q.formatted_line(reports).alias("report_text"))
-    j = pred.join(text, QUALITY_KEY)
-    return j.select(*QUALITY_KEY, F.concat_ws(",", "report_text", "cause").alias("line"))
+    return pred.select(*QUALITY_KEY, F.concat_ws(",", "report_text", "cause").alias("line"))
 
 
 def write_diagnosis(lines: DataFrame, out: str) -> None:

@@ -85,3 +85,19 @@ def test_predictions_depend_only_on_features(spark, small):
     per = j.groupBy(*q.FEATURES).agg(F.count_distinct("prediction").alias("k"))
     assert per.where("k > 1").count() == 0
     assert p.where((F.col("prediction") < 0) | (F.col("prediction") > 6)).count() == 0
+
+
+def test_diagnosis_lines_are_report_text_and_cause(spark, small):
+    """Each line is the report's formatted text, a comma and its cause name,
+    exactly as a join of predictions with the formatted reports gives it."""
+    from cellprint.sources.quality import QUALITY_KEY
+    from cellprint.tables import read_table
+
+    model = qj.fitted_model(spark, small)
+    got = {tuple(r[:-1]): r[-1] for r in qj.diagnosis_lines(spark, small, model).collect()}
+    reports = q.transpose_reports(parse_quality_lines(read_table(spark, small, "quality_lines")))
+    text = reports.select(*QUALITY_KEY, q.formatted_line(reports).alias("t"))
+    pred = q.with_cause(q.predict(model, q.report_features(reports)))
+    joined = pred.join(text, QUALITY_KEY).select(*QUALITY_KEY, F.concat_ws(",", "t", "cause"))
+    expected = {tuple(r[:-1]): r[-1] for r in joined.collect()}
+    assert got and got == expected
