@@ -16,7 +16,7 @@ def trim_space_cr(text: Column) -> Column:
 
 def strip_one_cr(text: Column) -> Column:
     """Remove one trailing carriage return (lines delivered with CRLF ends)."""
-    return F.regexp_replace(text, "\r$", "")
+    return F.when(text.endswith("\r"), text.substr(F.lit(1), F.length(text) - F.lit(1))).otherwise(text)
 
 
 def strict_long(text: Column) -> Column:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from cellprint.functions.geo import great_circle_m
 
+from cellprint.functions.parse import number
 from cellprint.functions.scoring import similarity
 from cellprint.operators.densest_grid import answer_columns, densest_grid
 from cellprint.operators.fingerprints import averaged_fingerprints, raw_fingerprints
@@ -163,8 +164,9 @@ def payload_reports(parsed: DataFrame) -> DataFrame:
     """Wide payload lines to reports: duplicated line content counts once,
     lines sharing a report key are merged, 'null' ids flag the report."""
     e = F.arrays_zip(F.col("ncci").alias("ncci"), F.col("ncrsrp").alias("ncrsrp"))
-    x = parsed.select(*PAYLOAD_REPORT_KEY, e.alias("e")).distinct()
-    g = x.groupBy(*PAYLOAD_REPORT_KEY).agg(F.array_sort(F.flatten(F.collect_list("e"))).alias("nb"))
+    # collect_set drops repeated line content within a report in the same
+    # aggregate that merges the report's lines: one shuffle, combined map-side.
+    g = parsed.groupBy(*PAYLOAD_REPORT_KEY).agg(F.array_sort(F.flatten(F.collect_set(e))).alias("nb"))
     nb = F.transform("nb", lambda n: F.struct(n["ncci"].alias("ncci"), n["ncrsrp"].alias("ncrsrp")))
     flag = F.exists("nb", lambda n: n["ncci"].contains("null"))
     return g.select(*PAYLOAD_REPORT_KEY, nb.alias("neighbours"), flag.alias("has_null"))
@@ -206,14 +208,27 @@ def rtt_reports(rows: DataFrame, extra_key: list[str] | None = None) -> DataFram
     """RTT rows (parsed, region-filtered) to reports keyed by (objid, serving
     strength text, time, connection id). Every line adds its (ncci, ncrsrp)
     entry, repeats kept (one line under two vendors counts twice); ``bad`` is
-    true when the serving or any neighbour strength is not a number."""
+    true when the serving or any neighbour strength is not a number.
+
+    The aggregate collects only the entries and the 'null' flag: the serving
+    strength is the number of the key's text and the neighbour flag follows
+    from the entries, so both are derived after grouping. Every plan that
+    groups these rows then shares one aggregate, and Spark runs it once.
+    """
     entry = F.struct(F.col("ncci").alias("ncci"), F.col("ncrsrp").alias("ncrsrp"))
-    return rows.groupBy(*(extra_key or []), *RTT_REPORT_KEY).agg(
+    g = rows.groupBy(*(extra_key or []), *RTT_REPORT_KEY).agg(
         F.array_sort(F.collect_list(entry)).alias("neighbours"),
-        F.max("scrsrp").alias("scrsrp"),
         F.coalesce(F.max(F.col("ncci").contains("null")), F.lit(False)).alias("has_null"),
-        F.max(F.col("scrsrp").isNull()).alias("bad_serving"),
-        F.max(F.col("ncrsrp").isNull()).alias("bad_neighbour"),
+    )
+    scrsrp = number(F.col("scrsrp_text"))
+    return g.select(
+        *(extra_key or []),
+        *RTT_REPORT_KEY,
+        "neighbours",
+        scrsrp.alias("scrsrp"),
+        "has_null",
+        scrsrp.isNull().alias("bad_serving"),
+        F.exists("neighbours", lambda n: n["ncrsrp"].isNull()).alias("bad_neighbour"),
     )
 
 

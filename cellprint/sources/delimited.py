@@ -21,7 +21,7 @@ def split_fields(line: Column, sep: str = ",", drop_trailing_empty: bool = True)
     """Split ``line`` on the single character ``sep`` keeping inner empty
     fields; trailing empty fields are removed first when asked."""
     quoted = re.escape(sep) if sep not in ("\x01",) else "\\x01"
-    text = F.regexp_replace(line, f"(?:{quoted})+$", "") if drop_trailing_empty else line
+    text = F.rtrim(line, F.lit(sep)) if drop_trailing_empty else line
     return F.split(text, quoted, -1)
 
 
