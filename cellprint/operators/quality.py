@@ -13,6 +13,10 @@ the fitted model, a few kilobytes, reaches the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -169,9 +173,26 @@ def forest_pipeline(seed: int = 42) -> Pipeline:
     return Pipeline(stages=[assembler, forest])
 
 
+@contextmanager
+def cached_for_fitting(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` kept in executor memory (spilling to disk) while a model is fitted.
+
+    Forest training passes over its input several times (feature metadata,
+    split candidates, binned points); without the cache each pass would read
+    and parse the source again. A lost executor's blocks are recomputed from
+    the lineage. The blocks are released when the fit is done.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def fit_forest(training: DataFrame, seed: int = 42) -> PipelineModel:
     """Fit the cause classifier on labelled rows (labels 0-6)."""
-    return forest_pipeline(seed).fit(class_rows(training))
+    with cached_for_fitting(class_rows(training)) as rows:
+        return forest_pipeline(seed).fit(rows)
 
 
 def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -196,20 +217,20 @@ def holdout_accuracy(training: DataFrame, runs: int = 5, seed: int = 7) -> DataF
     splits, each with its own seed: fit on the 70 part, score the 30 part.
     Only the fitted models pass through the driver; the scores stay a
     DataFrame."""
-    rows = class_rows(training)
     parts = []
-    for run in range(1, runs + 1):
-        train, test = rows.randomSplit([0.7, 0.3], seed=seed * 1000 + run)
-        model = forest_pipeline(seed + run).fit(train)
-        parts.append(
-            model.transform(test).agg(
-                F.lit(run).cast("int").alias("run"),
-                F.count(F.lit(1)).cast("long").alias("n_test"),
-                F.coalesce(
-                    F.avg((F.col("prediction") == F.col("label")).cast("double")), F.lit(0.0)
-                ).alias("accuracy"),
+    with cached_for_fitting(class_rows(training)) as rows:
+        for run in range(1, runs + 1):
+            train, test = rows.randomSplit([0.7, 0.3], seed=seed * 1000 + run)
+            model = forest_pipeline(seed + run).fit(train)
+            parts.append(
+                model.transform(test).agg(
+                    F.lit(run).cast("int").alias("run"),
+                    F.count(F.lit(1)).cast("long").alias("n_test"),
+                    F.coalesce(
+                        F.avg((F.col("prediction") == F.col("label")).cast("double")), F.lit(0.0)
+                    ).alias("accuracy"),
+                )
             )
-        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
