@@ -195,13 +195,16 @@ def combined_answers(combined: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def attach_scalars(df: DataFrame, *one_row: DataFrame) -> DataFrame:
-    """Add the columns of one-row aggregates to every row of ``df`` by a
-    broadcast hash join on a constant key (each side has exactly one row, so
-    the broadcast is bounded)."""
-    out = df.withColumn("_one", F.lit(1))
+    """Add the columns of one-row aggregates to every row of ``df``.
+
+    Each value is a scalar subquery: Spark computes it once and hands the
+    value to every task, with no join.
+    """
+    out = df
     for r in one_row:
-        out = out.join(F.broadcast(r.withColumn("_one", F.lit(1))), "_one")
-    return out.drop("_one")
+        for name in r.columns:
+            out = out.withColumn(name, r.select(name).scalar())
+    return out
 
 
 def rtt_reports(rows: DataFrame, extra_key: list[str] | None = None) -> DataFrame:
