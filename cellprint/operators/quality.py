@@ -20,11 +20,12 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellprint.functions.labels import cause_name
-from cellprint.sources.quality import QUALITY_KEY
+from cellprint.sources.delimited import split_fields
+from cellprint.sources.quality import QUALITY_KEY, QUALITY_SEP
 
 FEATURES = ["f1", "f2", "f3", "f4", "f5", "f6", "f7", "f8"]
 N_CLASSES = 7
@@ -63,11 +64,11 @@ def collect_lines(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy(*QUALITY_KEY).agg(F.collect_set(line_struct()).alias("lines"))
 
 
-def transpose_collected(g: DataFrame) -> DataFrame:
-    """Reports from collected line sets (see transpose_reports)."""
-    g = g.where(F.forall("lines", lambda x: x["ok"]))
-    g = g.select(*QUALITY_KEY, F.reverse(F.array_sort("lines")).alias("lines"))
+def _report_columns(g: DataFrame, cells: Column | None = None) -> DataFrame:
+    """Report columns from per-key ``lines`` ordered strongest first;
+    ``cells`` are the first line's cells (default: its ``f`` field)."""
     first = F.col("lines")[0]
+    cells = first["f"] if cells is None else cells
     neighbours = F.transform(
         F.slice("lines", 1, TOP_NEIGHBOURS),
         lambda x: F.struct(
@@ -83,10 +84,17 @@ def transpose_collected(g: DataFrame) -> DataFrame:
         F.col("phr").try_cast("double").alias("phr_value"),
         F.col("sinr_ul").try_cast("double").alias("sinr_value"),
         neighbours.alias("neighbours"),
-        first["f"].alias("cells"),
+        cells.alias("cells"),
     )
 
 
+def transpose_collected(g: DataFrame) -> DataFrame:
+    """Reports from collected line sets (see transpose_reports); used where a
+    report's lines are gathered in streaming state."""
+    g = g.where(F.forall("lines", lambda x: x["ok"]))
+    return _report_columns(g.select(*QUALITY_KEY, F.reverse(F.array_sort("lines")).alias("lines")))
+
+
 def transpose_reports(parsed: DataFrame) -> DataFrame:
     """One report per key over its distinct lines.
 
@@ -94,8 +102,32 @@ def transpose_reports(parsed: DataFrame) -> DataFrame:
     Lines are ordered by neighbour rsrp, pci, earfcn (then line text), all
     descending; the first six give the neighbours (rsrq 0) and the first line
     gives the serving values and the original cells.
+
+    No report's lines are gathered whole: repeated lines collapse map-side
+    (identical text means identical key and values), the parse check is a
+    map-side combined ``bool_and``, and the six strongest lines per report come
+    from a ``row_number() <= 6`` window, which Spark limits per key before the
+    shuffle. A report key holding any number of lines costs at most six rows
+    per task.
     """
-    return transpose_collected(collect_lines(parsed))
+    values = ["n_rsrp", "n_pci", "n_earfcn", "s_earfcn", "s_pci", "s_rsrp", "numeric_ok"]
+    # Every column is a function of the line text, so distinct rows are the
+    # distinct lines; all-key grouping lets Spark combine copies in a hash map.
+    lines = parsed.select(*QUALITY_KEY, "line", *values).distinct()
+    ok = lines.groupBy(*QUALITY_KEY).agg(F.bool_and("numeric_ok").alias("_ok"))
+    order = Window.partitionBy(*QUALITY_KEY).orderBy(
+        F.col("n_rsrp").desc(), F.col("n_pci").desc(), F.col("n_earfcn").desc(), F.col("line").desc()
+    )
+    top = lines.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= TOP_NEIGHBOURS)
+    entry = F.struct(
+        "_rank",
+        F.col("n_rsrp").alias("rsrp"), F.col("n_pci").alias("pci"), F.col("n_earfcn").alias("earfcn"),
+        "line", "s_earfcn", "s_pci", "s_rsrp",
+    )
+    g = top.groupBy(*QUALITY_KEY).agg(F.array_sort(F.collect_list(entry)).alias("lines"))
+    g = g.join(ok, QUALITY_KEY).where(F.col("_ok")).drop("_ok")
+    cells = split_fields(F.col("lines")[0]["line"], QUALITY_SEP, drop_trailing_empty=False)
+    return _report_columns(g, cells)
 
 
 def feature_columns(

@@ -101,3 +101,19 @@ def test_diagnosis_lines_are_report_text_and_cause(spark, small):
     joined = pred.join(text, QUALITY_KEY).select(*QUALITY_KEY, F.concat_ws(",", "t", "cause"))
     expected = {tuple(r[:-1]): r[-1] for r in joined.collect()}
     assert got and got == expected
+
+
+def test_bounded_transpose_equals_collected_lines(spark, small):
+    """The windowed transposition (six strongest lines per key, limited before
+    the shuffle) equals transposing each report's full collected line set,
+    including a report with many repeated lines and equal strengths."""
+    from cellprint.tables import read_table
+
+    nbs = [("2452", str(p % 4), "-70") for p in range(12)] * 3
+    frames = [parse_quality_lines(read_table(spark, small, "quality_lines")),
+              parse_quality_lines(lines_frame(spark, nbs))]
+    for parsed in frames:
+        bounded = q.transpose_reports(parsed)
+        collected = q.transpose_collected(q.collect_lines(parsed)).select(*bounded.columns)
+        got, expected = sorted(bounded.collect()), sorted(collected.collect())
+        assert got and got == expected
