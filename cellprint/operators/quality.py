@@ -104,8 +104,8 @@ def transpose_reports(parsed: DataFrame) -> DataFrame:
     gives the serving values and the original cells.
 
     No report's lines are gathered whole: repeated lines collapse map-side
-    (identical text means identical key and values), the parse check is a
-    map-side combined ``bool_and``, and the six strongest lines per report come
+    (identical text means identical key and values), the parse check reads the
+    first-ranked line (failing lines rank first), and the six strongest lines come
     from a ``row_number() <= 6`` window, which Spark limits per key before the
     shuffle. A report key holding any number of lines costs at most six rows
     per task.
@@ -114,18 +114,21 @@ def transpose_reports(parsed: DataFrame) -> DataFrame:
     # Every column is a function of the line text, so distinct rows are the
     # distinct lines; all-key grouping lets Spark combine copies in a hash map.
     lines = parsed.select(*QUALITY_KEY, "line", *values).distinct()
-    ok = lines.groupBy(*QUALITY_KEY).agg(F.bool_and("numeric_ok").alias("_ok"))
+    # A line that fails the number check sorts first, so a report has such a
+    # line exactly when its first-ranked line fails; otherwise the order is
+    # strongest first.
     order = Window.partitionBy(*QUALITY_KEY).orderBy(
-        F.col("n_rsrp").desc(), F.col("n_pci").desc(), F.col("n_earfcn").desc(), F.col("line").desc()
+        F.col("numeric_ok").asc(),
+        F.col("n_rsrp").desc(), F.col("n_pci").desc(), F.col("n_earfcn").desc(), F.col("line").desc(),
     )
     top = lines.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= TOP_NEIGHBOURS)
     entry = F.struct(
         "_rank",
         F.col("n_rsrp").alias("rsrp"), F.col("n_pci").alias("pci"), F.col("n_earfcn").alias("earfcn"),
-        "line", "s_earfcn", "s_pci", "s_rsrp",
+        "line", "s_earfcn", "s_pci", "s_rsrp", F.col("numeric_ok").alias("ok"),
     )
     g = top.groupBy(*QUALITY_KEY).agg(F.array_sort(F.collect_list(entry)).alias("lines"))
-    g = g.join(ok, QUALITY_KEY).where(F.col("_ok")).drop("_ok")
+    g = g.where(F.col("lines")[0]["ok"])
     cells = split_fields(F.col("lines")[0]["line"], QUALITY_SEP, drop_trailing_empty=False)
     return _report_columns(g, cells)
 
