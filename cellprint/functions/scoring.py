@@ -27,16 +27,17 @@ def euclidean(x: Column, y: Column) -> Column:
 def similarity(scrsrp: Column, fp_scrsrp: Column, neighbours: Column, fp_map: Column) -> Column:
     """Distance between a report and a fingerprint.
 
-    ``neighbours`` is the report's array<struct<ncci, ncrsrp>> (repeats count
-    each time, in the array's order); ``fp_map`` maps neighbour id to expected
-    strength. A neighbour missing from the map contributes (ncrsrp - 0)^2, which
-    never happens after the containment match. Any null strength gives a null
-    score.
+    ``neighbours`` is the report's array<struct<ncci, ncrsrp, n>>: an entry
+    carried by ``n`` rows counts ``n`` times; ``fp_map`` maps neighbour id to
+    expected strength. A neighbour missing from the map contributes
+    (ncrsrp - 0)^2, which never happens after the containment match. Any null
+    strength gives a null score.
     """
     start = F.pow(scrsrp - fp_scrsrp, 2)
     sq = F.aggregate(
         neighbours,
         start,
-        lambda acc, n: acc + F.pow(n["ncrsrp"] - F.coalesce(fp_map[n["ncci"]], F.lit(0.0)), 2),
+        lambda acc, e: acc
+        + e["n"].cast("double") * F.pow(e["ncrsrp"] - F.coalesce(fp_map[e["ncci"]], F.lit(0.0)), 2),
     )
     return F.sqrt(sq)

@@ -40,35 +40,74 @@ def neighbour_entry() -> Column:
     )
 
 
+def counted_entry(entry: Column, n: Column) -> Column:
+    """A neighbour list item: (ncci, ncrsrp) and ``n``, how many rows carry it;
+    null when ``entry`` is null."""
+    item = F.struct(entry["ncci"].alias("ncci"), entry["ncrsrp"].alias("ncrsrp"), n.cast("long").alias("n"))
+    return F.when(entry.isNotNull(), item)
+
+
 def has_null_text() -> Column:
     """True when any row of the group names its neighbour with the text 'null'."""
     return F.coalesce(F.max(F.col("ncci").contains("null")), F.lit(False))
 
 
+def collect_entries(rows: DataFrame, key: list[str], entry: Column) -> DataFrame:
+    """Per ``key``: the sorted distinct neighbour entries, each with the number
+    of rows carrying it, and the 'null' flag.
+
+    Rows are first counted per (key, entry); Spark combines repeated rows
+    map-side there, so a row delivered any number of times becomes one entry
+    with its count before the per-report list is built, and no report's list
+    grows with its copies.
+    """
+    per = rows.groupBy(*key, entry.alias("_e")).agg(
+        F.count(F.lit(1)).alias("_n"), F.max(F.col("ncci").contains("null")).alias("_null")
+    )
+    item = counted_entry(F.col("_e"), F.col("_n"))
+    return per.groupBy(*key).agg(
+        F.array_sort(F.collect_list(item)).alias("neighbours"),
+        F.coalesce(F.max("_null"), F.lit(False)).alias("has_null"),
+    )
+
+
+def neighbour_count(neighbours: Column) -> Column:
+    """Length of a report's neighbour list with repeated rows counted."""
+    return F.aggregate(neighbours, F.lit(0).cast("long"), lambda acc, e: acc + e["n"])
+
+
+def expanded(neighbours: Column) -> Column:
+    """The neighbour list with each entry repeated once per row carrying it."""
+    return F.flatten(
+        F.transform(
+            neighbours,
+            lambda e: F.array_repeat(F.struct(e["ncci"].alias("ncci"), e["ncrsrp"].alias("ncrsrp")), e["n"].cast("int")),
+        )
+    )
+
+
 def assemble_reports(rows: DataFrame, key: list[str] | None = None) -> DataFrame:
     """One row per report with its sorted neighbour list and a 'null' flag.
 
     ``key`` defaults to the report key with truncated position; pass
-    REPORT_IDENTITY to group without position. ``neighbours`` keeps repeated
-    rows (a repeated delivery counts twice in the score) and is sorted by
-    (ncci, ncrsrp) so downstream sums are deterministic.
+    REPORT_IDENTITY to group without position. ``neighbours`` holds each
+    distinct (ncci, ncrsrp) with ``n``, its number of rows (a repeated delivery
+    counts twice in the score), sorted by (ncci, ncrsrp) so downstream sums are
+    deterministic.
     """
     key = REPORT_KEY if key is None else key
     if "lon4" in key or "lat4" in key:
         rows = with_truncated_position(rows)
-    return rows.groupBy(*key).agg(
-        F.array_sort(F.collect_list(neighbour_entry())).alias("neighbours"),
-        has_null_text().alias("has_null"),
-    )
+    return collect_entries(rows, key, neighbour_entry())
 
 
 def drop_null_reports(reports: DataFrame) -> DataFrame:
     """Drop every report with a 'null' neighbour row (the whole report, never a
-    single row) and add the neighbour count."""
+    single row) and add the neighbour count (repeats counted)."""
     return (
         reports.where(~F.col("has_null"))
         .drop("has_null")
-        .withColumn("n_neighbours", F.size("neighbours"))
+        .withColumn("n_neighbours", neighbour_count(F.col("neighbours")))
     )
 
 
@@ -90,7 +129,10 @@ def reports_from_lists(
     entries = F.filter(pairs, lambda e: e["ncci"].isNotNull() & e["ncrsrp"].isNotNull() & (e["ncci"] != ""))
     x = combined.select(
         *key,
-        F.transform(entries, lambda e: F.struct(F.trim(e["ncci"]).alias("ncci"), e["ncrsrp"].alias("ncrsrp"))).alias("e"),
+        F.transform(
+            entries,
+            lambda e: F.struct(F.trim(e["ncci"]).alias("ncci"), e["ncrsrp"].alias("ncrsrp"), F.lit(1).cast("long").alias("n")),
+        ).alias("e"),
         F.coalesce(F.col(ids_col).contains("null"), F.lit(False)).alias("n"),
     )
     return x.groupBy(*key).agg(
@@ -101,7 +143,7 @@ def reports_from_lists(
 
 def keep_few_neighbours(reports: DataFrame, limit: int = 6) -> DataFrame:
     """Keep reports listing fewer than ``limit`` neighbours, repeats counted."""
-    return reports.where(F.size("neighbours") < limit)
+    return reports.where(neighbour_count(F.col("neighbours")) < limit)
 
 
 def distinct_positions(rows: DataFrame) -> DataFrame:

@@ -39,6 +39,8 @@ from cellprint.operators.matching import (
 from cellprint.operators.reports import (
     REPORT_IDENTITY,
     REPORT_KEY,
+    collect_entries,
+    counted_entry,
     drop_null_reports,
     keep_few_neighbours,
     located_reports,
@@ -167,7 +169,7 @@ def payload_reports(parsed: DataFrame) -> DataFrame:
     # collect_set drops repeated line content within a report in the same
     # aggregate that merges the report's lines: one shuffle, combined map-side.
     g = parsed.groupBy(*PAYLOAD_REPORT_KEY).agg(F.array_sort(F.flatten(F.collect_set(e))).alias("nb"))
-    nb = F.transform("nb", lambda n: F.struct(n["ncci"].alias("ncci"), n["ncrsrp"].alias("ncrsrp")))
+    nb = F.transform("nb", lambda n: counted_entry(n, F.lit(1)))
     flag = F.exists("nb", lambda n: n["ncci"].contains("null"))
     return g.select(*PAYLOAD_REPORT_KEY, nb.alias("neighbours"), flag.alias("has_null"))
 
@@ -213,16 +215,14 @@ def rtt_reports(rows: DataFrame, extra_key: list[str] | None = None) -> DataFram
     entry, repeats kept (one line under two vendors counts twice); ``bad`` is
     true when the serving or any neighbour strength is not a number.
 
+    Repeated lines become one entry with its count (see collect_entries).
     The aggregate collects only the entries and the 'null' flag: the serving
     strength is the number of the key's text and the neighbour flag follows
     from the entries, so both are derived after grouping. Every plan that
     groups these rows then shares one aggregate, and Spark runs it once.
     """
     entry = F.struct(F.col("ncci").alias("ncci"), F.col("ncrsrp").alias("ncrsrp"))
-    g = rows.groupBy(*(extra_key or []), *RTT_REPORT_KEY).agg(
-        F.array_sort(F.collect_list(entry)).alias("neighbours"),
-        F.coalesce(F.max(F.col("ncci").contains("null")), F.lit(False)).alias("has_null"),
-    )
+    g = collect_entries(rows, [*(extra_key or []), *RTT_REPORT_KEY], entry)
     scrsrp = number(F.col("scrsrp_text"))
     return g.select(
         *(extra_key or []),

@@ -14,6 +14,7 @@ from cellprint.operators.reports import (
     distinct_positions,
     drop_null_reports,
     exact_copy_profile,
+    expanded,
     keep_few_neighbours,
     located_reports,
     validate_rows,
@@ -29,13 +30,16 @@ def _rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assembled_reports(spark: SparkSession, root: str) -> DataFrame:
-    """One row per report with its neighbour list and 'null' flag."""
-    return assemble_reports(_rows(spark, root))
+    """One row per report with its neighbour list (every row's entry, repeats
+    included) and 'null' flag."""
+    r = assemble_reports(_rows(spark, root))
+    return r.withColumn("neighbours", expanded(F.col("neighbours")))
 
 
 def reports_without_null(spark: SparkSession, root: str) -> DataFrame:
     """Reports without any 'null' neighbour id, with their neighbour count."""
-    return located_reports(_rows(spark, root)).withColumn(
+    r = located_reports(_rows(spark, root))
+    return r.withColumn("neighbours", expanded(F.col("neighbours"))).withColumn(
         "n_neighbours", F.col("n_neighbours").cast("int")
     )
 
