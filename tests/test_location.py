@@ -11,6 +11,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cellprint.operators.densest_grid import answer_columns
 from cellprint.operators.reports import REPORT_KEY
@@ -108,6 +109,20 @@ def test_repeated_rows_count_in_score_not_in_matches(spark, survey):
     assert math.isclose(s2[102.00012], math.sqrt(2.0))
 
 
+def test_copies_collapse_into_one_counted_entry(spark, survey):
+    """Fifty copies of one row give one list entry carrying 50; the score
+    weights it 50 times and the report listing prints all 50."""
+    from cellprint.operators.reports import assemble_reports, expanded
+
+    copies = rows(spark, [("C", 50.0, 1, "r1", 102.1, 25.1, [("n1", 30.0)] + [("n2", 41.0)] * 50)])
+    nb = assemble_reports(copies).first()["neighbours"]
+    assert [(e["ncci"], e["ncrsrp"], e["n"]) for e in nb] == [("n1", 30.0, 1), ("n2", 41.0, 50)]
+    listed = assemble_reports(copies).select(expanded(F.col("neighbours")).alias("l")).first()["l"]
+    assert len(listed) == 51
+    s = {r["fp_lon"]: r["score"] for r in loc.averaged_pairs(copies, survey).collect()}
+    assert math.isclose(s[102.00012], math.sqrt(50.0))
+
+
 def _text4(x: float, width: int) -> str:
     return repr(x)[:width].ljust(width, "0")
 
