@@ -241,3 +241,18 @@ def test_no_shuffle_between_match_and_answer(spark, small):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in tree
     assert "Exchange" not in tree.split("SortMergeJoin")[0]
+
+
+def test_split_key_map_is_bounded(spark, small, monkeypatch):
+    """Only keys holding at least 1/MAX_SPLIT_KEYS of all reports are split, so
+    the map never has more entries than MAX_SPLIT_KEYS, whatever the threshold."""
+    from cellprint.operators import matching
+    from cellprint.operators.reports import located_reports
+    from cellprint.tables import read_table
+
+    reports = matching.with_anchor(located_reports(read_table(spark, small, "neighbour_meas")))
+    unbounded = spark.range(1).select(matching.split_parts(reports, 1).alias("m")).first()["m"]
+    assert len(unbounded) > 2
+    monkeypatch.setattr(matching, "MAX_SPLIT_KEYS", 2)
+    bounded = spark.range(1).select(matching.split_parts(reports, 1).alias("m")).first()["m"]
+    assert len(bounded) <= 2
