@@ -154,15 +154,15 @@ def _keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     even where ids are null or repeated."""
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     return docs.select(F.struct("*").alias("row"), body.alias("body"),
-                       F.struct(F.col(doc_id).alias("id"), F.xxhash64(body).alias("mark")).alias("doc"))
+                       F.struct(F.col(doc_id).alias("id"), F.hash(body).alias("mark")).alias("doc"))
 
 
 def changed_texts(keyed: DataFrame) -> DataFrame:
     """What removal leaves of each document (doc, body) that loses anything:
-    doc, kept (bytes) and n_spans."""
+    doc, kept (bytes) and n_spans. Repeated rows give repeated results."""
     docs = keyed.select("doc", "body")
     found = _pass(docs.select("doc", F.lit(0).alias("base"), "body"), DEPTHS[0])
-    touched = saved(docs.join(found.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"]), "repeats")
+    touched = saved(docs.join(found.select("doc").distinct(), "doc", "left_semi"), "repeats")
     settled = found.where("settled")
     for depth in DEPTHS[1:]:
         piece = F.expr(f"substring(body, low + 1, high - low + {PASSAGE})")
@@ -192,7 +192,7 @@ def repeat_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     """
     keyed = _keyed(docs, doc_id, text)
     changed = changed_texts(keyed).select(
-        "doc", "n_spans", F.length("kept").alias("n_kept"), F.sha2("kept", 256).alias("sha"))
+        "doc", "n_spans", F.length("kept").alias("n_kept"), F.sha2("kept", 256).alias("sha")).distinct()
     whole = keyed.select("doc", F.length("body").cast("long").alias("n_bytes"), F.sha2("body", 256).alias("whole_sha"))
     return whole.join(changed, "doc", "left").select(
         F.col("doc.id").alias(doc_id), "n_bytes",
@@ -206,7 +206,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     columns unchanged. A character cut in half at an edge goes whole; null
     texts stay null."""
     keyed = _keyed(docs, doc_id, text)
-    changed = changed_texts(keyed).select(F.col("doc").alias("of"), "kept")
+    changed = changed_texts(keyed).groupBy(F.col("doc").alias("of")).agg(F.first("kept").alias("kept"))
     whole_characters = F.regexp_replace(F.decode("kept", "UTF-8"), "\ufffd", "")
     old = F.col("row").getField(text)
     return keyed.select("row", "doc").join(changed, F.col("doc") == F.col("of"), "left").select(*[
