@@ -30,7 +30,7 @@ SPACE = "▁"
 #: A word with the spaces before it.
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: Words a worker remembers before it starts afresh.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 500_000
 #: Texts encoded together.
 BATCH_ROWS = 1_000
 #: Rank of a pair that forms no piece.

@@ -30,7 +30,7 @@ from cellprint.llm.store import saved
 
 PASSAGE = 200
 #: Bytes compared by each pass; the last one compares whole passages.
-DEPTHS = (32, 184, PASSAGE)
+DEPTHS = (32, 128, 184, PASSAGE)
 #: Longest string hashed directly; longer ones combine two that overlap.
 HALF = 128
 #: Bytes worked on together, small enough for the processor's cache.
