@@ -19,10 +19,9 @@ The mean is exact: positions are integers in ten-thousandths of a degree, the
 sum and count are integers, and the half-up rounding happens in integer
 arithmetic.
 
-Every aggregate here groups by the report key plus columns the pairs were
-already partitioned by, so after the match no further shuffle is needed; a
-report's group holds its own matches only (bounded by the fingerprints of one
-cell that contain its neighbours), never a whole cell.
+Everything is computed from the report's own array of matches, which holds at
+most the fingerprints of one cell, so answering needs no aggregate and no
+shuffle.
 """
 
 from __future__ import annotations
@@ -42,41 +41,40 @@ def _member_sums(members: Column) -> tuple[Column, Column, Column]:
     return n, slon, slat
 
 
-def densest_grid(pairs: DataFrame, keys: list[str], ties: str = "keep") -> DataFrame:
-    """Answer per report from scored pairs.
+def _grid(member: Column) -> Column:
+    """The member's grid square as one number."""
+    return grid_e4(member["lon_e4"]).cast("long") * F.lit(100_000_000) + grid_e4(member["lat_e4"]).cast("long")
 
-    ``pairs`` has the ``keys`` columns plus lonlat, lon_e4, lat_e4 and score;
-    rows with a null lonlat stand for a report without any match and give a
-    null answer. Returns keys, est_lon_e4, est_lat_e4, n_members.
+
+def densest_grid(reports: DataFrame, keys: list[str], ties: str = "keep") -> DataFrame:
+    """Answer per report from its scored matches.
+
+    ``reports`` has the ``keys`` columns and ``members``, an array of (lonlat,
+    lon_e4, lat_e4, score); a null or empty array gives a null answer. Returns
+    keys, est_lon_e4, est_lat_e4, n_members.
     """
     if ties not in ("keep", "collapse"):
         raise ValueError("ties must be 'keep' or 'collapse'")
-    skey = F.round(F.col("score"), SCORE_DECIMALS).alias("skey")
-    pos = ["lonlat", "lon_e4", "lat_e4"]
-    if ties == "keep":
-        members = pairs.groupBy(*keys, *pos, skey).agg(F.count(F.lit(1)).alias("_copies"))
-    else:
-        members = pairs.groupBy(*keys, *pos).agg(F.min(skey).alias("skey"))
-
-    member = F.struct(
-        F.col("skey"), F.col("lonlat"), F.col("lon_e4"), F.col("lat_e4")
-    )
-    glon, glat = grid_e4(F.col("lon_e4")), grid_e4(F.col("lat_e4"))
-    grids = members.groupBy(*keys, glon.alias("glon"), glat.alias("glat")).agg(
-        F.count(F.col("lonlat")).alias("c"),
-        F.collect_list(F.when(F.col("lonlat").isNotNull(), member)).alias("ms"),
-    )
-    per_report = grids.groupBy(*keys).agg(
-        F.collect_list(F.when(F.col("c") > 0, F.struct("c", "ms"))).alias("gl")
-    )
+    # Null scores sort last within a position.
+    members = F.transform("members", lambda m: F.struct(
+        m["lonlat"].alias("lonlat"), m["lon_e4"].alias("lon_e4"), m["lat_e4"].alias("lat_e4"),
+        m["score"].isNull().alias("unscored"), F.round(m["score"], SCORE_DECIMALS).alias("skey")))
     # Each step is its own projection so no array is rebuilt inside a lambda.
-    step = per_report.select(*keys, "gl", F.array_max(F.transform("gl", lambda g: g["c"])).alias("top"))
-    step = step.select(
-        *keys,
-        F.flatten(
-            F.transform(F.filter("gl", lambda g: g["c"] == F.col("top")), lambda g: g["ms"])
-        ).alias("pooled"),
-    )
+    step = reports.select(*keys, F.array_sort(F.array_distinct(members)).alias("ms"))
+    if ties == "collapse":
+        step = step.select(*keys, F.filter(
+            "ms", lambda m, i: (i == 0) | ~F.equal_null(F.get("ms", i - 1)["lonlat"], m["lonlat"])).alias("ms"))
+    step = step.select(*keys, "ms", F.array_sort(F.transform("ms", _grid)).alias("grids"))
+    run = F.aggregate(
+        "grids", F.struct(F.lit(0).cast("long").alias("grid"), F.lit(0).alias("n"), F.lit(0).alias("top")),
+        lambda acc, g: F.struct(
+            g.alias("grid"), F.when(acc["grid"] == g, acc["n"] + 1).otherwise(1).alias("n"),
+            F.greatest(acc["top"], F.when(acc["grid"] == g, acc["n"] + 1).otherwise(1)).alias("top")))
+    step = step.select(*keys, "ms", "grids", run["top"].alias("top"))
+    # In the sorted squares, a square is densest if it is still there top - 1 places on.
+    densest = F.filter("grids", lambda g, i: F.get("grids", i + F.col("top") - 1) == g)
+    step = step.select(*keys, "ms", F.array_distinct(densest).alias("densest"))
+    step = step.select(*keys, F.filter("ms", lambda m: F.array_contains("densest", _grid(m))).alias("pooled"))
     if ties == "collapse":
         # Sort by score, then position text descending; keep the first of each score.
         step = step.select(
@@ -107,7 +105,7 @@ def densest_grid(pairs: DataFrame, keys: list[str], ties: str = "keep") -> DataF
         *keys,
         half_up_mean_e4(F.col("_slon"), F.col("_n")).alias("est_lon_e4"),
         half_up_mean_e4(F.col("_slat"), F.col("_n")).alias("est_lat_e4"),
-        F.col("_n").cast("int").alias("n_members"),
+        F.coalesce(F.col("_n"), F.lit(0)).cast("int").alias("n_members"),
     )
 
 

@@ -42,19 +42,19 @@ def lonlat_text(lon: Column, lat: Column) -> Column:
     )
 
 
-def _per_neighbour(rows: DataFrame, with_serving_list: bool) -> DataFrame:
+def _per_neighbour(rows: DataFrame, with_serving_range: bool) -> DataFrame:
     aggs = [
         F.count(F.lit(1)).alias("n_rows"),
         F.sum("scrsrp").alias("s_sum"),
         F.count("scrsrp").alias("s_cnt"),
         F.avg("ncrsrp").alias("v"),
     ]
-    if with_serving_list:
-        aggs.append(F.collect_list("scrsrp").alias("s_list"))
+    if with_serving_range:
+        aggs += [F.min("scrsrp").alias("s_low"), F.max("scrsrp").alias("s_high")]
     return rows.groupBy("objid", "lon", "lat", "ncci").agg(*aggs)
 
 
-def fingerprints(training: DataFrame, rounded: bool, with_serving_list: bool = False) -> DataFrame:
+def fingerprints(training: DataFrame, rounded: bool, with_serving_range: bool = False) -> DataFrame:
     """Fingerprints keyed by (objid, raw lon, raw lat).
 
     rounded=False: means as they are (``scrsrp_mean``); rounded=True: serving and
@@ -62,7 +62,7 @@ def fingerprints(training: DataFrame, rounded: bool, with_serving_list: bool = F
     repeated row weighs by its count. Also carries lonlat and the exact integer
     position and grid of the truncated text.
     """
-    per_nb = _per_neighbour(kept_training_rows(training), with_serving_list)
+    per_nb = _per_neighbour(kept_training_rows(training), with_serving_range)
     value = F.round("v", 1) if rounded else F.col("v")
     aggs = [
         (F.sum("s_sum") / F.sum("s_cnt")).alias("s_mean"),
@@ -70,8 +70,9 @@ def fingerprints(training: DataFrame, rounded: bool, with_serving_list: bool = F
             "neighbours"
         ),
     ]
-    if with_serving_list:
-        aggs.append(F.flatten(F.collect_list("s_list")).alias("serving_values"))
+    if with_serving_range:
+        aggs += [F.min("s_low").alias("serving_low"), F.max("s_high").alias("serving_high"),
+                 F.sum("s_cnt").cast("long").alias("n_serving")]
     fp = per_nb.groupBy(*FP_KEY).agg(*aggs)
     serving_name = "scrsrp_avg" if rounded else "scrsrp_mean"
     serving = F.round("s_mean", 1) if rounded else F.col("s_mean")
@@ -87,14 +88,14 @@ def fingerprints(training: DataFrame, rounded: bool, with_serving_list: bool = F
         e4_from_text(lon4).alias("lon_e4"),
         e4_from_text(lat4).alias("lat_e4"),
     ]
-    if with_serving_list:
-        cols.append("serving_values")
+    if with_serving_range:
+        cols += ["serving_low", "serving_high", "n_serving"]
     return fp.select(*cols)
 
 
-def raw_fingerprints(training: DataFrame, with_serving_list: bool = False) -> DataFrame:
+def raw_fingerprints(training: DataFrame, with_serving_range: bool = False) -> DataFrame:
     """Unrounded means per (cell, raw position)."""
-    return fingerprints(training, rounded=False, with_serving_list=with_serving_list)
+    return fingerprints(training, rounded=False, with_serving_range=with_serving_range)
 
 
 def averaged_fingerprints(training: DataFrame) -> DataFrame:

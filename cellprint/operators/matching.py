@@ -3,35 +3,17 @@
 A fingerprint is a candidate for a report when it has the same serving cell
 and its neighbour map contains every distinct neighbour id the report heard.
 
-Plan: instead of joining on the serving cell alone (every report against every
-fingerprint of its cell, which explodes on a busy cell), each fingerprint is
-posted once per neighbour id it contains and each report is joined on
-(serving cell, anchor id) where the anchor is one of its own ids. A containing
-fingerprint necessarily contains the anchor, so no candidate is lost, and only
-fingerprints that share the anchor are compared. The remaining ids are checked
-as a residual join condition with ``forall``/``map_contains_key`` inside the
-join, so no candidate row is materialised before the check.
-
-The join is an ordinary equi-join: the planner broadcasts the posting side when
-its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` (checked
-again at run time by adaptive execution), otherwise both sides are shuffled on
-(objid, anchor) and adaptive skew handling splits oversized partitions.
-Because every pair of a report comes from the single (objid, anchor, part)
-partition of that report, later per-report aggregates that keep the anchor and
-part in their keys need no further shuffle.
-
-Hot keys. One serving cell may carry a large share of all reports, and many of
-its reports share the same anchor. A shuffled join would put such a key in one
-task, and adaptive skew splitting does not help here: it is skipped when the
-split would break the partitioning the per-report aggregates rely on. So the
-join splits hot keys itself. Reports are counted per (objid, anchor); a key
-with more than ``split_reports`` reports is cut into ceil(n / split_reports)
-parts. Each report goes to one part, chosen by a hash of the report itself (so
-a recomputed task puts it in the same part), and the key's postings are copied
-to every part. Every report still meets every fingerprint of its key, so the
-result is the same as without splitting. Only a key holding at least
-1 / ``MAX_SPLIT_KEYS`` of all reports can be split, so the list of split keys
-that is broadcast has at most ``MAX_SPLIT_KEYS`` rows whatever the data size.
+Many reports of a cell hear the same neighbours, so the match is made once per
+distinct (serving cell, neighbour ids) set, not once per report. Each
+fingerprint is posted once per neighbour id it contains and each set is joined
+on (serving cell, anchor), the anchor being its smallest id: a containing
+fingerprint necessarily holds the anchor, so no candidate is lost. The other
+ids are checked inside the join, before any candidate row is made.
+
+The matches of a set are kept as one array, at most the fingerprints of one
+cell. Reports join it on (cell, ids) and are scored and answered from that
+array, so no aggregate follows the join and Spark's skew handling is free to
+split the partition of a set that very many reports share.
 """
 
 from __future__ import annotations
@@ -41,26 +23,20 @@ from pyspark.sql import functions as F
 
 # Columns a fingerprint frame brings to a candidate pair.
 FP_COLUMNS = ["fp_lon", "fp_lat", "lonlat", "lon_e4", "lat_e4", "fp_scrsrp", "fp_map"]
-
-# Reports per (serving cell, anchor) above which the key is split into parts.
-SPLIT_REPORTS = 200_000
-# Upper bound on the number of split keys (and so on the broadcast key list).
-MAX_SPLIT_KEYS = 10_000
-# Upper bound on the parts of one key (and so on the copies of its postings).
-MAX_PARTS = 1_024
-
+# Range and count of a fingerprint's raw serving strengths, where it carries them.
+SERVING_RANGE = ["serving_low", "serving_high", "n_serving"]
 
 def distinct_ids(neighbours: Column) -> Column:
     """Distinct neighbour ids of a report's neighbour list."""
     return F.array_distinct(F.transform(neighbours, lambda n: n["ncci"]))
 
 
-def with_anchor(reports: DataFrame, ids_col: str = "neighbours") -> DataFrame:
-    """Add ``_ids`` (distinct ids) and ``_anchor`` (the smallest id; null for a
-    report without neighbours, which then matches nothing)."""
-    return reports.withColumn("_ids", distinct_ids(F.col(ids_col))).withColumn(
-        "_anchor", F.array_min("_ids")
-    )
+def with_ids(reports: DataFrame, ids_col: str = "neighbours") -> DataFrame:
+    """Add ``_ids``, the sorted distinct neighbour ids, and ``_cell``, the serving
+    cell. ``_cell`` is never null, so joining on it adds no null filter and all
+    uses of the same reports share one shuffle."""
+    return reports.withColumn("_ids", F.array_sort(distinct_ids(F.col(ids_col)))).withColumn(
+        "_cell", F.coalesce("objid", F.lit("")))
 
 
 def fingerprint_side(fp: DataFrame, serving_col: str) -> DataFrame:
@@ -73,7 +49,7 @@ def fingerprint_side(fp: DataFrame, serving_col: str) -> DataFrame:
     cols = set(fp.columns)
     lon = F.col("lon") if "lon" in cols else (F.col("lon_e4") / F.lit(10000.0))
     lat = F.col("lat") if "lat" in cols else (F.col("lat_e4") / F.lit(10000.0))
-    extra = [c for c in ("serving_values",) if c in cols]
+    extra = [c for c in SERVING_RANGE if c in cols]
     return fp.select(
         "objid",
         lon.alias("fp_lon"),
@@ -94,79 +70,46 @@ def postings(fp_side: DataFrame) -> DataFrame:
     ).drop("objid")
 
 
-def _key(cell: str, anchor: str) -> Column:
-    return F.struct(F.col(cell).alias("cell"), F.col(anchor).alias("anchor"))
-
-
-def split_parts(reports: DataFrame, split_reports: int = SPLIT_REPORTS) -> Column:
-    """A scalar map {(objid, anchor): parts} of the keys whose reports are split.
-
-    A key is split when it holds more than ``split_reports`` reports and at
-    least 1 / MAX_SPLIT_KEYS of all reports. The second rule bounds the map to
-    MAX_SPLIT_KEYS entries, so the value Spark computes once and ships to every
-    task stays small however large the data grows.
-    """
-    counts = reports.where(F.col("_anchor").isNotNull()).groupBy("objid", "_anchor").agg(
-        F.count(F.lit(1)).alias("_n")
+def matched_sets(reports: DataFrame, fp_side: DataFrame) -> DataFrame:
+    """Distinct (_set_cell, _set_ids) of the reports with ``matches``, an array of
+    their containing fingerprints; sets without any are left out. A
+    fingerprint's map is cut down to the ids of the set."""
+    sets = reports.where(F.size("_ids") > 0).select("_cell", "_ids").distinct()
+    strengths = F.map_from_arrays("_ids", F.transform("_ids", lambda x: F.col("fp_map")[x]))
+    fields = [c for c in [*FP_COLUMNS, *SERVING_RANGE] if c in fp_side.columns]
+    match = F.struct(*[strengths.alias(c) if c == "fp_map" else F.col(c) for c in fields])
+    return (
+        sets.join(
+            postings(fp_side),
+            (F.col("_cell") == F.col("_fp_objid")) & (F.array_min("_ids") == F.col("_fp_anchor"))
+            & F.forall("_ids", lambda x: F.map_contains_key(F.col("fp_map"), x)))
+        .groupBy(F.col("_cell").alias("_set_cell"), F.col("_ids").alias("_set_ids"))
+        .agg(F.collect_list(match).alias("matches"))
     )
-    total = counts.agg(F.sum("_n")).scalar()
-    parts = F.least(F.ceil(F.col("_n") / F.lit(split_reports)), F.lit(MAX_PARTS)).cast("int")
-    hot = counts.where(
-        (F.col("_n") > F.lit(split_reports)) & (F.col("_n") * F.lit(MAX_SPLIT_KEYS) >= total)
-    )
-    entries = F.collect_list(F.struct(_key("objid", "_anchor"), parts))
-    return hot.agg(F.map_from_entries(entries)).scalar()
-
-
-def with_part(reports: DataFrame, parts: Column) -> DataFrame:
-    """Add ``_part``: 0 for reports of unsplit keys, else a hash of the whole
-    report modulo the key's number of parts."""
-    row_hash = F.xxhash64(*[F.col(c) for c in reports.columns])
-    n = F.try_element_at(parts, _key("objid", "_anchor"))
-    # pmod is null exactly when the key is not split.
-    return reports.withColumn("_part", F.coalesce(F.pmod(row_hash, n), F.lit(0)).cast("int"))
 
 
-def split_postings(p: DataFrame, parts: Column) -> DataFrame:
-    """Postings with ``_fp_part``, copied once per part of their key."""
-    n = F.coalesce(F.try_element_at(parts, _key("_fp_objid", "_fp_anchor")), F.lit(1))
-    return p.withColumn("_fp_part", F.explode(F.sequence(F.lit(0), n - F.lit(1))))
+def with_matches(reports: DataFrame, fp_side: DataFrame, how: str = "inner") -> DataFrame:
+    """Reports (with ``_ids`` and ``_cell``) and the array ``matches``.
 
+    how='inner' keeps matched reports only, how='left' also the others, with a
+    null array; how='left_semi' keeps matched reports without the array.
+    """
+    found = matched_sets(reports, fp_side)
+    # Compared as one value, so that Spark deals the sets out anew for this join:
+    # it splits busy partitions only where both sides come straight from a shuffle.
+    same = F.struct("_cell", "_ids") == F.struct(F.col("_set_cell").alias("_cell"), F.col("_set_ids").alias("_ids"))
+    out = reports.join(found, same, how)
+    return out.drop("_cell", "_ids", "_set_cell", "_set_ids")
 
-def candidate_pairs(
-    reports: DataFrame,
-    fp_side: DataFrame,
-    how: str = "inner",
-    split_reports: int | None = SPLIT_REPORTS,
-) -> DataFrame:
-    """Join reports (with ``_ids``/``_anchor``) to containing fingerprints.
 
-    how='inner' keeps matched pairs only; how='left' also keeps every report
-    without a match once, with null fingerprint columns; how='left_semi' keeps
-    the reports that have a match. The result carries ``_part`` (the report's
-    part of a split key; 0 when ``split_reports`` is None).
-    """
-    p = postings(fp_side)
-    if split_reports is None:
-        r = reports.withColumn("_part", F.lit(0))
-        p = p.withColumn("_fp_part", F.lit(0))
-    else:
-        parts = split_parts(reports, split_reports)
-        r = with_part(reports, parts)
-        p = split_postings(p, parts)
-    cond = (
-        (F.col("objid") == F.col("_fp_objid"))
-        & (F.col("_anchor") == F.col("_fp_anchor"))
-        & (F.col("_part") == F.col("_fp_part"))
-        & F.forall(F.col("_ids"), lambda x: F.map_contains_key(F.col("fp_map"), x))
-    )
-    out = r.join(p, cond, how)
-    if how == "left_semi":
-        return out
-    return out.drop("_fp_objid", "_fp_anchor", "_fp_part")
+def candidate_pairs(reports: DataFrame, fp_side: DataFrame) -> DataFrame:
+    """One row per (report, containing fingerprint)."""
+    found = with_matches(reports, fp_side)
+    return found.select(*[c for c in found.columns if c != "matches"], F.inline("matches"))
 
 
-def within_serving_range(report_scrsrp: Column, values: Column, tolerance: float = 2.0) -> Column:
+def within_serving_range(report_scrsrp: Column, tolerance: float = 2.0) -> Column:
     """True when every raw serving strength of the fingerprint lies within
     ``tolerance`` dB of the report's serving strength."""
-    return F.forall(values, lambda x: F.abs(report_scrsrp - x) <= F.lit(tolerance))
+    inside = (report_scrsrp - F.col("serving_low") <= tolerance) & (F.col("serving_high") - report_scrsrp <= tolerance)
+    return (F.col("n_serving") == 0) | inside

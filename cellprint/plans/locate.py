@@ -30,10 +30,10 @@ from cellprint.functions.scoring import similarity
 from cellprint.operators.densest_grid import answer_columns, densest_grid
 from cellprint.operators.fingerprints import averaged_fingerprints, raw_fingerprints
 from cellprint.operators.matching import (
-    SPLIT_REPORTS,
     candidate_pairs,
     fingerprint_side,
-    with_anchor,
+    with_ids,
+    with_matches,
     within_serving_range,
 )
 from cellprint.operators.reports import (
@@ -54,36 +54,31 @@ from cellprint.sources.rtt import parse_rtt, region_filter
 from cellprint.tables import read_table
 
 
-def scored_pairs(
-    reports: DataFrame, fp_side: DataFrame, how: str = "inner", split_reports: int | None = SPLIT_REPORTS
-) -> DataFrame:
+def scored_pairs(reports: DataFrame, fp_side: DataFrame) -> DataFrame:
     """Candidate pairs with their similarity score."""
-    pairs = candidate_pairs(reports, fp_side, how, split_reports)
     score = similarity(F.col("scrsrp"), F.col("fp_scrsrp"), F.col("neighbours"), F.col("fp_map"))
-    return pairs.withColumn("score", score)
+    return candidate_pairs(reports, fp_side).withColumn("score", score)
 
 
 def locate(
-    reports: DataFrame,
-    fp_side: DataFrame,
-    keys: list[str],
-    ties: str,
-    keep_unmatched: bool,
-    split_reports: int | None = SPLIT_REPORTS,
+    reports: DataFrame, fp_side: DataFrame, keys: list[str], ties: str, keep_unmatched: bool
 ) -> DataFrame:
     """Answers for reports that carry ``keys``, ``objid``, ``scrsrp`` and a
-    sorted ``neighbours`` array<struct<ncci, ncrsrp>>.
+    sorted ``neighbours`` array<struct<ncci, ncrsrp>>; one row per report.
 
     Returns keys, est_lon_e4, est_lat_e4, n_members (0 and null estimates for
-    unmatched reports when they are kept). ``split_reports`` is the number of
-    reports of one (cell, anchor) key above which the key is split across
-    tasks; None never splits.
+    unmatched reports when they are kept).
     """
-    r = with_anchor(reports)
-    pairs = scored_pairs(r, fp_side, "left" if keep_unmatched else "inner", split_reports)
-    # The anchor and part are functions of the report, so grouping by them too
-    # changes no group; it lets the aggregates reuse the join's partitioning.
-    return densest_grid(pairs, [*keys, "_anchor", "_part"], ties).drop("_anchor", "_part")
+    found = with_matches(with_ids(reports), fp_side, "left" if keep_unmatched else "inner")
+    members = F.transform("matches", lambda f: F.struct(
+        f["lonlat"].alias("lonlat"), f["lon_e4"].alias("lon_e4"), f["lat_e4"].alias("lat_e4"),
+        similarity(F.col("scrsrp"), f["fp_scrsrp"], F.col("neighbours"), f["fp_map"]).alias("score")))
+    return densest_grid(found.select(*keys, members.alias("members")), keys, ties)
+
+
+def matched_reports(reports: DataFrame, fp_side: DataFrame) -> DataFrame:
+    """The reports that have a containing fingerprint."""
+    return with_matches(with_ids(reports), fp_side, "left_semi")
 
 
 def averaged_answers(rows: DataFrame, training: DataFrame) -> DataFrame:
@@ -117,7 +112,7 @@ PAYLOAD_REPORT_KEY = ["timestamp", "s1apid", "objid", "scrsrp", "lon4", "lat4"]
 def report_pairs(rows: DataFrame, fp_side: DataFrame) -> DataFrame:
     """Matched (report, fingerprint) pairs of 'null'-filtered reports with
     scores, keyed by the report key and the fingerprint's raw position."""
-    r = with_anchor(located_reports(rows))
+    r = with_ids(located_reports(rows))
     return scored_pairs(r, fp_side)
 
 
@@ -131,18 +126,17 @@ def averaged_pairs(rows: DataFrame, training: DataFrame) -> DataFrame:
     return report_pairs(rows, fingerprint_side(averaged_fingerprints(training), "scrsrp_avg"))
 
 
-def raw_pairs(rows: DataFrame, training: DataFrame, with_serving_list: bool = False) -> DataFrame:
+def raw_pairs(rows: DataFrame, training: DataFrame, with_serving_range: bool = False) -> DataFrame:
     """Scored pairs against raw-mean fingerprints."""
-    fp = raw_fingerprints(training, with_serving_list=with_serving_list)
+    fp = raw_fingerprints(training, with_serving_range=with_serving_range)
     return report_pairs(rows, fingerprint_side(fp, "scrsrp_mean"))
 
 
 def serving_range_pairs(rows: DataFrame, training: DataFrame, tolerance: float = 2.0) -> DataFrame:
     """Raw-fingerprint pairs whose raw serving strengths all lie within
     ``tolerance`` dB of the report's serving strength."""
-    pairs = raw_pairs(rows, training, with_serving_list=True)
-    keep = within_serving_range(F.col("scrsrp"), F.col("serving_values"), tolerance)
-    return pairs.where(keep).withColumn("n_serving", F.size("serving_values").cast("long"))
+    pairs = raw_pairs(rows, training, with_serving_range=True)
+    return pairs.where(within_serving_range(F.col("scrsrp"), tolerance))
 
 
 def candidate_dump(rows: DataFrame, training: DataFrame, max_neighbours: int = 6) -> DataFrame:
@@ -150,7 +144,7 @@ def candidate_dump(rows: DataFrame, training: DataFrame, max_neighbours: int = 6
     ``max_neighbours`` neighbours, no 'null') and raw fingerprints."""
     reports = keep_few_neighbours(located_reports(rows, REPORT_IDENTITY), max_neighbours)
     fp = fingerprint_side(raw_fingerprints(training), "scrsrp_mean")
-    pairs = candidate_pairs(with_anchor(reports), fp)
+    pairs = candidate_pairs(with_ids(reports), fp)
     return pairs.select(
         *REPORT_IDENTITY, "lonlat", "fp_lon", "fp_lat", F.col("n_neighbours").cast("int")
     )
@@ -192,7 +186,7 @@ def combined_answers(combined: DataFrame, training: DataFrame) -> DataFrame:
     answers = locate(reports, fp, REPORT_KEY, "collapse", False)
     identity = F.struct(*REPORT_IDENTITY)
     counts = reports.agg(F.count_distinct(identity).alias("n_reports"))
-    located = answers.agg(F.count_distinct(identity).alias("n_located"))
+    located = matched_reports(reports, fp).agg(F.count_distinct(identity).alias("n_located"))
     return attach_scalars(answers, counts, located)
 
 
@@ -259,10 +253,10 @@ def rtt_answers(
 def rtt_failing_reports(rows: DataFrame, fp_file: DataFrame) -> DataFrame:
     """Matched RTT reports (containment only) that the location job drops
     because a strength is not a number, with the failing field."""
-    reports = with_anchor(drop_null_reports(rtt_reports(rows)))
+    reports = drop_null_reports(rtt_reports(rows))
     bad = reports.where(F.col("bad_serving") | F.col("bad_neighbour"))
     fp = fingerprint_side(valid_fingerprints(fp_file), "scrsrp_avg")
-    matched = candidate_pairs(bad, fp, "left_semi")
+    matched = matched_reports(bad, fp)
     field = F.when(F.col("bad_serving"), F.lit("scrsrp")).otherwise(F.lit("ncrsrp"))
     return matched.select(
         "objid", "timestamp", "s1apid", F.col("scrsrp_text").alias("scrsrp"), field.alias("bad_field")

@@ -19,7 +19,7 @@ from cellprint.operators.reports import (
     located_reports,
     validate_rows,
 )
-from cellprint.plans.locate import averaged_answers, averaged_pairs, location_statement, report_pairs
+from cellprint.plans.locate import averaged_answers, averaged_pairs, location_statement, matched_reports
 from cellprint.operators.matching import fingerprint_side
 from cellprint.sinks import write_parquet
 from cellprint.tables import read_table
@@ -107,8 +107,7 @@ def coverage(spark: SparkSession, root: str) -> DataFrame:
     rows, training = _rows(spark, root), read_table(spark, root, "training_meas")
     reports = located_reports(rows)
     fp = fingerprint_side(averaged_fingerprints(training), "scrsrp_avg")
-    matched = report_pairs(rows, fp)
-    return profiles.coverage_counts(reports, matched)
+    return profiles.coverage_counts(reports, matched_reports(reports, fp))
 
 
 def stage_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -199,60 +199,59 @@ def _plan_tree(df) -> str:
     return out.getvalue().split("\n(1)")[0]
 
 
-@pytest.mark.parametrize("ties,keep_unmatched", [("collapse", False), ("keep", True)])
-def test_split_hot_keys_give_the_same_answers(spark, small, ties, keep_unmatched):
-    """Splitting busy (cell, anchor) keys across tasks changes no answer."""
-    from cellprint.operators.fingerprints import averaged_fingerprints
-    from cellprint.operators.matching import fingerprint_side, split_parts, with_anchor
-    from cellprint.operators.reports import located_reports
-    from cellprint.tables import read_table
-
-    rows_df = read_table(spark, small, "neighbour_meas")
-    fp = fingerprint_side(averaged_fingerprints(read_table(spark, small, "training_meas")), "scrsrp_avg")
-    reports = located_reports(rows_df)
-    split = spark.range(1).select(split_parts(with_anchor(reports), 2).alias("m")).first()["m"]
-    assert split and max(split.values()) > 1, "the small threshold should split some keys"
-    whole = loc.locate(reports, fp, REPORT_KEY, ties, keep_unmatched, None)
-    parted = loc.locate(reports, fp, REPORT_KEY, ties, keep_unmatched, 2)
-    cols = whole.columns
-    assert sorted(whole.collect()) == sorted(parted.select(*cols).collect())
-
-
-def test_split_pairs_equal_unsplit_pairs(spark, small):
-    from cellprint.operators.fingerprints import averaged_fingerprints
-    from cellprint.operators.matching import candidate_pairs, fingerprint_side, with_anchor
-    from cellprint.operators.reports import located_reports
-    from cellprint.tables import read_table
-
-    reports = with_anchor(located_reports(read_table(spark, small, "neighbour_meas")))
-    fp = fingerprint_side(averaged_fingerprints(read_table(spark, small, "training_meas")), "scrsrp_avg")
-    cols = [*REPORT_KEY, "lonlat"]
-    whole = candidate_pairs(reports, fp, "inner", None).select(*cols).collect()
-    parted = candidate_pairs(reports, fp, "inner", 1).select(*cols).collect()
-    assert whole and sorted(whole) == sorted(parted)
-
-
-def test_no_shuffle_between_match_and_answer(spark, small):
-    """The per-report aggregates after the match reuse the join's partitioning."""
+def test_no_shuffle_or_aggregate_between_match_and_answer(spark, small):
+    """Reports are answered from the matches joined to them, so the join is free
+    to split a partition that one busy neighbour set fills."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         tree = _plan_tree(loc.averaged_location(spark, small))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in tree
-    assert "Exchange" not in tree.split("SortMergeJoin")[0]
+    after = tree.split("SortMergeJoin")[0]
+    assert "Exchange" not in after and "Aggregate" not in after
 
 
-def test_split_key_map_is_bounded(spark, small, monkeypatch):
-    """Only keys holding at least 1/MAX_SPLIT_KEYS of all reports are split, so
-    the map never has more entries than MAX_SPLIT_KEYS, whatever the threshold."""
-    from cellprint.operators import matching
-    from cellprint.operators.reports import located_reports
-    from cellprint.tables import read_table
-
-    reports = matching.with_anchor(located_reports(read_table(spark, small, "neighbour_meas")))
-    unbounded = spark.range(1).select(matching.split_parts(reports, 1).alias("m")).first()["m"]
-    assert len(unbounded) > 2
-    monkeypatch.setattr(matching, "MAX_SPLIT_KEYS", 2)
-    bounded = spark.range(1).select(matching.split_parts(reports, 1).alias("m")).first()["m"]
-    assert len(bounded) <= 2
+# Two surveyed positions of cell 1 hear neighbour 7 at 20; raw serving strengths 40-42 and 45.
+SURVEY = [("1", 40.0, "7", 20.0, 102.5001, 24.7001), ("1", 42.0, "7", 20.0, 102.5001, 24.7001),
+          ("1", 45.0, "7", 20.0, 102.6001, 24.8001)]
+
+
+def _survey(spark):
+    return spark.createDataFrame(SURVEY, "objid string, scrsrp double, ncci string, ncrsrp double, lon double, lat double")
+
+
+def _report_rows(spark, strengths):
+    rows = [("1", s, "7", 20.0, 102.5, 24.7, i, "a") for i, s in enumerate(strengths)]
+    return spark.createDataFrame(
+        rows, "objid string, scrsrp double, ncci string, ncrsrp double, lon double, lat double, timestamp_ms long, s1apid string")
+
+
+def test_serving_range_holds_at_both_edges(spark):
+    got = loc.serving_range_pairs(_report_rows(spark, [39.9, 40.0, 42.0, 42.1, 43.0, 47.0, 47.1]), _survey(spark))
+    found = {(r["scrsrp"], r["lonlat"], r["n_serving"]) for r in got.collect()}
+    near, far = "102.5001-24.7001", "102.6001-24.8001"
+    assert found == {(40.0, near, 2), (42.0, near, 2), (43.0, far, 1), (47.0, far, 1)}
+
+
+def test_one_busy_neighbour_set_is_split_across_tasks(spark):
+    """All reports of one cell hear the same neighbour: adaptive execution cuts
+    the join partition they fill, and every report is still answered once."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        rows = _report_rows(spark, [40.0]).drop("timestamp_ms").crossJoin(
+            spark.range(30_000).withColumnRenamed("id", "timestamp_ms")).repartition(8)
+        answers = loc.averaged_answers(rows, _survey(spark))
+        got = answers.groupBy("n_members").count().collect()
+        plan = answers._jdf.queryExecution().executedPlan()
+        answers.collect()
+        assert "skew=true" in plan.toString()
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
+    assert sum(r["count"] for r in got) == 30_000
