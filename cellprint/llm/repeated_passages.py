@@ -203,12 +203,20 @@ def repeat_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with every repeated passage cut from their texts, all other
-    columns unchanged. A character cut in half at an edge goes whole; null
-    texts stay null."""
+    columns unchanged. Bytes left of a character cut in half at an edge go where
+    they form none; null texts stay null."""
     keyed = _keyed(docs, doc_id, text)
-    changed = changed_texts(keyed).groupBy(F.col("doc").alias("of")).agg(F.first("kept").alias("kept"))
-    whole_characters = F.regexp_replace(F.decode("kept", "UTF-8"), "\ufffd", "")
+    changed = changed_texts(keyed).select("doc", "kept")
+
+    def whole_characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.array([x.decode("utf-8", "ignore") for x in batch.column(1).to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), texts], ["of", "left"])
+
+    kind = changed.schema["doc"].dataType.simpleString()
+    changed = changed.mapInArrow(whole_characters, f"of {kind}, left string").groupBy("of").agg(
+        F.first("left").alias("left"))
     old = F.col("row").getField(text)
     return keyed.select("row", "doc").join(changed, F.col("doc") == F.col("of"), "left").select(*[
-        F.when(F.col("kept").isNull() | old.isNull(), old).otherwise(whole_characters).alias(c)
+        F.when(F.col("left").isNull() | old.isNull(), old).otherwise(F.col("left")).alias(c)
         if c == text else F.col("row").getField(c).alias(c) for c in docs.columns])

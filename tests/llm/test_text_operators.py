@@ -136,6 +136,15 @@ def test_repeated_passages_match_brute_force(spark):
     assert all(len((r["text"] or "").encode()) <= sizes[r["doc_id"]] for r in kept if r["doc_id"] is not None)
 
 
+def test_halves_of_characters_go(spark):
+    rng = random.Random(9)
+    shared = "".join(rng.choices("abcdef", k=230))
+    # The passage ends with the first byte of a character that differs in its second.
+    docs = spark.createDataFrame([(1, shared + "\u00e9"), (2, "\ufffdx" + shared + "\u00e8")], "doc_id long, text string")
+    kept = {r["doc_id"]: r["text"] for r in repeated_passages.remove_repeats(docs).collect()}
+    assert kept == {1: "", 2: "\ufffdx"}
+
+
 def brute_print(text):
     w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not w:
