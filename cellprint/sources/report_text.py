@@ -2,10 +2,10 @@
 objid, scpci, scrsrp, ncci, ncpci, ncrsrp, lon, lat, timestamp (epoch ms),
 s1apid, host, cover_type, region_name.
 
-Two modes: ``strict`` fails the whole job on the first non-blank field that is
-not a number (blank fields are missing values and read as null); ``lenient``
-drops lines whose required numbers do not parse. Both drop lines of the wrong
-field count.
+Two ways to read: ``parse_report13`` fails the whole job on the first non-blank
+field that is not a number (blank fields are missing values and read as null);
+``usable_report13`` drops the lines that lack a required number. Both drop lines
+of the wrong field count.
 """
 
 from __future__ import annotations
@@ -24,34 +24,44 @@ REPORT13_COLUMNS = [
 ]
 
 
-def parse_report13(lines: DataFrame, strict: bool = True, sep: str = ",") -> DataFrame:
-    """Typed 13-column rows from a frame with a ``value`` text column."""
+# Text of a required number: decimals with white space around them, event times without.
+_NUMBERS = {
+    "double": r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$",
+    "bigint": r"^[+-]?[0-9]+$",
+}
+
+
+def parse_report13(lines: DataFrame, sep: str = ",") -> DataFrame:
+    """Typed 13-column rows from a frame with a ``value`` text column; a
+    malformed number fails the job."""
     valid, _ = split_by_arity(lines, REPORT13_FIELDS, line_col="value", sep=sep, drop_trailing_empty=False)
     cols = []
-    ok = F.lit(True)
     for i, (name, typ) in enumerate(REPORT13_COLUMNS):
         text = F.col("f")[i]
-        if typ == "string":
-            cols.append(text.alias(name))
-            continue
-        blank = F.trim(text) == ""
-        parsed = F.trim(text).try_cast(typ)
-        if strict:
+        if typ != "string":
+            parsed = F.trim(text).try_cast(typ)
             # Fails the job whatever the session's ANSI setting.
             message = F.concat(F.lit(f"malformed {name}: '"), text, F.lit("'"))
-            value = (
-                F.when(blank, F.lit(None).cast(typ))
+            text = (
+                F.when(F.trim(text) == "", F.lit(None).cast(typ))
                 .when(parsed.isNull(), F.raise_error(message).cast(typ))
                 .otherwise(parsed)
             )
-        else:
-            value = parsed
-            ok = ok & (blank | value.isNotNull())
-        cols.append(value.alias(name))
-    out = valid.select(*cols, ok.alias("_ok"))
-    return out.where("_ok").drop("_ok")
+        cols.append(text.alias(name))
+    return valid.select(*cols)
+
+
+def usable_report13(lines: DataFrame, line_col: str = "line", sep: str = ",") -> DataFrame:
+    """Typed 13-column rows, after the other columns of ``lines``, of the lines
+    whose five numbers are all there and well formed. Texts stay as given."""
+    valid, _ = split_by_arity(lines, REPORT13_FIELDS, line_col=line_col, sep=sep)
+    typed = valid.select(*[c for c in lines.columns if c != line_col], *[
+        (F.col("f")[i] if typ == "string" else F.when(
+            F.col("f")[i].rlike(_NUMBERS[typ]), F.regexp_replace(F.col("f")[i], r"\s", "").try_cast(typ))).alias(name)
+        for i, (name, typ) in enumerate(REPORT13_COLUMNS)])
+    return typed.dropna(subset=[name for name, typ in REPORT13_COLUMNS if typ != "string"])
 
 
-def read_report13(spark: SparkSession, path: str, strict: bool = True, sep: str = ",") -> DataFrame:
+def read_report13(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Read a folder of 13-field report text files."""
-    return parse_report13(spark.read.text(path), strict=strict, sep=sep)
+    return parse_report13(spark.read.text(path), sep=sep)

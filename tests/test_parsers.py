@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cellprint.sources.fingerprint_file import parse_fingerprint_file
 from cellprint.sources.payload import parse_payload
 from cellprint.sources.quality import parse_quality_lines, parse_quality_train
-from cellprint.sources.report_text import parse_report13
+from cellprint.sources.report_text import parse_report13, usable_report13
 from cellprint.sources.rtt import (
     connection_id_counts,
     duplicate_lines,
@@ -160,10 +160,18 @@ def test_strict_report_text_fails_on_a_malformed_number(spark):
     good = "c1,1,42.0,n1,2,33.0,119.2746,26.0852,1521005969440,806670470,h,o,d"
     blank = "c1,1,42.0,n1,2,,119.2746,26.0852,1521005969440,806670470,h,o,d"
     lines = spark.createDataFrame([(good,), (blank,), ("short,line",)], "value string")
-    got = parse_report13(lines, strict=True).collect()
+    got = parse_report13(lines).collect()
     assert len(got) == 2 and got[1]["ncrsrp"] is None and got[0]["timestamp_ms"] == 1521005969440
     bad = spark.createDataFrame([(good,), (good.replace("33.0", "3x"),)], "value string")
     with pytest.raises(Exception, match="malformed"):
-        parse_report13(bad, strict=True).collect()
-    assert parse_report13(bad, strict=False).count() == 1
-    assert parse_report13(lines, strict=True).select(F.sum("scrsrp")).first()[0] == 84.0
+        parse_report13(bad).collect()
+    assert parse_report13(lines).select(F.sum("scrsrp")).first()[0] == 84.0
+
+
+def test_report13_without_unusable_lines(spark):
+    good = "c1,,42.0,null,2, 33 ,119.2746,26.0852,1521005969440,806,h,o,d"
+    lines = [good, good + "\r", good.replace("42.0", "NIL"), good.replace(" 33 ", ""), good.replace(" 33 ", "-"), good + ",x",
+             good[:-1], good.replace("1521005969440", " 1521005969440"), good.replace("119.2746", "NaN"), "c1,2", "", None]
+    got = usable_report13(spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")).collect()
+    row = ("c1", "", 42.0, "null", "2", 33.0, 119.2746, 26.0852, 1521005969440, "806", "h", "o", "d")
+    assert sorted(tuple(r) for r in got) == [(0, *row), (1, *row)]
