@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellprint.llm.store import saved
+from cellprint.llm.store import saved, saved_for_now
 
 PASSAGE = 200
 #: Bytes compared by each pass; the last one compares whole passages.
@@ -126,14 +126,15 @@ def _pass(segments: DataFrame, depth: int) -> DataFrame:
     groups = runs.groupBy("digit").agg(
         F.count("*").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"), F.max("own").alias("any_own"),
     ).where("n > 1 OR any_own").select(F.col("digit").alias("of"), (F.expr("a <> b") | F.col("any_own")).alias("mixed"))
-    left = saved(runs.join(groups, F.col("digit") == F.col("of")).select(
-        "doc", "low", "high", "digit", "whole", "mixed"), "suffix-groups")
-    texts = left.where("mixed").groupBy(F.col("digit").alias("d"), F.col("whole").alias("w")).agg(
-        F.count("*").alias("n"), F.min(F.struct("doc", "low")).alias("one"))
-    return saved(
-        left.join(texts, F.col("mixed") & (F.col("digit") == F.col("d")) & (F.col("whole") == F.col("w")), "left")
-        .select("doc", "low", "high", (~F.col("mixed") | (F.col("n") > 1)).alias("settled"),
-                (F.col("mixed") & (F.struct("doc", "low") == F.col("one"))).alias("goes_on")), "suffix-runs")
+    grouped = runs.join(groups, F.col("digit") == F.col("of")).select(
+        "doc", "low", "high", "digit", "whole", "mixed")
+    with saved_for_now(grouped, "suffix-groups") as left:
+        texts = left.where("mixed").groupBy(F.col("digit").alias("d"), F.col("whole").alias("w")).agg(
+            F.count("*").alias("n"), F.min(F.struct("doc", "low")).alias("one"))
+        return saved(
+            left.join(texts, F.col("mixed") & (F.col("digit") == F.col("d")) & (F.col("whole") == F.col("w")), "left")
+            .select("doc", "low", "high", (~F.col("mixed") | (F.col("n") > 1)).alias("settled"),
+                    (F.col("mixed") & (F.struct("doc", "low") == F.col("one"))).alias("goes_on")), "suffix-runs")
 
 
 def cut(body: bytes, runs: list[tuple[int, int]]) -> tuple[bytes, int]:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from cellprint.tables import shared_work_dir
@@ -20,3 +23,19 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     df.write.parquet(path)
     df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def saved_for_now(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``saved``, for a table that only the steps inside the ``with`` block
+    read: its folder, made here, is removed at the end of the block. Results
+    that outlive the block must have been written by then."""
+    spark = df.sparkSession
+    path = shared_work_dir(spark, purpose)
+    df.write.parquet(path)
+    spark.sparkContext._jvm.System.gc()
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
