@@ -73,8 +73,11 @@ def diagonal_votes(docs: DataFrame, doc_id: str, text: str, base: Sequence[tuple
         .join(templates, (F.col("hash") == F.col("gram_hash"))
               & (F.expr(f"slice(w, at + 1, {GRAM})") == F.col("gram")), "left")
         .where(F.col("gram_hash").isNotNull() | at.isNull() | (at == 0))
-        .groupBy("id", "template", "label", "exact", "n_grams", (at - F.col("t_at")).alias("diagonal"))
-        .agg(F.collect_set("t_at").alias("seen"), F.max(F.size("w")).alias("n_words"))
+        # Only the word count goes on: votes must not carry their text into the aggregate.
+        .select("id", "template", "label", "exact", "n_grams", "t_at", (at - F.col("t_at")).alias("diagonal"),
+                F.size("w").alias("n_words"))
+        .groupBy("id", "template", "label", "exact", "n_grams", "diagonal")
+        .agg(F.collect_set("t_at").alias("seen"), F.max("n_words").alias("n_words"))
     )
 
 
