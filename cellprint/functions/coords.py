@@ -74,11 +74,6 @@ def _int_div(a: Column, b: Column) -> Column:
     return ((a - F.pmod(a, b)) / b).cast("long")
 
 
-def position_text(lon_e4: Column, lat_e4: Column) -> Column:
-    """'lon-lat' with four decimals each, from exact integers."""
-    return F.concat(e4_text(lon_e4), F.lit("-"), e4_text(lat_e4))
-
-
 def utc_day_of_millis(ms: Column) -> Column:
     """UTC calendar day of an epoch-millisecond instant, whatever the
     session time zone."""

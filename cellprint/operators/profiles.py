@@ -151,9 +151,3 @@ def word_count(texts: DataFrame, text_col: str = "text") -> DataFrame:
     )
     t = lines.select(F.explode(tokens).alias("token"))
     return t.groupBy("token").agg(F.count(F.lit(1)).cast("long").alias("n"))
-
-
-def weighted_sum_by(df: DataFrame, key: str, price: str, quantity: str) -> DataFrame:
-    """Sum of price * quantity per key; null operands add nothing and a group
-    without any product gets null."""
-    return df.groupBy(key).agg(F.sum(F.col(price) * F.col(quantity)).alias("total"))

@@ -3,6 +3,8 @@ traffic profiles. Each job takes (spark, root) and returns its result."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,8 @@ from cellprint.operators.reports import (
     located_reports,
     validate_rows,
 )
-from cellprint.plans.locate import averaged_answers, averaged_pairs, location_statement, matched_reports
-from cellprint.operators.matching import fingerprint_side
-from cellprint.sinks import write_parquet
+from cellprint.operators.matching import fingerprint_side, with_ids, with_matches
+from cellprint.plans.locate import location_statement, matched_reports
 from cellprint.tables import read_table
 
 
@@ -65,11 +66,6 @@ def invalid_rows(spark: SparkSession, root: str) -> DataFrame:
     return validate_rows(_rows(spark, root))
 
 
-def write_quarantine(df: DataFrame, out: str) -> None:
-    """Write quarantined rows as a Parquet table."""
-    write_parquet(df, out)
-
-
 def neighbour_relations(spark: SparkSession, root: str) -> DataFrame:
     """How often each serving cell hears each neighbour, with mean strength."""
     return profiles.neighbour_pair_counts(_rows(spark, root))
@@ -113,28 +109,27 @@ def coverage(spark: SparkSession, root: str) -> DataFrame:
 def stage_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts at each stage of the averaged location job.
 
-    Each stage is a one-row aggregate; the union runs as one job, and Spark
-    reuses the shared report-assembly exchange across the stages that need it.
+    Reports are assembled once for their own counts and once for the match, where
+    a matched report gives one answer and as many pairs as it has matches.
     """
     rows, training = _rows(spark, root), read_table(spark, root, "training_meas")
     reports = assemble_reports(rows)
+    fp = averaged_fingerprints(training)
+    found = with_matches(with_ids(drop_null_reports(reports)), fingerprint_side(fp, "scrsrp_avg"))
+    n = F.count(F.lit(1))
     stages = [
-        ("input_rows", rows),
-        ("reports", reports),
-        ("reports_after_null", drop_null_reports(reports)),
-        ("training_rows_kept", kept_training_rows(training)),
-        ("fingerprints", averaged_fingerprints(training)),
-        ("matched_pairs", averaged_pairs(rows, training)),
-        ("located", averaged_answers(rows, training)),
+        (rows, {"input_rows": n}),
+        (reports, {"reports": n, "reports_after_null": F.count_if(~F.col("has_null"))}),
+        (kept_training_rows(training), {"training_rows_kept": n}),
+        (fp, {"fingerprints": n}),
+        (found, {"matched_pairs": F.coalesce(F.sum(F.size("matches")), F.lit(0)), "located": n}),
     ]
-    parts = [
-        df.agg(F.lit(name).alias("stage"), F.count(F.lit(1)).cast("long").alias("n"))
-        for name, df in stages
+    counts = [
+        df.agg(F.array(*[F.struct(F.lit(name).alias("stage"), c.cast("long").alias("n")) for name, c in by.items()])
+               .alias("counts")).select(F.inline("counts"))
+        for df, by in stages
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, counts)
 
 
 # Reference SQL (DuckDB, tables registered under their names).

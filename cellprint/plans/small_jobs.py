@@ -17,13 +17,14 @@ GROUP BY make
 
 
 def weighted_sum_by_make(spark: SparkSession, root: str) -> DataFrame:
-    """Sum of retail value times stock per make, run as SQL on a temp view.
+    """Sum of retail value times stock per make, run as SQL on the table; views
+    of the session stay as they are.
 
     Spark plans the SQL exactly like the DataFrame form: a partial sum per
     task, one shuffle of one row per make per task, a final sum.
     """
-    read_table(spark, root, "car_stock").createOrReplaceTempView("car_stock")
-    return spark.sql(WEIGHTED_SUM_BY_MAKE_SQL)
+    query = WEIGHTED_SUM_BY_MAKE_SQL.replace("FROM car_stock", "FROM {car_stock}")
+    return spark.sql(query, car_stock=read_table(spark, root, "car_stock"))
 
 
 def token_counts(spark: SparkSession, root: str) -> DataFrame:

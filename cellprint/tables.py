@@ -4,16 +4,30 @@ from __future__ import annotations
 
 import os
 import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet``.
+@dataclass(frozen=True)
+class Tables:
+    """A folder of tables of which some come from elsewhere, such as delivered
+    text files. Jobs take it in place of the folder."""
+
+    folder: str
+    frames: dict[str, DataFrame] = field(default_factory=dict)
+
+
+def read_table(spark: SparkSession, root: str | Tables, name: str) -> DataFrame:
+    """Read ``<root>/<name>.parquet``, or the frame that ``root`` has for it.
 
     Parquet keeps column pruning and predicate pushdown available to every job,
     so a job that needs three columns of a wide table reads only those three.
     """
+    if isinstance(root, Tables):
+        if name in root.frames:
+            return root.frames[name]
+        root = root.folder
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
