@@ -4,11 +4,12 @@ measurements into a stored state table instead of rebuilding from all history.
 The state keeps, per (objid, lon, lat, neighbour id), the row count, the sum
 and count of serving strengths and the sum and count of neighbour strengths:
 enough to recompute every mean exactly as a full rebuild would, in any merge
-order. Each merge writes a new state version (the previous one is never
-overwritten while it is read) and then records the batch in a small log; the
-log names the current version and lets a batch merged twice be recognised and
-skipped. A merge interrupted before its log entry leaves the current version
-untouched and can simply be rerun.
+order. The state is cut into PARTS by serving cell. A merge writes a new version
+of the parts that its batch touches (what is being read is never overwritten)
+and then records the batch and these parts in a small log; the other parts stay
+in the files they are in. The log names the current version of every part and
+lets a batch merged twice be recognised and skipped. A merge interrupted before
+its log entry leaves the current state untouched and can simply be rerun.
 """
 
 from __future__ import annotations
@@ -16,17 +17,21 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cellprint.functions.coords import LAT_TEXT_WIDTH, LON_TEXT_WIDTH, truncated_text
 from cellprint.operators.fingerprints import kept_training_rows
 
 STATE_KEY = ["objid", "lon", "lat", "ncci"]
-_LOG_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.StringType()), T.StructField("version", T.IntegerType())]
+SUMS = ["n_rows", "s_sum", "s_cnt", "v_sum", "v_cnt"]
+#: Parts of the state; one holds about this share of the cells.
+PARTS = 256
+_STATE_SCHEMA = (
+    "objid string, lon double, lat double, ncci string, n_rows bigint, s_sum double, s_cnt bigint, "
+    "v_sum double, v_cnt bigint"
 )
+_LOG_SCHEMA = "batch_id string, version int, parts array<int>"
 
 
 def batch_partials(batch: DataFrame) -> DataFrame:
@@ -56,28 +61,36 @@ class FingerprintStore:
         self.spark = spark
         self.path = path
 
-    def _log(self) -> list[tuple[str, int]]:
+    def _log(self) -> list[Row]:
         log_dir = os.path.join(self.path, "batches")
         try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(log_dir).collect()
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(log_dir).collect()
         except AnalysisException:
             return []
-        return [(r["batch_id"], r["version"]) for r in rows]
 
     def current_version(self) -> int:
-        """Version of the state that the log names as current (0 = empty)."""
-        return max((v for _, v in self._log()), default=0)
+        """Version that the last merge wrote (0 = empty)."""
+        return max((r["version"] for r in self._log()), default=0)
 
     def merged_batches(self) -> set[str]:
-        return {b for b, _ in self._log()}
+        return {r["batch_id"] for r in self._log()}
 
-    def _state_path(self, version: int) -> str:
+    def _version_path(self, version: int) -> str:
         return os.path.join(self.path, "state", f"v={version}")
 
-    def state(self) -> DataFrame | None:
-        """The current state table, or None before the first merge."""
-        v = self.current_version()
-        return self.spark.read.parquet(self._state_path(v)) if v else None
+    def part_paths(self) -> dict[int, str]:
+        """The folder holding the current state of each part written so far."""
+        latest = {p: r["version"] for r in sorted(self._log(), key=lambda r: r["version"]) for p in r["parts"]}
+        return {p: os.path.join(self._version_path(v), f"part={p}") for p, v in latest.items()}
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], _STATE_SCHEMA)
+        return self.spark.read.schema(_STATE_SCHEMA).parquet(*paths)
+
+    def state(self) -> DataFrame:
+        """The current state table; empty before the first merge."""
+        return self._read(list(self.part_paths().values()))
 
     def merge(self, batch: DataFrame, batch_id: str | None = None) -> bool:
         """Merge a batch; returns False (and changes nothing) when a batch with
@@ -86,25 +99,26 @@ class FingerprintStore:
         if batch_id in self.merged_batches():
             return False
         version = self.current_version() + 1
-        new = batch_partials(batch)
-        old = self.state()
-        if old is not None:
-            new = old.unionByName(new).groupBy(*STATE_KEY).agg(
-                *[F.sum(c).alias(c) for c in ("n_rows", "s_sum", "s_cnt", "v_sum", "v_cnt")]
-            )
-        new.write.mode("overwrite").parquet(self._state_path(version))
-        entry = self.spark.createDataFrame([(batch_id, version)], _LOG_SCHEMA)
+        part = F.pmod(F.xxhash64("objid"), F.lit(PARTS)).cast("int")
+        new = batch_partials(batch).persist()
+        try:
+            touched = [r["part"] for r in new.select(part.alias("part")).distinct().collect()]
+            old = self._read([path for p, path in self.part_paths().items() if p in touched])
+            merged = old.unionByName(new).groupBy(*STATE_KEY).agg(*[F.sum(c).alias(c) for c in SUMS])
+            # Rebalancing gives a part few files, and a part with a busy cell several tasks.
+            merged.withColumn("part", part).hint("rebalance", "part").write.mode("overwrite").partitionBy(
+                "part").parquet(self._version_path(version))
+        finally:
+            new.unpersist()
+        entry = self.spark.createDataFrame([(batch_id, version, touched)], _LOG_SCHEMA)
         entry.write.mode("append").parquet(os.path.join(self.path, "batches"))
         return True
 
     def fingerprints(self) -> DataFrame:
         """Averaged fingerprints from the current state, as a rebuild over all
-        merged batches would give them."""
-        st = self.state()
-        if st is None:
-            raise ValueError("no batch has been merged yet")
+        merged batches would give them; none before the first merge."""
         value = F.round(F.col("v_sum") / F.col("v_cnt"), 1)
-        g = st.groupBy("objid", "lon", "lat").agg(
+        g = self.state().groupBy("objid", "lon", "lat").agg(
             F.round(F.sum("s_sum") / F.sum("s_cnt"), 1).alias("scrsrp_avg"),
             F.map_from_entries(F.collect_list(F.struct(F.col("ncci"), value.alias("v")))).alias(
                 "neighbours"
@@ -116,4 +130,3 @@ class FingerprintStore:
             "objid", "lon", "lat", F.concat(lon4, F.lit("-"), lat4).alias("lonlat"),
             "scrsrp_avg", "neighbours",
         )
-

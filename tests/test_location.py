@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from cellprint.operators.densest_grid import answer_columns
 from cellprint.operators.reports import REPORT_KEY
+from cellprint.plans import fingerprints as fpj
 from cellprint.plans import locate as loc
+from cellprint.tables import Tables
 
 ROW_SCHEMA = (
     "objid string, scpci string, scrsrp double, ncci string, ncpci string, ncrsrp double, "
@@ -255,3 +257,63 @@ def test_one_busy_neighbour_set_is_split_across_tasks(spark):
         for k in settings:
             spark.conf.unset(k)
     assert sum(r["count"] for r in got) == 30_000
+
+
+# A prebuilt fingerprint file: cell, position, serving strength, neighbour ids and strengths.
+PREBUILT = [("C", "102.0001-25.0001", "50.0", "n1-n2", "30.0-40.0"), ("C", "102.0003-25.0002", "52.0", "n1-n2-n3", "31.0-41.0-20.0"),
+            ("C", "102.0007-25.0008", "48.0", "n1-n2", "29.0-39.0"), ("D", "102.0007-25.0008", "48.0", "n1", "29.0")]
+
+
+def _rtt_line(cell, connection, serving, neighbour, strength):
+    fields = ["x"] * 42
+    fields[2], fields[3], fields[6] = cell, connection, "2026-04-01 00:00:00.000"
+    fields[28], fields[34], fields[13] = serving, neighbour, strength
+    return ",".join(fields)
+
+
+def test_rtt_answers_and_reports_that_fail(spark, scratch):
+    lines = [_rtt_line(*x) for x in [
+        ("C", "near", "50", "n1", "30"), ("C", "near", "50", "n2", "40"), ("C", "alone", "50", "n9", "30"),
+        ("C", "serving", "NIL", "n1", "30"), ("C", "strength", "50", "n1", "30"), ("C", "strength", "50", "n2", ""),
+        ("C", "none", "50", "null", "30"), ("D", "elsewhere", "50", "n1", "30"), ("C", "unmatched", "NIL", "n9", "30")]] + ["C,short"]
+    tables = Tables(scratch, {
+        "rtt_lines": spark.createDataFrame([(i, "V", "2026040100", x) for i, x in enumerate(lines)],
+                                           "line_id long, vendor string, hour_dir string, line string"),
+        "region_cells": spark.createDataFrame([("C", "city\r"), ("C", "city")], "objid string, city string"),
+        "fp_prebuilt": spark.createDataFrame(PREBUILT, "objid string, lonlat string, scrsrp_avg string, ncci_list string, ncrsrp_list string")})
+    # Two of the three matching positions share a grid square: their mean, half rounded up.
+    assert {(r["s1apid"], r["location"]) for r in loc.rtt_location(spark, tables).collect()} == {
+        ("near", "102.0002-25.0002"), ("alone", ""), ("unmatched", "")}
+    assert {(r["s1apid"], r["bad_field"]) for r in loc.rtt_failing(spark, tables).collect()} == {
+        ("serving", "scrsrp"), ("strength", "ncrsrp")}
+
+
+def test_payload_answers(spark, survey, scratch):
+    def line(connection, *neighbours):
+        fields = [""] * 28
+        fields[0], fields[1], fields[2], fields[5], fields[26], fields[27] = "1", connection, "C", "50", "102.1", "25.1"
+        for k, (cell, strength) in enumerate(neighbours):
+            fields[6 + 4 * k], fields[9 + 4 * k] = cell, strength
+        return ",".join(fields) + "\r"
+
+    lines = [line("near", ("n1", "30"), ("n2", "40")), line("near", ("n1", "30"), ("n2", "40")), line("none", ("n1", "30"), ("null", "1")),
+             line("alone", ("n9", "30")), "C,short", line("three", ("n1", "30"), ("n2", "40"), ("n3", "20"))]
+    tables = Tables(scratch, {"training_meas": survey, "payload_lines": spark.createDataFrame(
+        list(enumerate(lines)), "line_id long, line string")})
+    assert sorted((r["s1apid"], r["location"]) for r in loc.payload_location(spark, tables).collect()) == [
+        ("near", "102.0002-25.0002"), ("three", "102.0003-25.0002")]
+
+
+def test_built_fingerprints_compared_and_merged_with_a_file(spark, survey, scratch):
+    rows = [("C", "102.0001-25.0001", "50.0", "n1-n2", "30.0-40.0"), ("C", "102.0003-25.0002", "52.0", "n1-n4", "99.0-7.0"),
+            ("E", "102.0003-25.0002", "52.0", "n1", "1.0")]
+    tables = Tables(scratch, {"training_meas": survey, "fp_prebuilt": spark.createDataFrame(
+        rows, "objid string, lonlat string, scrsrp_avg string, ncci_list string, ncrsrp_list string")})
+    status = {(r["objid"], r["lonlat"]): r["status"] for r in fpj.fingerprint_changes(spark, tables).collect()}
+    assert status == {
+        ("C", "102.0001-25.0001"): "same", ("C", "102.0003-25.0002"): "changed", ("E", "102.0003-25.0002"): "removed",
+        ("C", "102.0007-25.0008"): "added", ("C", "102.0009-25.0009"): "added",
+        ("D", "102.1001-25.1001"): "added", ("D", "102.1007-25.1008"): "added"}
+    merged = {r["lonlat"]: r["merged"] for r in fpj.merged_neighbour_maps(spark, tables).collect()}
+    assert merged == {"102.0001-25.0001": {"n1": 30.0, "n2": 40.0},
+                      "102.0003-25.0002": {"n1": 99.0, "n2": 41.0, "n3": 20.0, "n4": 7.0}}

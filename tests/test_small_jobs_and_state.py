@@ -56,6 +56,19 @@ def test_merge_state_equals_rebuild_and_skips_repeats(spark, small, scratch):
     assert not compare(spark_rows(store.fingerprints().select(*cols)), spark_rows(rebuilt))
 
 
+def test_a_merge_leaves_files_of_other_cells_alone(spark, small, scratch):
+    training = read_table(spark, small, "training_meas")
+    store = FingerprintStore(spark, os.path.join(scratch, "store"))
+    assert store.state().count() == store.fingerprints().count() == 0
+    store.merge(training)
+    before = store.part_paths()
+    one_cell = training.where(F.col("objid") == training.first()["objid"])
+    store.merge(one_cell.withColumn("scrsrp", F.col("scrsrp") + 1))
+    after = store.part_paths()
+    assert before.keys() == after.keys() and len(before) > 2
+    assert sum(before[p] != after[p] for p in before) == 1
+
+
 def test_export_lines_read_back_as_the_same_fingerprints(spark, small):
     fp = averaged_fingerprints(read_table(spark, small, "training_meas"))
     lines = export_lines(fp).select(F.split("line", ",").alias("f"))
