@@ -4,9 +4,8 @@ Query lines are grouped into reports by eight key cells, each report keeps its
 six strongest neighbours, eight features are derived, and a random forest
 predicts one of seven classes (0 = no problem, 1-6 = a cause).
 
-Grouping is one hash aggregate on the key with ``collect_set`` of the distinct
-line contents: the set is deduplicated map-side, so repeated lines never cross
-the network twice, and a report's group is its own few lines, never a cell.
+Repeated lines collapse map-side, and only the six strongest lines of a report
+are kept before the shuffle; streams gather a report's distinct lines instead.
 The forest is trained with ``pyspark.ml`` (distributed tree induction); only
 the fitted model, a few kilobytes, reaches the driver.
 """

@@ -2,9 +2,10 @@
 per report.
 
 A report is the set of rows sharing serving cell, serving strength, event time,
-connection id and truncated position. Assembly is a single hash aggregate on
-that key; the key includes time and connection id, so even a serving cell that
-carries a third of all rows spreads over many reducers.
+connection id and truncated position. Assembly counts equal rows first and then
+gathers each report's distinct neighbours; the key includes time and connection
+id, so even a serving cell that carries a third of all rows spreads over many
+reducers.
 """
 
 from __future__ import annotations

@@ -3,6 +3,9 @@ forest's accuracy. Line contents are made up for the tests."""
 
 from __future__ import annotations
 
+from collections import Counter
+from datetime import datetime, timezone
+
 from pyspark.sql import functions as F
 
 from cellprint.operators import quality as q
@@ -117,3 +120,12 @@ def test_bounded_transpose_equals_collected_lines(spark, small):
         collected = q.transpose_collected(q.collect_lines(parsed)).select(*bounded.columns)
         got, expected = sorted(bounded.collect()), sorted(collected.collect())
         assert got and got == expected
+
+
+def test_cause_summary_counts_every_diagnosed_report(spark, small):
+    model = qj.fitted_model(spark, small)
+    expected = Counter(
+        (r["seci"], datetime.fromtimestamp(int(r["timetoken"]), timezone.utc).date(), r["cause"])
+        for r in qj.diagnosis(spark, small, model).collect())
+    got = {(r["seci"], r["day"], r["cause"]): r["n_reports"] for r in qj.cause_summary(spark, small, model).collect()}
+    assert got and got == expected

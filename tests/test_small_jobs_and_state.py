@@ -4,6 +4,7 @@ state and fingerprint export round trip."""
 from __future__ import annotations
 
 import os
+from bisect import bisect_left, bisect_right
 
 from pyspark.sql import functions as F
 
@@ -39,8 +40,17 @@ def test_approximate_profiles_close_to_exact(spark, medium):
     assert approx.keys() == exact.keys()
     errs = [abs(approx[k] - exact[k]) / exact[k] for k in exact]
     assert max(errs) <= 0.15 and sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
-    q = rj.approx_serving_quantiles(spark, medium).collect()
-    assert all(r["p10"] <= r["p50"] <= r["p90"] for r in q)
+
+
+def test_approximate_percentiles_are_within_one_percent_of_their_rank(spark, medium):
+    values = {r["objid"]: sorted(r["v"]) for r in rj.assembled_reports(spark, medium).where("scrsrp IS NOT NULL")
+              .groupBy("objid").agg(F.collect_list("scrsrp").alias("v")).collect()}
+    for r in rj.approx_serving_quantiles(spark, medium).collect():
+        v = values[r["objid"]]
+        for name, share in (("p10", 0.1), ("p50", 0.5), ("p90", 0.9)):
+            low, high = bisect_left(v, r[name]) + 1, bisect_right(v, r[name])
+            slack = max(1, 0.01 * len(v))
+            assert low <= high and low - slack <= share * len(v) <= high + slack, (r, len(v))
 
 
 def test_merge_state_equals_rebuild_and_skips_repeats(spark, small, scratch):
