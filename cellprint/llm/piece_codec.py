@@ -6,8 +6,8 @@ shuffle. No piece crosses from a word into the next word's leading space, so a
 text is encoded word by word, and each worker remembers the words it has seen.
 New words of a batch are encoded together: they start as single characters, and
 in each round every word joins the neighbouring pair that forms its best-scored
-piece, leftmost first, until no pair forms a piece. Characters outside the vocabulary become byte pieces, so decoding restores
-every text.
+piece, leftmost first, until no pair forms a piece. Characters outside the
+vocabulary become byte pieces, so decoding restores every text.
 """
 
 from __future__ import annotations
