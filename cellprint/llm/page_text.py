@@ -3,15 +3,15 @@
 Parser events are read as a stream and cut into lines, one per block of text.
 Each line has a text-to-tag ratio; the ratios are smoothed with a Gaussian over
 neighbouring lines and split at a threshold into content and the rest. The
-innermost element that holds nearly all content lines is the article, and its
-lines are the page's text. Elements that never hold article text (navigation,
-forms, scripts, and blocks whose class or id says advert, comments, sidebar and
-the like) are left out while reading.
+innermost element that holds nearly all content lines shows where the article
+is. Headline and introduction often stand beside that element, so it is widened
+to the article around it, and the lines in there are the page's text. Elements
+that never hold article text (navigation, forms, scripts, and blocks whose class
+or id says advert, comments, sidebar and the like) are left out while reading.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -24,12 +24,25 @@ from pyspark.sql import functions as F
 SKIPPED = frozenset(
     "head title script style noscript template nav footer aside form button select option textarea "
     "label iframe object svg canvas menu dialog audio video".split())
-#: Words of class and id values that mark such blocks.
-SKIPPED_NAMES = frozenset(
+#: Classes and ids of blocks that frame a whole page. Names count whole: an
+#: "entry-header" holds the headline, and "has-sidebar" may stand on the article.
+FRAME_NAMES = frozenset(
+    "footer header masthead menu nav navbar navigation sidebar toolbar bottom-nav footer-nav footer-widgets "
+    "global-footer global-header global-nav left-sidebar main-menu main-nav main-navigation mobile-menu mobile-nav "
+    "nav-bar nav-menu page-footer primary-menu primary-nav right-sidebar sidebar-left sidebar-right side-bar side-nav "
+    "site-footer site-header site-menu site-nav site-navigation top-bar top-menu top-nav".split())
+#: Classes and ids of all blocks without article text.
+SKIPPED_NAMES = FRAME_NAMES | frozenset(
     "ad ads adv advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice popup "
-    "promo related reply replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
-SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search form menu dialog alert".split())
+    "cookie cookies disqus modal newsletter notice popup promo related reply replies share sharing social "
+    "sponsor sponsored subscribe widget ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper adsbygoogle "
+    "banner-ad comment-form comment-list comment-respond comment-section comments-area comments-list comments-section "
+    "cookie-banner cookie-bar cookie-consent cookie-notice disqus-thread google-ad nav-links newsletter-signup "
+    "post-comments post-navigation related-articles related-links related-posts share-bar share-buttons share-links "
+    "social-icons social-links social-media social-share sponsored-content widget-area".split())
+FRAMES = frozenset("nav header footer aside".split())
+FRAME_ROLES = frozenset("navigation banner contentinfo complementary search".split())
+SKIPPED_ROLES = FRAME_ROLES | frozenset("form menu dialog alert".split())
 #: Elements that may hold an article, and so may be told apart from each other.
 HOLDERS = frozenset("html body main article section div td table center".split())
 #: Elements that start a new line of text.
@@ -46,21 +59,25 @@ ARTICLE_SHARE = 0.9
 
 
 class LineReader(HTMLParser):
-    """Collects lines: text, tags seen in them, and the elements around them."""
+    """Collects lines: text, tags seen in them, the elements around them, and
+    how many characters are links. Headlines that are links count as text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...], int]] = []
         self.open: list[tuple[str, bool, tuple[int, ...]]] = [("", False, (0,))]
         self.text: list[str] = []
-        self.tags = self.elements = 0
+        self.tags = self.linked = 0
+        self.in_link = False
+        self.holders = [""]  # the tag of each numbered element
+        self.framed: set[int] = set()  # elements with navigation, footers and the like inside
 
     def end_line(self) -> None:
         if self.text:
             if line := " ".join("".join(self.text).split()):
-                self.lines.append((line, self.tags, self.open[-1][2]))
+                self.lines.append((line, self.tags, self.open[-1][2], self.linked))
                 self.tags = 0
-            self.text = []
+            self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -68,18 +85,26 @@ class LineReader(HTMLParser):
             self.end_line()
         if tag in VOID:
             return
+        if tag == "a":
+            self.in_link = any(name == "href" for name, _ in attrs)
         if tag in ENDS_P and self.open[-1][0] == "p":
             self.open.pop()
         _, skipped, path = self.open[-1]
         if not skipped:
             skipped = tag in SKIPPED or tag == "header" and not any(t in ("article", "main") for t, *_ in self.open)
+            frame = skipped and tag in FRAMES
             if attrs and not skipped and tag not in ("html", "body", "main", "article"):
                 named = dict(attrs)
-                names = f"{named.get('class') or ''} {named.get('id') or ''}".lower()
-                skipped = not SKIPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", names)) or named.get("role") in SKIPPED_ROLES
+                names = f"{named.get('class') or ''} {named.get('id') or ''}".lower().replace("_", "-").split()
+                # Numbered names such as "ad-3" count without their number.
+                names = {n.rstrip("-0123456789") for n in names} - {tag if tag == "header" else ""}
+                skipped = not SKIPPED_NAMES.isdisjoint(names) or named.get("role") in SKIPPED_ROLES
+                frame = not FRAME_NAMES.isdisjoint(names) or named.get("role") in FRAME_ROLES
+            if frame:
+                self.framed.update(path)
         if tag in HOLDERS:
-            self.elements += 1
-            path = (*path, self.elements)
+            path = (*path, len(self.holders))
+            self.holders.append(tag)
         if tag in BLOCKS or skipped:
             self.open.append((tag, skipped, path))
 
@@ -90,6 +115,8 @@ class LineReader(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
+        if tag == "a":
+            self.in_link = False
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == tag:
                 del self.open[at:]
@@ -100,6 +127,28 @@ class LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1][1]:
             self.text.append(data)
+            if self.in_link and self.open[-1][0] not in ("h1", "h2"):
+                self.linked += len(data.strip())
+
+
+def whole_article(reader: LineReader, around: tuple[int, ...]) -> int:
+    """The article that the last of the nested elements ``around`` belongs to:
+    the nearest article element, else the main element. Pages without either
+    are widened outwards up to the frame of the page, and not by lists of links."""
+    for kind in ("article", "main"):
+        if named := [e for e in around if reader.holders[e] == kind]:
+            return named[-1]
+    text, linked = dict.fromkeys(around, 0), dict.fromkeys(around, 0)
+    for line, _, path, links in reader.lines:
+        for element in text.keys() & path:
+            text[element] += len(line)
+            linked[element] += links
+    article = around[-1]
+    for parent in reversed(around[:-1]):
+        if parent in reader.framed or 2 * (linked[parent] - linked[article]) > text[parent] - text[article]:
+            break
+        article = parent
+    return article
 
 
 def main_text(html: str | None) -> str:
@@ -111,18 +160,20 @@ def main_text(html: str | None) -> str:
     if not (lines := reader.lines):
         return ""
     length = np.array([len(t) for t, *_ in lines], float)
-    ratio = length / np.array([max(1, tags) for _, tags, _ in lines])
+    ratio = length / np.array([max(1, tags) for _, tags, *_ in lines])
     reach = np.arange(-3, 4)
     kernel = np.exp(-reach**2 / (2 * SIGMA**2))
     smooth = np.convolve(np.pad(ratio, 3, mode="edge"), kernel / kernel.sum(), "valid")
     content = np.where(smooth >= min(smooth.mean(), smooth.max() / 2), length, 0)
     held: dict[int, float] = {}
-    for (_, _, path), weight in zip(lines, content):
+    for (_, _, path, _), weight in zip(lines, content):
         for element in path:
             held[element] = held.get(element, 0) + weight
     # Elements are numbered as they open, so the last that qualifies is the innermost.
-    article = max(e for e, weight in held.items() if weight >= ARTICLE_SHARE * content.sum())
-    return " ".join(t for t, _, path in lines if article in path)
+    inner = max(e for e, weight in held.items() if weight >= ARTICLE_SHARE * content.sum())
+    path = next(path for _, _, path, _ in lines if inner in path)
+    article = whole_article(reader, path[:path.index(inner) + 1])
+    return " ".join(t for t, _, path, _ in lines if article in path)
 
 
 def extract_text(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:

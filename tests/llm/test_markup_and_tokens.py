@@ -25,6 +25,23 @@ def test_main_text(page, expected):
     assert page_text.main_text(page) == expected
 
 
+LONG = "<p>A paragraph of the article, long enough to outweigh whatever stands beside it on the page.</p>" * 9
+LONG_TEXT = " ".join(["A paragraph of the article, long enough to outweigh whatever stands beside it on the page."] * 9)
+
+
+@pytest.mark.parametrize("page", [
+    f"<article><h1>Title</h1><p>Intro</p><div class=body>{LONG}</div></article>",
+    f"<main><h1>Title</h1><p>Intro</p><section>{LONG}</section></main>",
+    f"<article><header class='entry-header'><h1>Title</h1></header><p>Intro</p>{LONG}</article>",
+    f"<article><header class='header'><h1>Title</h1></header><p>Intro</p>{LONG}</article>",
+    f"<div class='site-header'>Site</div><div class='content has-sidebar'><h1>Title</h1><p>Intro</p>{LONG}</div><div id='sidebar-2'>More</div>",
+    f"<body><nav>Home</nav><div><h1><a href=/1>Title</a></h1><div class=share>Send</div><p>Intro</p><div>{LONG}</div></div><p>Imprint</p></body>",
+    f"<body><div><a href=/>Home</a> <a href=/news>All the news</a></div><div><h1>Title</h1><p>Intro</p><div>{LONG}</div></div></body>",
+])
+def test_text_beside_the_longest_part_of_an_article_stays(page):
+    assert page_text.main_text(page) == f"Title Intro {LONG_TEXT}"
+
+
 def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, "<p>x y</p>", "old"), (2, None, None)], "page_id long, html string, text string")
     got = page_text.extract_text(pages)
