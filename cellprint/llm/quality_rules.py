@@ -4,9 +4,10 @@ The statistics of each text are computed once. Sequential covering then learns
 rules that recognise poor texts: a rule grows one threshold condition at a time
 on two thirds of the labelled documents, is cut back to the prefix that does
 best on the remaining third, and is kept while it is precise there; the texts
-it covers are set aside and the next rule is grown. Every step reads counts
-per feature bin, a small aggregate whatever the number of labels. The finished
-list is one ordered conditional expression.
+it covers are set aside and the next rule is grown. Thresholds come from the
+values of good and of poor texts, so that a rare kind of poor text can be told
+apart. Every step reads counts per feature bin, a small aggregate whatever the
+number of labels. The finished list is one ordered conditional expression.
 """
 
 from __future__ import annotations
@@ -37,12 +38,14 @@ FEATURES = {
     "distinct_words": "n_distinct / n_words",
     "words_per_line": "n_words / n_lines",
 }
-#: Thresholds tried per feature, conditions per rule, rules per list.
+#: Quantiles of all, good and poor texts between which thresholds are tried,
+#: conditions per rule, rules per list.
 BINS = 32
 MAX_CONDITIONS = 3
 MAX_RULES = 8
 #: Share of poor texts among those a rule covers, on the pruning third, and the
-#: fewest it must cover there.
+#: fewest it must cover there. A rare kind may have fewer there: if those are all
+#: poor, both figures are taken over all labelled texts.
 MIN_PRECISION = 0.95
 MIN_COVERED = 5
 
@@ -149,12 +152,17 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, doc_id: str = "doc_id"
         *[F.coalesce(F.expr(f"try_divide({e.replace(' / ', ', ')})"), F.lit(0.0)).alias(f) for f, e in FEATURES.items()])
     ratios = saved(ratios, "labelled-statistics")
     ranks = [k / BINS for k in range(1, BINS)]
-    cuts = ratios.agg(*[F.percentile_approx(f, ranks, 10_000).alias(f) for f in FEATURES]).first()
+    kinds = {f: [F.col(f), F.when(F.col("poor") == 1, F.col(f)), F.when(F.col("poor") == 0, F.col(f))] for f in FEATURES}
+    cuts = ratios.agg(*[
+        F.flatten(F.array_compact(F.array(
+            *[F.percentile_approx(v, ranks, 10_000) for v in of],
+            *[F.array_compact(F.array(F.min(v), F.max(v))) for v in of[1:]]))).alias(f)
+        for f, of in kinds.items()]).first()
     # Halfway between values, so that texts a little off the common value stay on its side.
-    values = {f: sorted(set(cuts[f] or [])) for f in FEATURES}
+    values = {f: sorted(set(cuts[f])) for f in FEATURES}
     thresholds = {f: [(a + b) / 2 for a, b in zip(v, v[1:])] for f, v in values.items()}
     binned = saved(ratios.select("poor", "prune", *[
-        sum((F.when(F.col(f) > t, 1).otherwise(0) for t in cut), F.lit(0)).alias(f)
+        F.size(F.filter(F.array(*map(F.lit, cut)).cast("array<double>"), lambda t: t < F.col(f))).alias(f)
         for f, cut in thresholds.items()]), "binned-statistics")
     rules: list[list[Condition]] = []
     while len(rules) < MAX_RULES:
@@ -169,12 +177,17 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, doc_id: str = "doc_id"
         if not rule:
             break
         inside = [all_of([c.on_bins() for c in rule[:k]]) for k in range(1, len(rule) + 1)]
-        found = left.where("prune").agg(*[
-            F.struct(F.coalesce(F.sum(F.when(i, F.col("poor"))), F.lit(0)).alias("p"), F.count(F.when(i, 1)).alias("n"))
+        found = left.agg(*[
+            F.struct(*[c for name, rows in (("", F.col("prune") & i), ("all_", i)) for c in (
+                F.coalesce(F.sum(F.when(rows, F.col("poor"))), F.lit(0)).alias(f"{name}p"),
+                F.count(F.when(rows, 1)).alias(f"{name}n"))])
             for i in inside]).first()
         value, size = max(((2 * x["p"] - x["n"]) / x["n"] if x["n"] else -1, -k) for k, x in enumerate(found))
         kept = found[-size]
-        if kept["n"] < MIN_COVERED or kept["p"] < MIN_PRECISION * kept["n"]:
+        p, n = kept["p"], kept["n"]
+        if 0 < n < MIN_COVERED and p == n:
+            p, n = kept["all_p"], kept["all_n"]
+        if n < MIN_COVERED or p < MIN_PRECISION * n:
             break
         rules.append(rule[:1 - size])
     return rules

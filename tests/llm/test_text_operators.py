@@ -219,6 +219,19 @@ def test_rules_reject_what_labels_call_poor(spark):
     assert all(r["kept"] for r in unlabelled.values())
 
 
+def test_rare_kinds_of_poor_texts_get_a_rule(spark):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    good = lambda: " ".join(rng.choices([word() for _ in range(rng.randint(80, 400))], k=60))
+    repeating = lambda: " ".join(rng.choices([word() for _ in range(8)], k=60))
+    texts = [repeating() if i % 75 == 0 else good() + " ***" * 20 * (i % 10 == 1) for i in range(900)]
+    poor = {i for i in range(900) if i % 75 == 0 or i % 10 == 1}
+    labels = spark.createDataFrame([(i, int(i not in poor)) for i in range(900)], "doc_id long, quality int")
+    got = by_id(quality_rules.judge(table(spark, texts), labels))
+    assert not any(r["base_failed"] for r in got.values())
+    assert {i for i, r in got.items() if not r["kept"]} == poor
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(8)
     parts = {"aa": ["lor", "em", "ip"], "bb": ["zat", "kö", "uß"], "cc": ["жи", "ма", "то"]}
