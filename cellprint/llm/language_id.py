@@ -22,7 +22,7 @@ SEED = 7
 #: Letters outside a-z share this many vectors by code point; place 0 is the
 #: gap between words.
 SYMBOLS = 256
-#: About this many training texts are used; the rest of a larger corpus is not read for it.
+#: About this many training texts are used of each language; a rarer one is learned from all of its texts.
 MAX_TRAINING_TEXTS = 20_000
 #: Labels beyond this many languages would make the prototypes unbounded.
 MAX_LANGUAGES = 2_000
@@ -78,13 +78,19 @@ def train_prototypes(docs: DataFrame, text: str = "text", lang: str = "lang",
                      max_texts: int = MAX_TRAINING_TEXTS) -> dict[str, np.ndarray]:
     """Unit prototype vector of every language among the labelled documents.
 
-    Rows with a null label or text are skipped. Of more than ``max_texts`` rows
-    a fixed pseudo-random share of about that many is used, picked by text.
+    Rows with a null label or text are skipped. Of a language with more than
+    ``max_texts`` rows a fixed pseudo-random share of about that many is used,
+    picked by text, and at least one text.
     """
     rows = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    total = rows.count()
-    if total > max_texts:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1e6 * max_texts / total) + 1)
+    place = F.pmod(F.xxhash64("text"), F.lit(10**9))
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"), F.min(place).alias("least")).limit(MAX_LANGUAGES + 1).collect()
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"more than {MAX_LANGUAGES} languages among the labels")
+    if large := [(r["lang"], max(r["least"], 10**9 * max_texts // r["n"])) for r in sizes if r["n"] > max_texts]:
+        shares = docs.sparkSession.createDataFrame(large, "of string, last long")
+        rows = rows.join(F.broadcast(shares), F.col("lang") == F.col("of"), "left").where(
+            F.col("last").isNull() | (place <= F.col("last"))).select("text", "lang")
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, sums = _letter_vectors(), {}
@@ -101,10 +107,8 @@ def train_prototypes(docs: DataFrame, text: str = "text", lang: str = "lang",
         rows.mapInArrow(bundle, "lang string, v array<double>")
         .select("lang", F.posexplode("v").alias("at", "x")).groupBy("lang", "at").agg(F.sum("x").alias("x"))
         .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("at", "x"))).alias("v"))
-        .select("lang", "v.x").orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
+        .select("lang", "v.x").orderBy("lang").collect()
     )
-    if len(sums) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages among the labels")
     vectors = {r["lang"]: np.array(r["x"]) for r in sums}
     return {k: (v / n).astype(np.float32) for k, v in vectors.items() if (n := np.linalg.norm(v)) > 0}
 

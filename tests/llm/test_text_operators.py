@@ -247,6 +247,17 @@ def test_language_of_held_out_texts(spark):
     assert by_id(language_id.identify(table(spark, ["abc"]), {}))[0]["lang_pred"] == "und"
 
 
+def test_rare_languages_are_learned_from_all_their_texts(spark):
+    rng = random.Random(11)
+    make = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(20))
+    rare = spark.createDataFrame([(make("uvwxyz"), "rare") for _ in range(6)], "text string, lang string")
+    common = spark.createDataFrame(
+        [(make("abcdef"), "common") for _ in range(3000)] + [("one text", "copies")] * 300, "text string, lang string")
+    got = language_id.train_prototypes(common.union(rare), max_texts=20)
+    assert set(got) == {"common", "copies", "rare"}
+    assert got["rare"] == pytest.approx(language_id.train_prototypes(rare)["rare"], abs=1e-6)
+
+
 @pytest.mark.parametrize("operator", [
     license_scan.scan_licenses, repeated_passages.repeat_report, repeated_passages.remove_repeats,
     simhash.near_duplicates, quality_rules.text_statistics, simhash.keep_first])
