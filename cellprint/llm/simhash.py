@@ -114,9 +114,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def keep_first(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The documents whose id names their component, all columns unchanged: one
-    document of each group of near-duplicates. Rows that share an id stay or go
-    together; rows with a null id stay."""
-    gone = near_duplicates(docs, doc_id, text, **options).where(f"{doc_id} <> component_id").select(
-        F.col(doc_id).alias("gone_id"))
-    return docs.join(gone, docs[doc_id] == gone["gone_id"], "left_anti")
+    """One row of each group of near-duplicates, all columns unchanged.
+
+    The smallest id stays; of different texts with that id the one with the
+    smallest hash, and any one of rows with equal id and text. A null id comes
+    after all others.
+    """
+    body = F.col(text)
+    key = F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), F.xxhash64(body).alias("mark"))
+    keyed = docs.select(F.struct("*").alias("row"), body.alias("body"), key.alias("key"))
+    first = F.col("key") == F.col("component_id")
+    # Keys that do not stay, or stay once of several rows; all other rows stay as they are.
+    copies = saved(
+        near_duplicates(keyed, "key", "body", **options).groupBy("key", "component_id").agg(F.count("*").alias("n"))
+        .where(~first | (F.col("n") > 1)).select(F.col("key").alias("of"), first.alias("first")), "copies")
+    rows, same = keyed.select("row", "key"), F.col("key") == F.col("of")
+    once = rows.join(copies.where("first"), same, "left_semi").dropDuplicates(["key"])
+    return rows.join(copies, same, "left_anti").unionByName(once).select("row.*")
