@@ -17,10 +17,11 @@ from cellprint.tables import read_table
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a recognisable language; missing labels are filled in."""
+    """Documents with letters in their text. Missing labels are filled in where
+    there are labelled documents to learn the languages from."""
     labelled = language_id.identify(docs, language_id.train_prototypes(docs))
-    return labelled.where(F.col("lang_pred") != language_id.NO_LANGUAGE).withColumn(
-        "lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = F.nullif("lang_pred", F.lit(language_id.NO_LANGUAGE))
+    return labelled.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", found)).select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
