@@ -5,7 +5,10 @@ is hashed and joined to the template positions holding the same pair; a match
 votes for the diagonal (document position minus template position). Votes are
 counted per diagonal, neighbouring diagonals are merged so that an inserted or
 missing word does not split a phrase, and a merged span counts when it covers
-enough of its template. Word pairs are compared as words after the hash join,
+enough of its template. One edit costs a short phrase too many pairs for that,
+so the words around each match are also compared with the phrase: it counts with
+one word put in, missing or changed. The words that name a licence must be
+there in either case. Word pairs are compared as words after the hash join,
 so a phrase found whole on one diagonal is an exact consecutive occurrence.
 """
 
@@ -13,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -38,6 +41,11 @@ EDITED_PHRASES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0"),
 )
+#: Words of the longer phrases that tell a licence from others, by label.
+NAMING_WORDS = {
+    "apache-2.0": "apache 2", "cc-by-nc": "cc by nc", "cc-by-sa": "cc by sa", "gpl-notice": "gnu", "mit": "mit",
+    "mpl-2.0": "mozilla 2",
+}
 #: Diagonals this close belong to one span; spans must cover this share.
 SLACK = 2
 MIN_COVER = 0.8
@@ -47,21 +55,38 @@ def template_grams(spark: SparkSession, base: Sequence[tuple[str, str]],
                    edited: Sequence[tuple[str, str]]) -> DataFrame:
     """One row per word pair of each template; size is fixed by the phrases."""
     rows = [
-        (t, label, exact, len(words) - GRAM + 1, at, words[at:at + GRAM])
+        (t, label, exact, len(words) - GRAM + 1, at, words[at:at + GRAM], words,
+         [k for k, w in enumerate(words) if not exact and w in NAMING_WORDS.get(label, "").split()])
         for t, (label, phrase, exact) in enumerate(
             [(*p, True) for p in base] + [(*p, False) for p in edited])
         for words in [phrase.split()]
         for at in range(len(words) - GRAM + 1)
     ]
     grams = spark.createDataFrame(
-        rows, "template int, label string, exact boolean, n_grams int, t_at int, gram array<string>")
+        rows, "template int, label string, exact boolean, n_grams int, t_at int, gram array<string>, "
+        "phrase array<string>, naming array<int>")
     return grams.withColumn("gram_hash", window_hash(F.col("gram"), F.lit(0), GRAM))
 
 
+def one_edit_away(words: Column, start: Column) -> Column:
+    """Whether the template's phrase stands at about ``start`` with at most one
+    word put in, missing or changed, and with all its naming words."""
+    n = F.size("phrase")
+    # Each word becomes one character, its place in the phrase, or "@" if it has none.
+    letter = lambda word: F.char(64 + F.coalesce(F.array_position("phrase", word), F.lit(0)))
+    phrase = F.array_join(F.transform("phrase", letter), "")
+    around = F.array_join(F.transform(F.sequence(start - 1, start + n), lambda at: letter(F.get(words, at))), "")
+    # From the start with any length, or up to the end with any start.
+    places = F.array(*[F.substring(around, first, n + more) for first, more in ((2, 0), (2, -1), (2, 1), (3, -1), (1, 1))])
+    return F.exists(places, lambda p: (F.levenshtein(p, phrase) <= 1) & F.forall(
+        "naming", lambda k: F.contains(p, letter(F.get("phrase", k)))))
+
+
 def diagonal_votes(docs: DataFrame, doc_id: str, text: str, base: Sequence[tuple[str, str]],
                    edited: Sequence[tuple[str, str]]) -> DataFrame:
     """One row per document, template and diagonal with votes: the template
-    positions seen there. Every document also has a row without template."""
+    positions seen there, and near, whether a longer phrase stands there with at
+    most one edit. Every document also has a row without template."""
     templates = F.broadcast(template_grams(docs.sparkSession, base, edited))
     words = docs.select(F.col(doc_id).alias("id"), alnum_words(F.col(text)).alias("w"))
     at = F.col("at")
@@ -75,9 +100,10 @@ def diagonal_votes(docs: DataFrame, doc_id: str, text: str, base: Sequence[tuple
         .where(F.col("gram_hash").isNotNull() | at.isNull() | (at == 0))
         # Only the word count goes on: votes must not carry their text into the aggregate.
         .select("id", "template", "label", "exact", "n_grams", "t_at", (at - F.col("t_at")).alias("diagonal"),
-                F.size("w").alias("n_words"))
-        .groupBy("id", "template", "label", "exact", "n_grams", "diagonal")
-        .agg(F.collect_set("t_at").alias("seen"), F.max("n_words").alias("n_words"))
+                F.size("w").alias("n_words"), "naming",
+                F.when(~F.col("exact"), one_edit_away(F.col("w"), at - F.col("t_at"))).alias("near"))
+        .groupBy("id", "template", "label", "exact", "n_grams", "naming", "diagonal")
+        .agg(F.collect_set("t_at").alias("seen"), F.max("n_words").alias("n_words"), F.max("near").alias("near"))
     )
 
 
@@ -91,16 +117,19 @@ def license_spans(votes: DataFrame) -> DataFrame:
     near = (F.col("diagonal") - F.lag("diagonal").over(by_template) <= SLACK) & ~F.col("exact")
     span = F.sum(F.coalesce(near, F.lit(False)).cast("int") - 1).over(by_template)
     cover = F.col("n_seen") / F.col("n_grams")
-    found = F.when(F.col("exact"), cover == 1).otherwise(cover >= MIN_COVER)
+    named = F.forall("naming", lambda k: F.array_contains("all_seen", k) | F.array_contains("all_seen", k - 1))
+    found = F.when(F.col("exact"), cover == 1).otherwise(F.col("near") | (cover >= MIN_COVER) & named)
     return (
         votes.withColumn("span", span)
-        .groupBy("id", "template", "label", "exact", "n_grams", "span")
+        .groupBy("id", "template", "label", "exact", "n_grams", "naming", "span")
         .agg(
             F.max("n_words").alias("n_words"),
             F.min(F.col("diagonal") + F.array_min("seen")).alias("first_at"),
             F.max(F.col("diagonal") + F.array_max("seen") + (GRAM - 1)).alias("last_at"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("seen")))).alias("n_seen"),
+            F.array_distinct(F.flatten(F.collect_list("seen"))).alias("all_seen"),
+            F.max("near").alias("near"),
         )
+        .withColumn("n_seen", F.size("all_seen"))
         .select("id", "n_words", *[F.when(found, c).alias(n) for n, c in (
             ("label", F.col("label")), ("exact", F.col("exact")), ("first_at", F.col("first_at")),
             ("last_at", F.col("last_at")), ("cover", cover))])

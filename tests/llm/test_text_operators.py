@@ -62,6 +62,18 @@ def test_license_places(spark):
     assert got[7]["labels"] == "mit"
 
 
+def test_licence_phrases_with_one_edit(spark):
+    cases = {
+        "Licensed under the MIT License": "mit", "x released under the very MIT license y": "mit",
+        "Licensed under Apache License, Version 2.0": "apache-2.0", "Licensed under the Apache Licence, Version 2.0.": "apache-2.0",
+        "available under CC BY NC": "cc-by,cc-by-nc", "licensed under a CC BY SA": "cc-by,cc-by-sa", "under cc by sa": "cc-by,cc-by-sa",
+        "released under the BSD license": "", "see the MIT license": "", "licensed under cc by nd": "cc-by",
+        "subject to the terms of the Mozilla Public License, v. 1.0": "", "licensed under the apache license version 1 0": "",
+    }
+    got = by_id(license_scan.scan_licenses(table(spark, list(cases))))
+    assert {t: got[i]["labels"] for i, t in enumerate(cases)} == cases
+
+
 def test_contamination_matches_brute_force(spark):
     rng = random.Random(3)
     vocab = ["ab", "Cd", "é", "É", "x1", "the", "of"]
