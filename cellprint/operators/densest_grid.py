@@ -26,6 +26,8 @@ shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,16 +36,54 @@ from cellprint.functions.coords import e4_text, grid_e4, half_up_mean_e4
 SCORE_DECIMALS = 6
 
 
-def _member_sums(members: Column) -> tuple[Column, Column, Column]:
-    n = F.aggregate(members, F.lit(0).cast("long"), lambda a, m: a + F.lit(1))
-    slon = F.aggregate(members, F.lit(0).cast("long"), lambda a, m: a + m["lon_e4"].cast("long"))
-    slat = F.aggregate(members, F.lit(0).cast("long"), lambda a, m: a + m["lat_e4"].cast("long"))
-    return n, slon, slat
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once per row, however often it is
+    used. A plain column would be computed again at each use inside a lambda."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _longest_run(squares: Column) -> Column:
+    """Length of the longest run of equal neighbours in an array."""
+    start = F.struct(F.lit(None).cast("long").alias("square"), F.lit(0).alias("n"), F.lit(0).alias("top"))
+
+    def longer(run: Column, square: Column) -> Column:
+        n = F.when(run["square"] == square, run["n"] + 1).otherwise(1)
+        return F.struct(square.alias("square"), n.alias("n"), F.greatest(run["top"], n).alias("top"))
+
+    return F.aggregate(squares, start, longer, lambda run: run["top"])
+
+
+def _densest(members: Column) -> Column:
+    """Members in the densest squares, of members sorted by square. No run is
+    longer than the longest, so each densest square starts where the same square
+    is still there that many places on; time grows with the members only."""
+    def pooled(squares: Column, top: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.size(squares) - top + 1),
+                          lambda i: F.get(squares, i - 1) == F.get(squares, i + top - 2))
+        return F.flatten(F.transform(starts, lambda i: F.slice(members, i, top)))
+
+    return bound(F.transform(members, lambda m: m["square"]),
+                 lambda squares: bound(_longest_run(squares), lambda top: pooled(squares, top)))
+
+
+def _first_of_each(members: Column, name: str) -> Column:
+    """Sorted members without those that repeat their predecessor's ``name``."""
+    return F.filter(members, lambda m, i: (i == 0) | ~F.equal_null(F.get(members, i - 1)[name], m[name]))
+
+
+def _by_score(a: Column, b: Column) -> Column:
+    """Order by score, then by position text descending."""
+    return (F.when(a["skey"] < b["skey"], -1).when(a["skey"] > b["skey"], 1)
+            .when(a["lonlat"] > b["lonlat"], -1).when(a["lonlat"] < b["lonlat"], 1).otherwise(0))
 
 
-def _grid(member: Column) -> Column:
-    """The member's grid square as one number."""
-    return grid_e4(member["lon_e4"]).cast("long") * F.lit(100_000_000) + grid_e4(member["lat_e4"]).cast("long")
+def _sums(members: Column) -> Column:
+    """Number of members and the sums of their positions."""
+    zero = F.lit(0).cast("long")
+    return F.aggregate(
+        members, F.struct(zero.alias("n"), zero.alias("lon"), zero.alias("lat")),
+        lambda s, m: F.struct((s["n"] + 1).alias("n"), (s["lon"] + m["lon_e4"]).alias("lon"),
+                              (s["lat"] + m["lat_e4"]).alias("lat")))
 
 
 def densest_grid(reports: DataFrame, keys: list[str], ties: str = "keep") -> DataFrame:
@@ -55,57 +95,24 @@ def densest_grid(reports: DataFrame, keys: list[str], ties: str = "keep") -> Dat
     """
     if ties not in ("keep", "collapse"):
         raise ValueError("ties must be 'keep' or 'collapse'")
-    # Null scores sort last within a position.
-    members = F.transform("members", lambda m: F.struct(
-        m["lonlat"].alias("lonlat"), m["lon_e4"].alias("lon_e4"), m["lat_e4"].alias("lat_e4"),
-        m["score"].isNull().alias("unscored"), F.round(m["score"], SCORE_DECIMALS).alias("skey")))
-    # Each step is its own projection so no array is rebuilt inside a lambda.
-    step = reports.select(*keys, F.array_sort(F.array_distinct(members)).alias("ms"))
-    if ties == "collapse":
-        step = step.select(*keys, F.filter(
-            "ms", lambda m, i: (i == 0) | ~F.equal_null(F.get("ms", i - 1)["lonlat"], m["lonlat"])).alias("ms"))
-    step = step.select(*keys, "ms", F.array_sort(F.transform("ms", _grid)).alias("grids"))
-    run = F.aggregate(
-        "grids", F.struct(F.lit(0).cast("long").alias("grid"), F.lit(0).alias("n"), F.lit(0).alias("top")),
-        lambda acc, g: F.struct(
-            g.alias("grid"), F.when(acc["grid"] == g, acc["n"] + 1).otherwise(1).alias("n"),
-            F.greatest(acc["top"], F.when(acc["grid"] == g, acc["n"] + 1).otherwise(1)).alias("top")))
-    step = step.select(*keys, "ms", "grids", run["top"].alias("top"))
-    # In the sorted squares, a square is densest if it is still there top - 1 places on.
-    densest = F.filter("grids", lambda g, i: F.get("grids", i + F.col("top") - 1) == g)
-    step = step.select(*keys, "ms", F.array_distinct(densest).alias("densest"))
-    step = step.select(*keys, F.filter("ms", lambda m: F.array_contains("densest", _grid(m))).alias("pooled"))
-    if ties == "collapse":
-        # Sort by score, then position text descending; keep the first of each score.
-        step = step.select(
-            *keys,
-            F.array_sort(
-                "pooled",
-                lambda a, b: F.when(a["skey"] < b["skey"], -1)
-                .when(a["skey"] > b["skey"], 1)
-                .when(a["lonlat"] > b["lonlat"], -1)
-                .when(a["lonlat"] < b["lonlat"], 1)
-                .otherwise(0),
-            ).alias("ordered"),
-        )
-        step = step.select(
-            *keys,
-            F.filter(
-                "ordered",
-                lambda m, i: F.when(i == 0, F.lit(True)).otherwise(
-                    ~F.equal_null(
-                        F.element_at(F.col("ordered"), F.greatest(i, F.lit(1)))["skey"], m["skey"]
-                    )
-                ),
-            ).alias("pooled"),
-        )
-    n, slon, slat = _member_sums(F.col("pooled"))
-    sums = step.select(*keys, n.alias("_n"), slon.alias("_slon"), slat.alias("_slat"))
-    return sums.select(
+    square = lambda m: grid_e4(m["lon_e4"]).cast("long") * 100_000_000 + grid_e4(m["lat_e4"])
+    # Sorted by square, position and score; null scores come last within a position.
+    members = F.array_sort(F.array_distinct(F.transform("members", lambda m: F.struct(
+        square(m).alias("square"), m["lonlat"].alias("lonlat"), m["lon_e4"].alias("lon_e4"),
+        m["lat_e4"].alias("lat_e4"), m["score"].isNull().alias("unscored"),
+        F.round(m["score"], SCORE_DECIMALS).alias("skey")))))
+    if ties == "keep":
+        pooled = bound(members, _densest)
+    else:
+        one_per_position = bound(members, lambda ms: _first_of_each(ms, "lonlat"))
+        ordered = F.array_sort(bound(one_per_position, _densest), _by_score)
+        pooled = bound(ordered, lambda ms: _first_of_each(ms, "skey"))
+    n = F.coalesce("sums.n", F.lit(0))
+    return reports.select(*keys, _sums(pooled).alias("sums")).select(
         *keys,
-        half_up_mean_e4(F.col("_slon"), F.col("_n")).alias("est_lon_e4"),
-        half_up_mean_e4(F.col("_slat"), F.col("_n")).alias("est_lat_e4"),
-        F.coalesce(F.col("_n"), F.lit(0)).cast("int").alias("n_members"),
+        half_up_mean_e4(F.col("sums.lon"), n).alias("est_lon_e4"),
+        half_up_mean_e4(F.col("sums.lat"), n).alias("est_lat_e4"),
+        n.cast("int").alias("n_members"),
     )
 
 
