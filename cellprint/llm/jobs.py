@@ -10,11 +10,14 @@ from cellprint.llm import (
     decontaminate,
     language_id,
     license_scan,
+    minhash,
     page_text,
+    periodic_runs,
     piece_codec,
     quality_rules,
     repeated_passages,
     simhash,
+    token_alignment,
     token_counts,
 )
 from cellprint.tables import read_table
@@ -95,3 +98,28 @@ def edited_token_counts(docs: DataFrame) -> DataFrame:
     counted = token_counts.count_tokens(docs.select("doc_id", "text", "edits")).withColumn("before", F.col("n_tokens"))
     return token_counts.recount_edited(counted).select(
         "doc_id", F.col("before").alias("n_tokens"), F.col("n_tokens").alias("n_tokens_edited"), "encoded_chars")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share most of their word shingles."""
+    return minhash.similar_groups(read_table(spark, root, "documents"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one that repeats most
+    often, and digests of all runs and of the text without the repeats."""
+    found = periodic_runs.find_runs(docs)
+    # Runs are sorted, so the first of equally frequent ones stays.
+    most = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, r: F.when(
+        r["length"] * best["period"] > best["length"] * r["period"], r).otherwise(best))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), most.alias("most"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).select("doc_id", "n_runs", "most.start", "most.length", "most.period",
+             F.expr("1000 * most.length div most.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def token_alignments(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return token_alignment.align_tokens(read_table(spark, root, "documents"))
