@@ -26,22 +26,15 @@ shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellprint.functions.binding import bound
 from cellprint.functions.coords import e4_text, grid_e4, half_up_mean_e4
 
 SCORE_DECIMALS = 6
 
 
-def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` of a value that is computed once per row, however often it is
-    used. A plain column would be computed again at each use inside a lambda."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _longest_run(squares: Column) -> Column:
     """Length of the longest run of equal neighbours in an array."""
     start = F.struct(F.lit(None).cast("long").alias("square"), F.lit(0).alias("n"), F.lit(0).alias("top"))
