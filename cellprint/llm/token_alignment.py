@@ -20,7 +20,7 @@ import hashlib
 import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -36,9 +36,13 @@ from cellprint.llm.store import saved
 #: How the byte-level tokenizer splits texts before it joins bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text that one block of documents holds; a longer document is a block of its own.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_200_000
+#: Text of a block that is encoded and cut into windows at a time.
+PART_BYTES = 300_000
 #: Windows that a worker remembers before it starts afresh.
-MAX_WINDOWS = 300_000
+MAX_WINDOWS = 120_000
+#: Stands between the ids of A and B where a window is named by its ids.
+BREAK = -1
 
 _BLOCK = ("docs array<struct<id:{id},n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,groups_sha256:string,"
           "n_windows:int>>, windows array<int>, sizes array<int>, links array<int>, pairs array<bigint>, n_docs array<int>")
@@ -52,7 +56,9 @@ class Aligner:
 
     ranks: dict[bytes, int]
     model: bytes
-    seen: dict[tuple, int] = field(default_factory=dict)
+    #: Number of each window, by its A ids, BREAK and its B ids, in four bytes each.
+    seen: dict[bytes, int] = field(default_factory=dict)
+    #: Groups of each window, each followed by ';', and how many there are.
     texts: list[str] = field(default_factory=list)
     n_groups: array = field(default_factory=lambda: array("q"))
     #: Links of all windows, one after the other, and where each window's begin.
@@ -79,76 +85,90 @@ class Aligner:
         return a, b
 
     @cached_property
-    def measures(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Length of each id's bytes and whether they start with a space."""
-        return [(np.array([len(t) for t in side]), np.array([t[:1] == b" " for t in side]))
-                for side in self.token_bytes]
+    def sizes(self) -> list[np.ndarray]:
+        """Length of each id's bytes, for A and for B."""
+        return [np.array([len(t) for t in side]) for side in self.token_bytes]
 
     @cached_property
-    def sizes(self) -> list[list[int]]:
-        return [size.tolist() for size, _ in self.measures]
+    def spaced(self) -> list[np.ndarray]:
+        """Whether each id's bytes start with a space, for A and for B."""
+        return [np.array([t[:1] == b" " for t in side]) for side in self.token_bytes]
 
-    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a text by A and B; none where one of them does not give the
         text back byte for byte."""
-        if not text:
-            return [], []
-        body = " " + text
-        a, b = self.encoder.encode_ordinary(body), self.pieces.encode(text)
-        body = body.encode()
-        for side, ids in zip(self.token_bytes, (a, b)):
-            if b"".join(map(side.__getitem__, ids)) != body:
-                return [], []
-        return a, b
+        if text:
+            body = " " + text
+            b = self.pieces.encode(text)
+            # A has a token for every byte, so it never loses any.
+            if b"".join(map(self.token_bytes[1].__getitem__, b)) == body.encode():
+                return np.array(self.encoder.encode_ordinary(body), np.int32), np.array(b, np.int32)
+        return np.zeros(0, np.int32), np.zeros(0, np.int32)
+
+    def align(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Alignment of two id sequences over the same bytes: the ends of their
+        tokens, of the groups that end together, and of the stretches of bytes
+        that lie in one token of each."""
+        end_a, end_b = (np.cumsum(size[ids]) for size, ids in zip(self.sizes, (a, b)))
+        shared, groups = _merged(end_a, end_b)
+        return end_a, end_b, groups, shared
 
-    def align(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[list[tuple], list[tuple[int, int]]]:
-        """Groups (A ids, B ids) that end together, and the linked pairs, of
-        two sequences over the same bytes."""
-        size_a, size_b = self.sizes
-        groups, links = [], []
-        i = j = from_i = from_j = 0
-        end_a, end_b = size_a[a[0]], size_b[b[0]]
-        while True:
-            links.append((a[i], b[j]))
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append((a[from_i:i], b[from_j:j]))
-                from_i, from_j = i, j
-                if i == len(a):
-                    return groups, links
-            if step_a:
-                end_a += size_a[a[i]]
-            if step_b:
-                end_b += size_b[b[j]]
-
-    def window(self, key: tuple[tuple[int, ...], tuple[int, ...]]) -> int:
-        """Align a window that is not among the ones seen, and number it."""
-        groups, links = self.align(*key)
-        self.seen[key] = len(self.texts)
-        self.texts.append(";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups))
-        self.n_groups.append(len(groups))
-        n_b = len(self.sizes[1])
-        self.links.extend([a * n_b + b for a, b in links])
-        self.starts.append(len(self.links))
-        return self.seen[key]
-
-    def cuts(self, ids: list[np.ndarray]) -> list[np.ndarray]:
-        """For A and B, the places in the ids where their windows start, then the
-        end. Texts lie end to end; as each starts with a space, so does a window."""
-        starts = [np.cumsum(size[x]) - size[x] for x, (size, _) in zip(ids, self.measures)]
-        spaced = [at[space[x]] for at, x, (_, space) in zip(starts, ids, self.measures)]
-        anchors = np.intersect1d(*spaced, assume_unique=True)
-        return [np.append(np.searchsorted(at, anchors), len(at)) for at in starts]
-
-    def windows(self, a: list[int], b: list[int]) -> tuple[list[int], np.ndarray]:
-        """Numbers of the windows of texts laid end to end, and where each starts in A."""
-        at_a, at_b = self.cuts([np.array(a, np.int64), np.array(b, np.int64)])
-        a, b = tuple(a), tuple(b)
-        low_a, low_b = at_a.tolist(), at_b.tolist()
-        known = self.seen.get
-        return [self.window(key) if (n := known(key := (a[i:k], b[j:m]))) is None else n
-                for i, k, j, m in zip(low_a, low_a[1:], low_b, low_b[1:])], at_a[:-1]
+    @cached_property
+    def written(self) -> list[str]:
+        """Each id as it is written in a group: A's with ',' or, as the last of
+        a group, '|' after it, then B's with ',' or ';'."""
+        return [f"{i}{sign}" for signs, size in zip((",|", ",;"), self.sizes) for sign in signs for i in range(len(size))]
+
+    def learn(self, keys: Iterable[bytes], a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> None:
+        """Align windows that were not seen before. Their ids, n_a and n_b of
+        each, are laid end to end."""
+        end_a, end_b, groups, shared = self.align(a, b)
+        ends = end_a[np.cumsum(n_a) - 1]  # of the windows
+        size_a, size_b = map(len, self.sizes)
+        links = a[np.searchsorted(end_a, shared)].astype(np.int64) * size_b + b[np.searchsorted(end_b, shared)]
+        group_a, group_b = np.searchsorted(groups, end_a), np.searchsorted(groups, end_b)
+        order = np.argsort(np.concatenate((2 * group_a, 2 * group_b + 1)), kind="stable")
+        signed = np.concatenate((a + (groups[group_a] == end_a) * size_a, b + (groups[group_b] == end_b) * size_b + 2 * size_a))
+        written = list(map(self.written.__getitem__, signed[order].tolist()))
+        upto = np.cumsum(n_a + n_b).tolist()
+        self.seen.update(zip(keys, range(len(self.texts), len(self.texts) + len(upto))))
+        self.texts += ["".join(written[low:high]) for low, high in zip([0, *upto], upto)]
+        self.n_groups.extend(np.diff(np.searchsorted(groups, ends, "right"), prepend=0).tolist())
+        self.starts.extend((len(self.links) + np.searchsorted(shared, ends, "right")).tolist())
+        self.links.frombytes(links.tobytes())
+
+    def windows(self, a: np.ndarray, b: np.ndarray) -> tuple[list[int], np.ndarray]:
+        """Numbers of the windows of texts laid end to end, and where each starts
+        in A. As each text starts with a space, so does a window."""
+        starts = [np.cumsum(size[ids]) - size[ids] for size, ids in zip(self.sizes, (a, b))]
+        _, anchors = _merged(*(at[spaced[ids]] for at, spaced, ids in zip(starts, self.spaced, (a, b))))
+        from_a, from_b = (np.append(np.searchsorted(at, anchors), len(at)) for at in starts)
+        n_a, n_b, n = np.diff(from_a), np.diff(from_b), np.arange(len(anchors) + 1)
+        # A's ids, BREAK and B's ids of each window in turn, so that it is named by one slice.
+        named = np.full(len(a) + len(b) + len(anchors), BREAK, np.int32)
+        named[np.arange(len(a)) + np.repeat((from_b + n)[:-1], n_a)] = a
+        named[np.arange(len(b)) + np.repeat(from_a[1:] + n[1:], n_b)] = b
+        cuts, named = (4 * (from_a + from_b + n)).tolist(), named.tobytes()
+        keys = [named[low:high] for low, high in zip(cuts, cuts[1:])]
+        numbers = list(map(self.seen.get, keys))
+        if new := {key: i for i, (key, n) in enumerate(zip(keys, numbers)) if n is None}:
+            at = np.fromiter(new.values(), np.int64)
+            self.learn(new, _stretches(a, from_a[at], n_a[at]), _stretches(b, from_b[at], n_b[at]), n_a[at], n_b[at])
+            numbers = [self.seen[key] if n is None else n for key, n in zip(keys, numbers)]
+        return numbers, from_a[:-1]
+
+    def documents(self, texts: list[str | None]) -> Iterator[tuple]:
+        """For each text: n_a, n_b, its number of windows, their numbers and the
+        digest of its groups."""
+        a, b = zip(*map(self.encode, texts))
+        upto = np.cumsum([len(x) for x in a])
+        numbers, at = self.windows(np.concatenate(a), np.concatenate(b)) if upto[-1] else ([], np.zeros(0, np.int64))
+        low = 0
+        for of_a, of_b, high in zip(a, b, np.searchsorted(at, upto).tolist()):
+            groups = "".join(map(self.texts.__getitem__, numbers[low:high]))[:-1]
+            yield (len(of_a), len(of_b), high - low, np.array(numbers[low:high], np.int64),
+                   hashlib.sha256(groups.encode()).hexdigest() if groups else "")
+            low = high
 
     def block(self, ids: pa.Array, texts: list[str | None], kind: pa.StructType) -> list[pa.Array]:
         """One row that describes a block of documents; see _BLOCK."""
@@ -156,41 +176,49 @@ class Aligner:
             self.seen.clear()
             self.texts.clear()
             self.n_groups, self.links, self.starts = array("q"), array("q"), array("q", [0])
-        a, b, n_a, n_b = [], [], [], []
-        for text in texts:
-            of_a, of_b = self.encode(text)
-            a += of_a
-            b += of_b
-            n_a.append(len(of_a))
-            n_b.append(len(of_b))
-        numbers, at = self.windows(a, b) if a else ([], np.zeros(0, np.int64))
-        ends = np.searchsorted(at, np.cumsum(n_a))  # of each document's windows
-        digests = [hashlib.sha256(";".join(map(self.texts.__getitem__, numbers[i:k])).encode()).hexdigest()
-                   if k > i else "" for i, k in zip([0, *ends.tolist()], ends.tolist())]
-        distinct, windows = np.unique(np.array(numbers, np.int64), return_inverse=True)
+        part = np.cumsum([len(t or "") for t in texts]) // PART_BYTES
+        bounds = np.flatnonzero(np.diff(part, prepend=-1, append=-1)).tolist()
+        n_a, n_b, n_windows, numbers, digests = zip(*(x for i, k in zip(bounds, bounds[1:]) for x in self.documents(texts[i:k])))
+        ends = np.cumsum(n_windows)
+        distinct, windows = np.unique(np.concatenate(numbers), return_inverse=True)
         starts = np.array(self.starts, np.int64)
-        low, size = starts[distinct], starts[distinct + 1] - starts[distinct]
-        first = np.cumsum(size) - size
-        links = np.array(self.links, np.int64)[np.repeat(low - first, size) + np.arange(size.sum())]
+        size = starts[distinct + 1] - starts[distinct]
+        links = _stretches(np.array(self.links, np.int64), starts[distinct], size)
         pairs, links = np.unique(links, return_inverse=True)
         # Each pair once per document that links it.
-        n_windows = np.diff(ends, prepend=0)
-        once = np.unique(np.repeat(np.arange(len(texts)), n_windows) * len(distinct) + windows)
+        n_pairs = max(len(pairs), 1)
+        once = _distinct(np.repeat(np.arange(len(texts)), n_windows) * len(distinct) + windows)
         doc, window = np.divmod(once, max(len(distinct), 1))
-        of_window = np.repeat(first[window] - (np.cumsum(size[window]) - size[window]), size[window])
-        linked = links[of_window + np.arange(len(of_window))]
-        n_docs = np.bincount(np.unique(np.repeat(doc, size[window]) * max(len(pairs), 1) + linked) % max(len(pairs), 1),
-                             minlength=len(pairs))
+        linked = _stretches(links, (np.cumsum(size) - size)[window], size[window])
+        linked = _distinct(np.repeat(doc, size[window]) * n_pairs + linked) % n_pairs
         sums = [np.diff(np.concatenate(([0], np.cumsum(x[windows])))[ends], prepend=0)
                 for x in (np.array(self.n_groups, np.int64)[distinct], size)]
         docs = pa.StructArray.from_arrays(
-            [ids, *(pa.array(x, t) for x, t in zip((n_a, n_b, *sums, digests, n_windows), [f.type for f in kind][1:]))],
+            [ids, *(pa.array(x, f.type) for x, f in zip((n_a, n_b, *sums, digests, n_windows), list(kind)[1:]))],
             fields=list(kind))
-        rows = (docs, *(pa.array(x, t) for x, t in (
-            (windows, pa.int32()), (size, pa.int32()), (links, pa.int32()), (pairs, pa.int64()), (n_docs, pa.int32()))))
+        lists = (windows, size, links, pairs, np.bincount(linked, minlength=len(pairs)))
+        rows = (docs, *(pa.array(x, pa.int64() if x is pairs else pa.int32()) for x in lists))
         return [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in rows]
 
 
+def _merged(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of two rising sequences, and those that both have."""
+    both = np.sort(np.concatenate((a, b)), kind="stable")
+    twice = both[1:] == both[:-1]
+    return both[np.concatenate(([True], ~twice))[:len(both)]], both[1:][twice]
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.concatenate(([True], values[1:] != values[:-1]))[:len(values)]]
+
+
+def _stretches(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Stretches of the values, one after the other."""
+    at = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+    return values[at + np.arange(len(at))]
+
+
 def byte_tokens(path: str) -> dict[bytes, int]:
     """Bytes and ids of a byte-level BPE file, without its special tokens. Such
     files write each byte as a visible character: the printable ones as
@@ -224,8 +252,10 @@ def token_groups(docs: DataFrame, text: str = "text", byte_bpe: str | None = Non
     at = kept.columns.index(text)
 
     def groups(value: str | None) -> list[dict]:
-        a, b = aligner.value.encode(value)
-        return [{"a": x, "b": y} for x, y in aligner.value.align(tuple(a), tuple(b))[0]] if a else []
+        ids = aligner.value.encode(value)
+        *ends, together, _ = aligner.value.align(*ids)
+        parts = [np.split(x, np.searchsorted(end, together[:-1], "right")) for x, end in zip(ids, ends)]
+        return [{"a": a, "b": b} for a, b in zip(*parts)] if len(together) else []
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("a", pa.list_(pa.int32())), ("b", pa.list_(pa.int32()))]))
@@ -297,7 +327,7 @@ def align_tokens(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", by
     listed = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "n_docs")).alias("at", "p")).select(
         "block", "at", F.col("p.pairs").alias("pair"), F.col("p.n_docs").alias("n"))
     counts = listed.groupBy(F.col("pair").alias("counted")).agg(F.sum("n").alias("count"))
-    n_b = len(aligner.value.token_bytes[1])
+    n_b = len(aligner.value.sizes[1])
     counts = counts.withColumn("a", F.expr(f"counted div {n_b}"))
     # At most one row per token of A.
     top = F.broadcast(counts.groupBy(F.col("a").alias("of")).agg(F.max("count").alias("top")))
