@@ -70,6 +70,45 @@ def postings(fp_side: DataFrame) -> DataFrame:
     ).drop("objid")
 
 
+def holders(fp_side: DataFrame) -> DataFrame:
+    """Per cell (_held_cell) the map ``held``: how many of its fingerprints hold
+    each neighbour id. A map has as many entries as a cell has neighbours."""
+    held = postings(fp_side).groupBy("_fp_objid", "_fp_anchor").agg(F.count("*").alias("n"))
+    return held.groupBy(F.col("_fp_objid").alias("_held_cell")).agg(
+        F.map_from_entries(F.collect_list(F.struct("_fp_anchor", "n"))).alias("held"))
+
+
+def with_rarest_anchor(sets: DataFrame, fp_side: DataFrame) -> DataFrame:
+    """Sets (_cell, _ids) with ``anchor``, the id that the fewest fingerprints of
+    the cell hold (the smallest such id), and ``n_anchor``, their number. Sets
+    with an id that none holds are left out: nothing contains them."""
+    rarest = F.array_min(F.transform("_ids", lambda x: F.struct(F.col("held")[x].alias("n"), x.alias("id"))))
+    return (
+        sets.join(holders(fp_side), F.col("_cell") == F.col("_held_cell"))
+        .select("_cell", "_ids", rarest.alias("r")).where("r.n IS NOT NULL")
+        .select("_cell", "_ids", F.col("r.id").alias("anchor"), F.col("r.n").alias("n_anchor"))
+    )
+
+
+def rarest_anchor_pairs(reports: DataFrame, fp_side: DataFrame) -> DataFrame:
+    """The pairs of ``candidate_pairs``, found through the rarest anchor of each
+    set of neighbour ids instead of the smallest, with anchor and n_anchor.
+
+    In a cell whose fingerprints nearly all hold one neighbour, joining on that
+    one compares a set with nearly all of them; the rarest id compares it with
+    the fewest. Choosing it costs one more join per distinct set."""
+    sets = with_rarest_anchor(reports.where(F.size("_ids") > 0).select("_cell", "_ids").distinct(), fp_side)
+    fields = [c for c in FP_COLUMNS if c != "fp_map"]
+    found = (
+        sets.join(postings(fp_side), (F.col("_cell") == F.col("_fp_objid")) & (F.col("anchor") == F.col("_fp_anchor"))
+                  & F.forall("_ids", lambda x: F.map_contains_key(F.col("fp_map"), x)))
+        .groupBy(F.col("_cell").alias("_set_cell"), F.col("_ids").alias("_set_ids"), "anchor", "n_anchor")
+        .agg(F.collect_list(F.struct(*fields)).alias("matches"))
+    )
+    out = reports.join(found, (F.col("_cell") == F.col("_set_cell")) & (F.col("_ids") == F.col("_set_ids")))
+    return out.drop("_cell", "_ids", "_set_cell", "_set_ids").select("*", F.inline("matches")).drop("matches")
+
+
 def matched_sets(reports: DataFrame, fp_side: DataFrame) -> DataFrame:
     """Distinct (_set_cell, _set_ids) of the reports with ``matches``, an array of
     their containing fingerprints; sets without any are left out. A

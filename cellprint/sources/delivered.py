@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellprint.sources.delimited import field, with_fields
+from cellprint.sources.report_text import usable_report13
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -24,8 +25,9 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 def rtt_lines(spark: SparkSession, path: str) -> DataFrame:
     """RTT lines below ``<vendor>/<hour>`` folders, for example
-    ``/data/mro/*/2026040113``; the hour is named YYYYMMDDHH."""
-    folders = r"^.*/([^/]+)/([0-9]{10})/"
+    ``/data/mro/*/2026040113``; the hour is named YYYYMMDDHH. Folders that Spark
+    partitioned, ``vendor=<vendor>/hour_dir=<hour>``, are read alike."""
+    folders = r"^.*/(?:vendor=)?([^/]+)/(?:hour_dir=)?([0-9]{10})/"
     return _lines(spark, path).select(
         "line_id", F.regexp_extract("file", folders, 1).alias("vendor"),
         F.regexp_extract("file", folders, 2).alias("hour_dir"), "line")
@@ -57,6 +59,17 @@ def training_meas(spark: SparkSession, path: str) -> DataFrame:
     return _typed(spark, path, "objid string, scrsrp double, ncci string, ncrsrp double, lon double, lat double", 1)
 
 
+def neighbour_meas(spark: SparkSession, path: str) -> DataFrame:
+    """Reports in lines of 13 fields, one per heard neighbour. Lines that are
+    malformed or lack a number are dropped; an empty neighbour id is a missing one."""
+    return usable_report13(spark.read.text(path), "value").withColumn("ncci", F.nullif("ncci", F.lit("")))
+
+
+def quality_train(spark: SparkSession, path: str) -> DataFrame:
+    """Labelled quality reports from files with a header line, all cells as text."""
+    return spark.read.csv(path, header=True)
+
+
 def combined_reports(spark: SparkSession, path: str) -> DataFrame:
     """Reports delivered one per line with dash-joined neighbour lists."""
     return _typed(spark, path, "objid string, scrsrp double, timestamp_ms string, s1apid string, "
@@ -81,6 +94,8 @@ READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "payload_lines": payload_lines,
     "quality_lines": quality_lines,
     "training_meas": training_meas,
+    "neighbour_meas": neighbour_meas,
+    "quality_train": quality_train,
     "combined_reports": combined_reports,
     "fp_prebuilt": fp_prebuilt,
     "region_cells": region_cells,

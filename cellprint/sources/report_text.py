@@ -2,10 +2,11 @@
 objid, scpci, scrsrp, ncci, ncpci, ncrsrp, lon, lat, timestamp (epoch ms),
 s1apid, host, cover_type, region_name.
 
-Two ways to read: ``parse_report13`` fails the whole job on the first non-blank
-field that is not a number (blank fields are missing values and read as null);
-``usable_report13`` drops the lines that lack a required number. Both drop lines
-of the wrong field count.
+Two ways to read: ``parse_report13`` fails the whole job on the first field that
+should be a number and is none (empty fields are missing values and read as null,
+in text columns too); ``usable_report13`` drops the lines that lack a required
+number. Both drop lines of the wrong field count, counted without empty fields at
+the end.
 """
 
 from __future__ import annotations
@@ -34,20 +35,16 @@ _NUMBERS = {
 def parse_report13(lines: DataFrame, sep: str = ",") -> DataFrame:
     """Typed 13-column rows from a frame with a ``value`` text column; a
     malformed number fails the job."""
-    valid, _ = split_by_arity(lines, REPORT13_FIELDS, line_col="value", sep=sep, drop_trailing_empty=False)
+    valid, _ = split_by_arity(lines, REPORT13_FIELDS, line_col="value", sep=sep)
     cols = []
     for i, (name, typ) in enumerate(REPORT13_COLUMNS):
-        text = F.col("f")[i]
+        value = F.nullif(F.col("f")[i], F.lit(""))
         if typ != "string":
-            parsed = F.trim(text).try_cast(typ)
+            parsed = F.trim(value).try_cast(typ)
             # Fails the job whatever the session's ANSI setting.
-            message = F.concat(F.lit(f"malformed {name}: '"), text, F.lit("'"))
-            text = (
-                F.when(F.trim(text) == "", F.lit(None).cast(typ))
-                .when(parsed.isNull(), F.raise_error(message).cast(typ))
-                .otherwise(parsed)
-            )
-        cols.append(text.alias(name))
+            message = F.concat(F.lit(f"malformed {name}: '"), value, F.lit("'"))
+            value = F.when(value.isNotNull() & parsed.isNull(), F.raise_error(message).cast(typ)).otherwise(parsed)
+        cols.append(value.alias(name))
     return valid.select(*cols)
 
 

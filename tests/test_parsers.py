@@ -168,6 +168,15 @@ def test_strict_report_text_fails_on_a_malformed_number(spark):
     assert parse_report13(lines).select(F.sum("scrsrp")).first()[0] == 84.0
 
 
+def test_strict_report_text_reads_empty_fields_as_null(spark):
+    lines = ["c1,,42.0,,2,,,,1521005969440,806,h,,d", "c1,1,42.0,n1,2,33.0,119.2,26.0,1521005969440,806,h,o,",
+             "c1,1,42.0,n1,2,33.0,119.2,26.0,1521005969440,806,h, o ,d,,"]
+    got = parse_report13(spark.createDataFrame([(x,) for x in lines], "value string")).collect()
+    assert [tuple(r) for r in got] == [
+        ("c1", None, 42.0, None, "2", None, None, None, 1521005969440, "806", "h", None, "d"),
+        ("c1", "1", 42.0, "n1", "2", 33.0, 119.2, 26.0, 1521005969440, "806", "h", " o ", "d")]
+
+
 def test_report13_without_unusable_lines(spark):
     good = "c1,,42.0,null,2, 33 ,119.2746,26.0852,1521005969440,806,h,o,d"
     lines = [good, good + "\r", good.replace("42.0", "NIL"), good.replace(" 33 ", ""), good.replace(" 33 ", "-"), good + ",x",
