@@ -5,20 +5,21 @@ Every run of ``window`` consecutive item words (a shorter item is one run) is a
 window. The distinct windows of all items form a hash set that is broadcast;
 each document's windows are looked up in it, and a hit is verified word by
 word, so a hash collision never marks a document. Only hits are shuffled, never
-text. Test sets are small next to the corpus; when one is not (more than
-``MAX_BROADCAST_WINDOWS`` windows, checked on every run) the same lookup runs
-as a shuffled join.
+text. A set of more than ``MAX_BROADCAST_WINDOWS`` windows is broadcast in parts
+of about that size, and the documents are scanned once for each.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellprint.llm.words import alnum_words, covered_words, window_hash
 
 WINDOW = 10
-#: Largest window set sent to every executor (about 250 bytes a window).
+#: Windows sent to every executor at once (about 250 bytes a window).
 MAX_BROADCAST_WINDOWS = 200_000
 
 
@@ -56,21 +57,24 @@ def find_contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
     windows = item_windows(items, item_id, item_text, window)
     # At most `window` rows: the lengths of the items' windows.
     sizes = {r["win_len"]: r["n"] for r in windows.groupBy("win_len").agg(F.count("*").alias("n")).collect()}
-    if sum(sizes.values()) <= MAX_BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
+    parts = max(1, -(-sum(sizes.values()) // MAX_BROADCAST_WINDOWS))
     words = docs.select(F.col(doc_id).alias("id"), alnum_words(F.col(text)).alias("w"))
     at = F.col("at")
-    return (
-        # Each word position is a row only inside the scan stage: positions
-        # without a hit are dropped right after the lookup. Position 0 stays,
-        # so every document reaches the result.
-        words.select("id", "w", F.posexplode_outer("w").alias("at", "word"))
-        .select("id", "w", "at", F.inline(F.array(*[
+    # Each word position is a row only inside the scan stage: positions without
+    # a hit are dropped right after the lookup. Position 0 stays, so every
+    # document reaches the result.
+    places = words.select("id", "w", F.posexplode_outer("w").alias("at", "word")).select(
+        "id", "w", "at", F.inline(F.array(*[
             F.struct(F.lit(n).alias("len"), window_hash(F.col("w"), at, n).alias("hash"))
             for n in sorted(sizes) or [window]])))
-        .join(windows, (F.col("hash") == F.col("win_hash")) & (F.col("len") == F.col("win_len"))
-              & (F.expr("slice(w, at + 1, len)") == F.col("win_words")), "left")
+    scans = [
+        places.join(F.broadcast(windows.where(F.pmod("win_hash", F.lit(parts)) == part)),
+                    (F.col("hash") == F.col("win_hash")) & (F.col("len") == F.col("win_len"))
+                    & (F.expr("slice(w, at + 1, len)") == F.col("win_words")), "left")
         .where(F.col("win_hash").isNotNull() | at.isNull() | (at == 0))
+        for part in range(parts)]
+    return (
+        reduce(DataFrame.unionByName, scans)
         .groupBy(F.col("id").alias(doc_id))
         .agg(
             F.max(F.size("w")).cast("long").alias("n_words"),
@@ -84,7 +88,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
                       text: str = "text", **options) -> DataFrame:
-    """The documents without any test-item window, all columns unchanged."""
-    found = find_contamination(docs, items, doc_id, text, **options)
-    bad = found.where("n_hit > 0").select(F.col(doc_id).alias("bad_id"))
-    return docs.join(bad, docs[doc_id].eqNullSafe(bad["bad_id"]), "left_anti")
+    """The documents without any test-item window, all columns unchanged. Each row
+    is judged by its own text, also where ids are null or shared."""
+    key = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("mark"))
+    keyed = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), key.alias("key"))
+    found = find_contamination(keyed, items, "key", "text", **options)
+    bad = found.where("n_hit > 0").select(F.col("key").alias("bad"))
+    return keyed.select("row", "key").join(bad, F.col("key") == F.col("bad"), "left_anti").select("row.*")

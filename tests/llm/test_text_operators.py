@@ -98,11 +98,12 @@ def test_contamination_matches_brute_force(spark):
     assert clean == {i for i in got if not got[i]["n_hit"]}
 
 
-def test_larger_item_sets_are_looked_up_without_broadcast(spark, monkeypatch):
-    items = spark.createDataFrame([(1, "a b c d e f g h i j k")], "item_id long, text string")
+def test_larger_item_sets_are_looked_up_in_parts(spark, monkeypatch):
+    items = spark.createDataFrame([(1, "a b c d e f g h i j k"), (2, "one two three"), (3, "l m n o p q r s t u v w x")],
+                                  "item_id long, text string")
     docs = table(spark, ["z a b c d e f g h i j y", "a b c"])
     expected = by_id(decontaminate.find_contamination(docs, items))
-    monkeypatch.setattr(decontaminate, "MAX_BROADCAST_WINDOWS", 0)
+    monkeypatch.setattr(decontaminate, "MAX_BROADCAST_WINDOWS", -(-decontaminate.item_windows(items).count() // 3))
     assert by_id(decontaminate.find_contamination(docs, items)) == expected
     assert expected[0]["n_hit"] == 10
 
@@ -275,3 +276,16 @@ def test_rare_languages_are_learned_from_all_their_texts(spark):
     simhash.near_duplicates, quality_rules.text_statistics, simhash.keep_first])
 def test_empty_tables_give_no_rows(spark, operator):
     assert operator(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_rows_are_decontaminated_one_by_one(spark):
+    item, clean = " ".join(f"item{i}" for i in range(12)), "nothing to see here"
+    rows = [(1, item), (1, clean), (1, clean), (None, "x " + item), (None, clean), (None, None), (2, item), (2, item), (3, "")]
+    docs = spark.createDataFrame([(i, t, "a", "b", "c") for i, t in rows], "doc_id long, text string, key string, row string, id string")
+    items = spark.createDataFrame([("t", item)], "item_id string, text string")
+    kept = decontaminate.drop_contaminated(docs, items)
+    assert kept.columns == docs.columns
+    left = [(1, clean), (1, clean), (None, clean), (None, None), (3, "")]
+    assert sorted((r[:2] for r in kept.collect()), key=repr) == sorted(left, key=repr)
+    assert decontaminate.drop_contaminated(docs.limit(0), items).collect() == []
+    assert decontaminate.drop_contaminated(docs, items.limit(0)).count() == len(rows)
