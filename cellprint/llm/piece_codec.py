@@ -16,7 +16,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -111,9 +111,26 @@ class Pieces:
         ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), "<i4"))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of the ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    @cached_property
+    def text_bytes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Bytes of all ids, one after the other, with the start and size of each."""
+        size = np.array([len(t) for t in self.texts], np.int32)
+        return np.frombuffer(b"".join(self.texts), np.uint8), np.cumsum(size, dtype=np.int32) - size, size
+
+    def decode(self, lists: pa.ListArray) -> pa.StringArray:
+        """The text of each list of ids, without the space that encoding puts
+        before it; bytes that are no UTF-8 become U+FFFD."""
+        body, starts, sizes = self.text_bytes
+        ids = lists.flatten().to_numpy()
+        size = sizes[ids]
+        # Where each byte of the texts is found in ``body``.
+        upto = np.concatenate(([0], np.cumsum(size, dtype=np.int64)))
+        at = np.repeat((starts[ids] - upto[:-1]).astype(np.int32), size)
+        at += np.arange(len(at), dtype=np.int32)
+        flat = body[at].tobytes()
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+        cuts = upto[ends].tolist()
+        return pa.array([flat[a:b].decode("utf-8", "replace")[1:] for a, b in zip([0, *cuts], cuts)], pa.string())
 
 
 def load_pieces(model_path: str) -> Pieces:
@@ -175,9 +192,4 @@ def decode(encoded: DataFrame, ids: str = "piece_ids", into: str = "decoded",
     of that name. No ids, or null, give an empty text."""
     pieces = _shared(encoded.sparkSession, model_path)
 
-    def texts(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten().to_pylist()
-        ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)).tolist()
-        return pa.array([pieces.value.decode(flat[a:b]) for a, b in zip([0, *ends], ends)], pa.string())
-
-    return _mapped(encoded, ids, into, "string", texts)
+    return _mapped(encoded, ids, into, "string", lambda lists: pieces.value.decode(lists))
