@@ -7,6 +7,11 @@ assistant's words inside its span is found by rendering the turn with two
 different one-letter texts: the outputs agree before and after the letter. A
 template whose longer output does not start with the shorter one rewrites
 history; such conversations are flagged and get no mask.
+
+Long conversations are rendered in blocks, each after the few turns before it, so
+that the work grows with their length. If what the turns add in their blocks does
+not make up the output of the whole conversation, the template looks further back,
+and the conversation is rendered from its start turn by turn.
 """
 
 from __future__ import annotations
@@ -22,6 +27,9 @@ from pyspark.sql import functions as F
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
+#: Turns rendered together, and turns before them that the template gets to see.
+BLOCK_TURNS, CONTEXT_TURNS = 16, 2
+
 START, END = "<|im_start|>", "<|im_end|>"
 
 
@@ -47,20 +55,45 @@ def parse_marked(output: str) -> list[Turn]:
     return [(unescape(role), unescape(text)) for role, text in found]
 
 
-def render(turns: list[Turn], template: Template, learn_role: str) -> tuple[str, list[int], list[dict], bool]:
-    """Output, end of each turn's span, spans to learn from, and whether the
-    template rewrote history."""
-    output, ends, mask = template([]), [], []
-    for k, (role, _) in enumerate(turns):
-        longer = template(turns[:k + 1])
+def added_by_turns(turns: list[Turn], first: int, template: Template,
+                   learn_role: str) -> list[tuple[str, tuple[int, int] | None]] | None:
+    """What each turn from ``first`` on adds to the output, and where in it the
+    text to learn from lies; None where the template rewrites history."""
+    output, added = template(turns[:first]), []
+    for k in range(first, len(turns)):
+        longer, span = template(turns[:k + 1]), None
         if not longer.startswith(output):
-            return template(turns), [], [], True
-        if role == learn_role:
-            a, b = (template([*turns[:k], (role, probe)]) for probe in "ab")
+            return None
+        if turns[k][0] == learn_role:
+            a, b = (template([*turns[:k], (learn_role, probe)]) for probe in "ab")
             head = len(commonprefix((a, b)))
-            mask.append({"start": head, "end": len(longer) - (len(a) - head - 1)})
+            span = head - len(output), len(longer) - (len(a) - head - 1) - len(output)
+        added.append((longer[len(output):], span))
         output = longer
-        ends.append(len(output))
+    return added
+
+
+def render(turns: list[Turn], template: Template, learn_role: str) -> tuple[str, list[int], list[dict], bool]:
+    """Output, end of each turn's span, spans to learn from, and whether the
+    template rewrote history."""
+    output, start = template(turns), template([])
+    added = []
+    for low in range(0, len(turns), BLOCK_TURNS):
+        context = max(0, low - CONTEXT_TURNS)
+        block = added_by_turns(turns[context:low + BLOCK_TURNS], low - context, template, learn_role)
+        if block is None:
+            return output, [], [], True
+        added += block
+    if start + "".join(text for text, _ in added) != output:
+        added = added_by_turns(turns, 0, template, learn_role)
+        if added is None:
+            return output, [], [], True
+    ends, mask, at = [], [], len(start)
+    for text, span in added:
+        if span:
+            mask.append({"start": at + span[0], "end": at + span[1]})
+        at += len(text)
+        ends.append(at)
     return output, ends, mask, False
 
 
@@ -73,11 +106,14 @@ def format_conversations(rows: DataFrame, conv_id: str = "conv_id", turn: str =
 
     Rows are ordered by turn, equal turns by role and then text, null turns
     first; repeated rows are repeated turns. Null roles and texts count as
-    empty. Rows with a null id form one conversation. Other columns are ignored.
+    empty. Rows with a null id belong to no conversation: each is one of its own.
+    Other columns are ignored.
     """
-    grouped = rows.groupBy(F.col(conv_id).alias("id")).agg(F.sort_array(F.collect_list(F.struct(
+    alone = F.when(F.col(conv_id).isNull(), F.monotonically_increasing_id())
+    numbered = rows.withColumn("_alone", alone)
+    grouped = numbered.groupBy(F.col(conv_id).alias("id"), "_alone").agg(F.sort_array(F.collect_list(F.struct(
         F.col(turn).alias("turn"), F.coalesce(role, F.lit("")).alias("role"),
-        F.coalesce(text, F.lit("")).alias("text")))).alias("turns"))
+        F.coalesce(text, F.lit("")).alias("text")))).alias("turns")).drop("_alone")
     kind = grouped.schema["id"].dataType.simpleString()
     spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
