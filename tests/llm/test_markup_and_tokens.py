@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import pytest
 import sentencepiece
@@ -37,11 +38,30 @@ LONG_TEXT = " ".join(["A paragraph of the article, long enough to outweigh whate
     f"<div class='site-header'>Site</div><div class='content has-sidebar'><h1>Title</h1><p>Intro</p>{LONG}</div><div id='sidebar-2'>More</div>",
     f"<body><nav>Home</nav><div><h1><a href=/1>Title</a></h1><div class=share>Send</div><p>Intro</p><div>{LONG}</div></div><p>Imprint</p></body>",
     f"<body><div><a href=/>Home</a> <a href=/news>All the news</a></div><div><h1>Title</h1><p>Intro</p><div>{LONG}</div></div></body>",
+    f"<body><form action=/><div class=nav>Home</div><input><label>Search</label><div><h1>Title</h1><p>Intro</p><div>{LONG}</div></div></form></body>",
+    f"<body><nav>Home</nav><form>Search the site <button>Go</button></form><div class=widget><h1>Title</h1><p>Intro</p>{LONG}</div></body>",
+    f"<article><h1>Title</h1><p><label>Intro</label></p>{LONG}</article><div class=user-comments>{LONG}{LONG}</div>",
 ])
 def test_text_beside_the_longest_part_of_an_article_stays(page):
     assert page_text.main_text(page) == f"Title Intro {LONG_TEXT}"
 
 
+def test_content_lines_tell_an_article_from_a_long_form():
+    options = "".join(f"<p><b>x{i}</b> <i>yes</i> <b>no</b></p>" for i in range(60))
+    page = f"<body><form>{options}</form><div>{LONG}</div></body>"
+    assert page_text.main_text(page) == LONG_TEXT
+
+
+def test_time_grows_with_the_length_of_nested_pages():
+    pages = ["<div>" * n + "<blockquote>x</b></i>" * n for n in (4_000, 16_000)]
+    spent = []
+    for page in pages:
+        start = time.process_time()
+        assert page_text.main_text(page).count("x") == page.count("x")
+        spent.append(time.process_time() - start)
+    assert spent[1] < 10 * spent[0] + 1
+
+
 def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, "<p>x y</p>", "old"), (2, None, None)], "page_id long, html string, text string")
     got = page_text.extract_text(pages)
@@ -71,6 +91,29 @@ def test_templates_that_rewrite_history_are_flagged():
     assert chat_format.render([("user", "a"), ("assistant", "b")], last_only, "assistant") == ("(a)[b]", [], [], True)
 
 
+def test_long_conversations_are_rendered_in_linear_time():
+    turns = [("user" if k % 3 else "assistant", f"turn {k} <|im_end|>") for k in range(4_000)]
+    spent = []
+    for n in (1_000, 4_000):
+        start = time.process_time()
+        output, ends, mask, rewrites = chat_format.render(turns[:n], chat_format.marked_turns, "assistant")
+        spent.append(time.process_time() - start)
+        assert output == chat_format.marked_turns(turns[:n]) and not rewrites
+        assert [output[a:b] for a, b in zip([0, *ends], ends)] == [chat_format.marked_turns([t]) for t in turns[:n]]
+        assert [chat_format.unescape(output[m["start"]:m["end"]]) for m in mask] == [t for r, t in turns[:n] if r == "assistant"]
+    assert spent[1] < 10 * spent[0] + 1
+
+
+def test_templates_that_look_far_back_are_rendered_whole():
+    turns = [("assistant", str(k)) for k in range(60)]
+    numbered = lambda turns: "<s>" + "".join(f"{k}:{text};" for k, (_, text) in enumerate(turns))
+    output, ends, mask, rewrites = chat_format.render(turns, numbered, "assistant")
+    assert (output, rewrites, len(ends)) == (numbered(turns), False, 60)
+    assert [output[m["start"]:m["end"]] for m in mask] == [t for _, t in turns]
+    cut = lambda turns: "".join(t for _, t in turns[-40:])  # forgets what lies further back
+    assert chat_format.render(turns, cut, "assistant") == (cut(turns), [], [], True)
+
+
 def test_counts_after_edits_equal_a_full_count(spark):
     rng = random.Random(1)
     alphabet = ["word", " ", " ", "  ", "\n", "é", "12", "!?", "'s", "日本"]
