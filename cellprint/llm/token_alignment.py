@@ -26,6 +26,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -273,11 +274,12 @@ def _blocks(docs: DataFrame, aligner) -> DataFrame:
         for batch in batches:
             types = [batch.column(0).type, *[pa.int64()] * 4, pa.string(), pa.int32()]
             kind = pa.struct(list(zip(names, types)))
-            texts = batch.column(1).to_pylist()
-            part = np.cumsum([len(t or "") for t in texts]) // BLOCK_BYTES
+            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+            part = np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES
             bounds = np.flatnonzero(np.diff(part, prepend=-1, append=-1)).tolist()
             for low, high in zip(bounds, bounds[1:]):
-                row = aligner.value.block(batch.column(0).slice(low, high - low), texts[low:high], kind)
+                ids, texts = (column.slice(low, high - low) for column in batch.columns)
+                row = aligner.value.block(ids, texts.to_pylist(), kind)
                 yield pa.RecordBatch.from_arrays(row, ["docs", "windows", "sizes", "links", "pairs", "n_docs"])
 
     return docs.mapInArrow(of_batches, _BLOCK.format(id=docs.schema["id"].dataType.simpleString()))
