@@ -76,14 +76,19 @@ def combined_reports(spark: SparkSession, path: str) -> DataFrame:
                   "lon double, lat double, ncci_list string, ncrsrp_list string")
 
 
-def fp_prebuilt(spark: SparkSession, path: str) -> DataFrame:
-    """A fingerprint file as ``export-fingerprints`` writes it. Short lines keep
-    nulls, which the parser flags as invalid."""
-    f = with_fields(spark.read.text(path), "value", drop_trailing_empty=False)
+def fingerprint_fields(lines: DataFrame, line_col: str) -> DataFrame:
+    """The five text fields of fingerprint lines. Short lines keep nulls, which
+    the parser flags as invalid."""
+    f = with_fields(lines, line_col, drop_trailing_empty=False)
     names = ["objid", "lonlat", "scrsrp_avg", "ncci_list", "ncrsrp_list"]
     return f.select(*[F.get("f", F.lit(i)).alias(name) for i, name in enumerate(names)])
 
 
+def fp_prebuilt(spark: SparkSession, path: str) -> DataFrame:
+    """A fingerprint file as ``export-fingerprints`` writes it."""
+    return fingerprint_fields(spark.read.text(path), "value")
+
+
 def region_cells(spark: SparkSession, path: str) -> DataFrame:
     """Cells of the main region with their city."""
     return _typed(spark, path, "objid string, city string")
