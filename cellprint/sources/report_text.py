@@ -23,8 +23,8 @@ REPORT13_COLUMNS = [
     ("timestamp_ms", "bigint"), ("s1apid", "string"), ("host", "string"),
     ("cover_type", "string"), ("region_name", "string"),
 ]
-
-
+#: Columns that a line must have a number for.
+_REQUIRED = [name for name, kind in REPORT13_COLUMNS if kind != "string"]
 # Text of a required number: decimals with white space around them, event times without.
 _NUMBERS = {
     "double": r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$",
@@ -48,15 +48,27 @@ def parse_report13(lines: DataFrame, sep: str = ",") -> DataFrame:
     return valid.select(*cols)
 
 
+def _typed_report13(lines: DataFrame, line_col: str, sep: str) -> tuple[DataFrame, DataFrame]:
+    """(13-field lines with their typed columns, all others). A number that is
+    missing or malformed is null."""
+    valid, bad = split_by_arity(lines, REPORT13_FIELDS, line_col=line_col, sep=sep)
+    return valid.select(*lines.columns, *[
+        (F.col("f")[i] if typ == "string" else F.when(
+            F.col("f")[i].rlike(_NUMBERS[typ]), F.regexp_replace(F.col("f")[i], r"\s", "").try_cast(typ))).alias(name)
+        for i, (name, typ) in enumerate(REPORT13_COLUMNS)]), bad
+
+
 def usable_report13(lines: DataFrame, line_col: str = "line", sep: str = ",") -> DataFrame:
     """Typed 13-column rows, after the other columns of ``lines``, of the lines
     whose five numbers are all there and well formed. Texts stay as given."""
-    valid, _ = split_by_arity(lines, REPORT13_FIELDS, line_col=line_col, sep=sep)
-    typed = valid.select(*[c for c in lines.columns if c != line_col], *[
-        (F.col("f")[i] if typ == "string" else F.when(
-            F.col("f")[i].rlike(_NUMBERS[typ]), F.regexp_replace(F.col("f")[i], r"\s", "").try_cast(typ))).alias(name)
-        for i, (name, typ) in enumerate(REPORT13_COLUMNS)])
-    return typed.dropna(subset=[name for name, typ in REPORT13_COLUMNS if typ != "string"])
+    return _typed_report13(lines, line_col, sep)[0].drop(line_col).dropna(subset=_REQUIRED)
+
+
+def unusable_report13(lines: DataFrame, line_col: str = "line", sep: str = ",") -> DataFrame:
+    """The lines that ``usable_report13`` drops, as they came."""
+    typed, bad = _typed_report13(lines, line_col, sep)
+    lacking = typed.where(" OR ".join(f"{name} IS NULL" for name in _REQUIRED))
+    return lacking.select(*lines.columns).unionByName(bad.select(*lines.columns))
 
 
 def read_report13(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
