@@ -55,10 +55,10 @@ def _count_until_closed(key: tuple, frames: Iterator[pd.DataFrame], state: Group
         ids, strengths, copies, has_null = state.get
         counts = dict(zip(zip(ids, strengths), copies))
     for frame in frames:
-        has_null = has_null or bool(frame["null_id"].any())
-        heard = frame[frame["id"].notna()]
-        for entry in zip(heard["id"], heard["strength"]):
-            counts[entry] = counts.get(entry, 0) + 1
+        for ncci, strength, null_id in zip(frame["id"], frame["strength"], frame["null_id"]):
+            has_null = has_null or bool(null_id)
+            if ncci is not None:
+                counts[ncci, strength] = counts.get((ncci, strength), 0) + 1
     state.update(([i for i, _ in counts], [float(s) for _, s in counts], [int(n) for n in counts.values()], has_null))
     state.setTimeoutTimestamp(max(int(key[2]) + OPEN_MS, state.getCurrentWatermarkMs() + 1))
 
