@@ -12,7 +12,7 @@ def _to_smallest(links: DataFrame) -> DataFrame:
     """(node, other) links with low, the smallest of the node and its others."""
     low = links.groupBy("node").agg(F.min("other").alias("low")).select(
         F.col("node").alias("of"), F.least("node", "low").alias("low"))
-    return links.join(low, F.col("node") == F.col("of")).select("node", "other", "low")
+    return links.join(low.hint("merge"), F.col("node") == F.col("of")).select("node", "other", "low")
 
 
 def _contract(links: DataFrame) -> DataFrame:
@@ -34,7 +34,8 @@ def components(links: DataFrame) -> DataFrame:
 
     Each round reads the links it wrote before and contracts every component;
     the rounds grow with the logarithm of the longest path. No neighbour list
-    is ever collected: hubs are handled by aggregates and joins.
+    is ever collected: hubs are handled by aggregates and merge joins, none of
+    which gathers a table in the driver.
     """
     now = saved(
         links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))

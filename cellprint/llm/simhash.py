@@ -12,6 +12,9 @@ positions with their values. Within a list the shared bytes of a pair are
 tallied; the pair is kept once, in the list of its first shared positions, and
 verified by counting differing bits. Copies share a fingerprint and enter the
 index once.
+
+Every table joined here grows with the corpus. Merge joins keep them all on the
+executors, where a broadcast would first gather one in the driver's memory.
 """
 
 from __future__ import annotations
@@ -82,7 +85,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
              for s in range(256)]
     return (
         index.alias("l").join(
-            index.alias("r"),
+            index.alias("r").hint("merge"),
             (F.col("l.choice") == F.col("r.choice")) & (F.col("l.bytes") == F.col("r.bytes"))
             & (F.col("l.fp") < F.col("r.fp")) & (F.bit_count(differ) <= max_bits)
             & (F.get(F.lit(first), shared) == F.col("l.choice")))
@@ -104,12 +107,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     prints = saved(fingerprints(docs, doc_id, text, shingle_words), "fingerprints")
     firsts = prints.groupBy("fp").agg(F.min("id").alias("first_id"))
     roots = components(near_links(prints.select("fp").distinct(), max_bits))
-    linked = firsts.join(roots, F.col("fp") == F.col("node")).select("fp", "root", "first_id")
+    linked = firsts.join(roots.hint("merge"), F.col("fp") == F.col("node")).select("fp", "root", "first_id")
     named = linked.groupBy(F.col("root").alias("named")).agg(F.min("first_id").alias("group_id"))
-    of_linked = linked.join(named, F.col("root") == F.col("named")).select(F.col("fp").alias("linked_fp"), "group_id")
-    by_print = firsts.join(of_linked, F.col("fp") == F.col("linked_fp"), "left").select(
+    of_linked = linked.join(named.hint("merge"), F.col("root") == F.col("named")).select(F.col("fp").alias("linked_fp"), "group_id")
+    by_print = firsts.join(of_linked.hint("merge"), F.col("fp") == F.col("linked_fp"), "left").select(
         F.col("fp").alias("of_fp"), F.coalesce("group_id", "first_id").alias("component_id"))
-    return prints.join(by_print, F.col("fp") == F.col("of_fp"), "left").select(
+    return prints.join(by_print.hint("merge"), F.col("fp") == F.col("of_fp"), "left").select(
         F.col("id").alias(doc_id), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
