@@ -4,9 +4,10 @@ test items.
 Every run of ``window`` consecutive item words (a shorter item is one run) is a
 window. The distinct windows of all items form a hash set that is broadcast;
 each document's windows are looked up in it, and a hit is verified word by
-word, so a hash collision never marks a document. Only hits are shuffled, never
-text. A set of more than ``MAX_BROADCAST_WINDOWS`` windows is broadcast in parts
-of about that size, and the documents are scanned once for each.
+word, so a hash collision never marks a document. Only hits are grouped and
+shuffled, never text. A set of more than ``MAX_BROADCAST_WINDOWS`` windows is
+broadcast in parts of about that size, one after the other, and the documents are
+scanned once for each.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellprint.llm.store import saved
 from cellprint.llm.words import alnum_words, covered_words, window_hash
 
 WINDOW = 10
@@ -61,8 +63,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
     words = docs.select(F.col(doc_id).alias("id"), alnum_words(F.col(text)).alias("w"))
     at = F.col("at")
     # Each word position is a row only inside the scan stage: positions without
-    # a hit are dropped right after the lookup. Position 0 stays, so every
-    # document reaches the result.
+    # a hit are dropped right after the lookup, and so are the words of the others,
+    # which the aggregate would otherwise hold once per hit. Position 0 stays, so
+    # every document reaches the result.
     places = words.select("id", "w", F.posexplode_outer("w").alias("at", "word")).select(
         "id", "w", "at", F.inline(F.array(*[
             F.struct(F.lit(n).alias("len"), window_hash(F.col("w"), at, n).alias("hash"))
@@ -72,13 +75,17 @@ def find_contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id"
                     (F.col("hash") == F.col("win_hash")) & (F.col("len") == F.col("win_len"))
                     & (F.expr("slice(w, at + 1, len)") == F.col("win_words")), "left")
         .where(F.col("win_hash").isNotNull() | at.isNull() | (at == 0))
+        .select("id", F.size("w").alias("size"), F.when(F.col("win_hash").isNotNull(), F.struct("at", "len")).alias("span"),
+                "win_items")
         for part in range(parts)]
+    if parts > 1:  # so that executors hold one part at a time
+        scans = [saved(scan, "window-hits") for scan in scans]
     return (
         reduce(DataFrame.unionByName, scans)
         .groupBy(F.col("id").alias(doc_id))
         .agg(
-            F.max(F.size("w")).cast("long").alias("n_words"),
-            F.sort_array(F.collect_set(F.when(F.col("win_hash").isNotNull(), F.struct("at", "len")))).alias("spans"),
+            F.max("size").cast("long").alias("n_words"),
+            F.sort_array(F.collect_set("span")).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_set("win_items")))).alias("item_ids"),
         )
         .select(doc_id, "n_words", covered_words(F.col("spans")).alias("n_hit"),

@@ -3,7 +3,7 @@ tests."""
 
 from __future__ import annotations
 
-from cellprint.llm import components, simhash
+from cellprint.llm import components, decontaminate, simhash
 
 
 def plan_of(df) -> str:
@@ -18,3 +18,15 @@ def test_near_duplicates_broadcast_no_table(spark):
     assert sorted(r["component_id"] for r in found.collect()) == [1, 1, 3]
     for df in (links, found, components.components(links), components._contract(links.toDF("other", "node"))):
         assert "BroadcastHashJoin" not in plan_of(df)
+
+
+def test_words_are_dropped_before_hits_are_grouped(spark, monkeypatch):
+    text = "one two three four five six seven eight nine ten eleven"
+    docs = spark.createDataFrame([(1, text), (2, "other"), (3, None)], "doc_id long, text string")
+    items = spark.createDataFrame([("x", text), ("y", "other")], "item_id string, text string")
+    found = decontaminate.find_contamination(docs, items)
+    assert "max(size(" not in plan_of(found)
+    rows = sorted(map(tuple, found.collect()))
+    assert rows == [(1, 11, 11, 1, ["x"]), (2, 1, 1, 1, ["y"]), (3, 0, 0, 0, [])]
+    monkeypatch.setattr(decontaminate, "MAX_BROADCAST_WINDOWS", 1)
+    assert sorted(map(tuple, decontaminate.find_contamination(docs, items).collect())) == rows
