@@ -132,5 +132,5 @@ def keep_first(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **op
         near_duplicates(keyed, "key", "body", **options).groupBy("key", "component_id").agg(F.count("*").alias("n"))
         .where(~first | (F.col("n") > 1)).select(F.col("key").alias("of"), first.alias("first")), "copies")
     rows, same = keyed.select("row", "key"), F.col("key") == F.col("of")
-    once = rows.join(copies.where("first"), same, "left_semi").dropDuplicates(["key"])
-    return rows.join(copies, same, "left_anti").unionByName(once).select("row.*")
+    once = rows.join(copies.where("first").hint("merge"), same, "left_semi").dropDuplicates(["key"])
+    return rows.join(copies.hint("merge"), same, "left_anti").unionByName(once).select("row.*")

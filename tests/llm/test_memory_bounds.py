@@ -30,3 +30,10 @@ def test_words_are_dropped_before_hits_are_grouped(spark, monkeypatch):
     assert rows == [(1, 11, 11, 1, ["x"]), (2, 1, 1, 1, ["y"]), (3, 0, 0, 0, [])]
     monkeypatch.setattr(decontaminate, "MAX_BROADCAST_WINDOWS", 1)
     assert sorted(map(tuple, decontaminate.find_contamination(docs, items).collect())) == rows
+
+
+def test_one_row_of_each_group_is_kept_without_a_broadcast(spark):
+    docs = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e"), (3, "f g")], "doc_id long, text string")
+    kept = simhash.keep_first(docs)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+    assert "BroadcastHashJoin" not in plan_of(kept)
