@@ -38,6 +38,8 @@ from cellprint.llm.store import saved
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text that one block of documents holds; a longer document is a block of its own.
 BLOCK_BYTES = 1_200_000
+#: Blocks that are written to one file, and so read back at once.
+BLOCKS_PER_FILE = 4
 #: Text of a block that is encoded and cut into windows at a time.
 PART_BYTES = 300_000
 #: Windows that a worker remembers before it starts afresh.
@@ -287,26 +289,25 @@ def _blocks(docs: DataFrame, aligner) -> DataFrame:
 
 def _with_sums(blocks: DataFrame) -> DataFrame:
     """Documents of the blocks with the sums over their links. ``found`` has, for
-    each pair of the block, its count and whether no pair of its A id has more."""
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                docs, windows, sizes, links, counts, best = (c[row].values for c in batch.columns)
-                ends = np.cumsum(docs.field("n_windows").to_numpy(zero_copy_only=False))
-                links, windows = (x.to_numpy(zero_copy_only=False) for x in (links, windows))
-                upto = np.cumsum(sizes.to_numpy(zero_copy_only=False))
-                sums = []
-                for values in (best, counts):
-                    of_links = np.concatenate(([0], np.cumsum(values.to_numpy(zero_copy_only=False)[links])))
-                    of_windows = np.diff(of_links[upto], prepend=0)
-                    sums.append(np.diff(np.concatenate(([0], np.cumsum(of_windows[windows])))[ends], prepend=0))
-                yield pa.RecordBatch.from_arrays(
-                    [*docs.flatten()[:-1], *(pa.array(x, pa.int64()) for x in sums)],
-                    [*(f.name for f in docs.type)][:-1] + ["n_best", "count_sum"])
+    each pair of the block, its count and whether no pair of its A id has more.
+    Each block is a group, so that a worker holds one at a time."""
+    def of_block(block: pa.Table) -> pa.Table:
+        docs, windows, sizes, links, counts, best = (c[0].values for c in block.columns[1:])
+        ends = np.cumsum(docs.field("n_windows").to_numpy(zero_copy_only=False))
+        links, windows = (x.to_numpy(zero_copy_only=False) for x in (links, windows))
+        upto = np.cumsum(sizes.to_numpy(zero_copy_only=False))
+        sums = []
+        for values in (best, counts):
+            of_links = np.concatenate(([0], np.cumsum(values.to_numpy(zero_copy_only=False)[links])))
+            of_windows = np.diff(of_links[upto], prepend=0)
+            sums.append(np.diff(np.concatenate(([0], np.cumsum(of_windows[windows])))[ends], prepend=0))
+        return pa.Table.from_arrays([*docs.flatten()[:-1], *(pa.array(x, pa.int64()) for x in sums)],
+                                    [*(f.name for f in docs.type)][:-1] + ["n_best", "count_sum"])
 
     doc = blocks.select(F.inline("docs")).drop("n_windows").schema
     out = doc.add("n_best", "long").add("count_sum", "long")
-    return blocks.select("docs", "windows", "sizes", "links", "found.count", "found.best").mapInArrow(of_batches, out)
+    return blocks.select("block", "docs", "windows", "sizes", "links", "found.count", "found.best").groupBy(
+        "block").applyInArrow(of_block, out)
 
 
 def align_tokens(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", byte_bpe: str | None = None,
@@ -325,7 +326,8 @@ def align_tokens(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", by
     """
     aligner = _shared(docs.sparkSession, byte_bpe, piece_model)
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    blocks = saved(_blocks(rows, aligner).withColumn("block", F.monotonically_increasing_id()), "token-blocks")
+    blocks = _blocks(rows, aligner).withColumn("block", F.monotonically_increasing_id())
+    blocks = saved(blocks, "token-blocks", BLOCKS_PER_FILE)
     listed = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "n_docs")).alias("at", "p")).select(
         "block", "at", F.col("p.pairs").alias("pair"), F.col("p.n_docs").alias("n"))
     counts = listed.groupBy(F.col("pair").alias("counted")).agg(F.sum("n").alias("count"))

@@ -3,7 +3,9 @@ tests."""
 
 from __future__ import annotations
 
-from cellprint.llm import components, decontaminate, simhash
+from pyspark.sql import functions as F
+
+from cellprint.llm import components, decontaminate, simhash, store, token_alignment
 
 
 def plan_of(df) -> str:
@@ -37,3 +39,20 @@ def test_one_row_of_each_group_is_kept_without_a_broadcast(spark):
     kept = simhash.keep_first(docs)
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
     assert "BroadcastHashJoin" not in plan_of(kept)
+
+
+def test_few_blocks_of_aligned_texts_are_read_at_once(spark, monkeypatch):
+    kept = []
+
+    def saved(*args):
+        kept.append(store.saved(*args))
+        return kept[-1]
+
+    monkeypatch.setattr(token_alignment, "saved", saved)
+    monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 10)
+    docs = spark.createDataFrame([(i, f"some text of number {i}") for i in range(30)], "doc_id long, text string").coalesce(1)
+    found = token_alignment.align_tokens(docs)
+    assert sorted(r["doc_id"] for r in found.collect()) == list(range(30))
+    assert kept[0].groupBy(F.input_file_name()).count().agg(F.max("count"), F.sum("count")).first() == (4, 30)
+    # Each block is handed to Python as a group of its own, not in one batch with others.
+    assert "FlatMapGroupsInArrow" in plan_of(found)
