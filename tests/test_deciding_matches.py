@@ -6,8 +6,9 @@ import time
 
 from pyspark.sql import functions as F
 
+from cellprint.functions.scoring import report_entries, similarities, similarity
 from cellprint.operators.densest_grid import densest_grid
-from cellprint.operators.matching import deciding_sets, with_ids
+from cellprint.operators.matching import deciding_sets, in_groups, with_ids
 
 FINGERPRINT = ("objid string, fp_lon double, fp_lat double, lonlat string, lon_e4 int, lat_e4 int, fp_scrsrp double,"
                " fp_map map<string,double>")
@@ -39,3 +40,23 @@ def test_time_of_an_answer_does_not_grow_with_the_square_of_its_matches(spark):
         # Squares of five positions, but for the first four and the last.
         assert answer["n_members"] == n - 5
         assert time.monotonic() - began < 20
+
+
+def test_reports_of_one_set_are_scored_together(spark):
+    neighbours = "array<struct<ncci:string,ncrsrp:double,n:int>>"
+    rows = [("r0", "c", 50.0, [("b", 30.0, 2), ("a", 31.5, 1)]), ("r1", "c", None, [("a", 1.0, 1), ("b", 2.0, 1)]),
+            ("r2", "c", 44.0, [("a", 20.0, 1), ("a", 25.0, 1), ("b", None, 1)]), ("r3", "c", 41.0, [("a", 9.0, 1), ("b", 8.0, 3)])]
+    reports = with_ids(spark.createDataFrame(rows, f"id string, objid string, scrsrp double, neighbours {neighbours}"))
+    entries = report_entries(F.col("neighbours"), F.col("_ids")).alias("entries")
+    groups = in_groups(reports, ["id"], ["id", "scrsrp", entries], parts=1)
+    assert groups.count() == 1
+    fps = [[(40.0, 30.0, 20.0), (41.0, 9.5, 8.0)], [(50.0, 31.0, 30.0)]]  # serving strength, a, b
+    literal = F.array(*[F.array(*[F.array(*map(F.lit, fp)) for fp in position]) for position in fps])
+    one = lambda fp: similarity(F.col("scrsrp"), fp[0], F.col("neighbours"), F.create_map(F.lit("a"), fp[1], F.lit("b"), fp[2]))
+    wanted = {r["id"]: r["s"] for r in reports.select(
+        "id", F.transform(literal, lambda p: F.transform(p, one)).alias("s")).collect()}
+    for smallest in (False, True):
+        found = groups.select("reports.id", similarities(F.col("reports.scrsrp"), F.col("reports.entries"), literal, smallest).alias("s"))
+        least = lambda p: min((x for x in p if x is not None), default=None)
+        assert {i: s for r in found.collect() for i, s in zip(r["id"], r["s"])} == {
+            i: [least(p) for p in s] if smallest else s for i, s in wanted.items()}
