@@ -6,8 +6,8 @@ import time
 
 from pyspark.sql import functions as F
 
-from cellprint.functions.scoring import report_entries, similarities, similarity
-from cellprint.operators.densest_grid import densest_grid
+from cellprint.functions.scoring import report_entries, score_counts, similarities, similarity
+from cellprint.operators.densest_grid import densest_counted, densest_grid
 from cellprint.operators.matching import deciding_sets, in_groups, with_ids
 
 FINGERPRINT = ("objid string, fp_lon double, fp_lat double, lonlat string, lon_e4 int, lat_e4 int, fp_scrsrp double,"
@@ -60,3 +60,28 @@ def test_reports_of_one_set_are_scored_together(spark):
         least = lambda p: min((x for x in p if x is not None), default=None)
         assert {i: s for r in found.collect() for i, s in zip(r["id"], r["s"])} == {
             i: [least(p) for p in s] if smallest else s for i, s in wanted.items()}
+
+
+def test_scores_of_a_position_are_counted_where_the_pairs_are(spark):
+    # 300 reports and 1,200 fingerprints at three positions: more pairs than one step scores.
+    report = "transform(sequence(0, 299), i -> cast(i % 30 as double))"
+    entries = "transform(sequence(0, 299), i -> array(struct(1L as at, cast(i % 7 as double) as strength, 1D as copies)))"
+    fps = "transform(sequence(0, 2), p -> transform(sequence(1, 200 * (p + 1)), i -> array(i % 9 + p / 2D, i % 5 + 0D)))"
+    one = spark.range(1).select(F.expr(report).alias("s"), F.expr(entries).alias("e"), F.expr(fps).alias("f"))
+    got = one.select("s", "e", "f", score_counts(F.col("s"), F.col("e"), F.col("f")).alias("n"),
+                     similarities(F.col("s"), F.col("e"), F.col("f"), True).alias("least")).first()
+    for serving, entry, counts, least in zip(got["s"], got["e"], got["n"], got["least"]):
+        scores = [[((serving - a) ** 2 + (entry[0]["strength"] - b) ** 2) ** 0.5 for a, b in place] for place in got["f"]]
+        assert counts == [len({round(x, 6) for x in place}) for place in scores]
+        assert least == [min(place) for place in scores]
+
+
+def test_counted_members_give_the_answer_of_their_scores(spark):
+    # Two squares of three members each, one of two, and a position that is missing.
+    places = [("a", 1020000, 250000, 1), ("b", 1020001, 250001, 2), ("c", 1030000, 250000, 3), ("d", 1040000, 250000, 2), ("e", None, None, 9)]
+    one = lambda rows, last: spark.createDataFrame(
+        [(1, rows), (2, []), (3, None)], f"id int, members array<struct<lonlat:string,lon_e4:int,lat_e4:int,{last}>>")
+    scored = [(*place, float(score)) for *place, n in places for score in range(n)]
+    wanted = densest_grid(one(scored, "score:double"), ["id"], "keep").orderBy("id").collect()
+    assert densest_counted(one(places, "n:bigint"), ["id"]).orderBy("id").collect() == wanted
+    assert wanted[0]["n_members"] == 6
