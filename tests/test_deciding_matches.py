@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import time
 
 from pyspark.sql import functions as F
 
 from cellprint.functions.scoring import report_entries, score_counts, similarities, similarity
-from cellprint.operators.densest_grid import densest_counted, densest_grid
+from cellprint.operators.densest_grid import densest_counted, densest_grid, densest_of_groups
 from cellprint.operators.matching import deciding_sets, in_groups, with_ids
 
 FINGERPRINT = ("objid string, fp_lon double, fp_lat double, lonlat string, lon_e4 int, lat_e4 int, fp_scrsrp double,"
@@ -85,3 +86,25 @@ def test_counted_members_give_the_answer_of_their_scores(spark):
     wanted = densest_grid(one(scored, "score:double"), ["id"], "keep").orderBy("id").collect()
     assert densest_counted(one(places, "n:bigint"), ["id"]).orderBy("id").collect() == wanted
     assert wanted[0]["n_members"] == 6
+
+
+def test_groups_of_reports_are_answered_like_single_reports(spark):
+    deal = random.Random(7)
+    groups, members = [], []
+    for group in range(60):
+        # Few different strengths, so that many scores are equal.
+        places = [(f"{lon}-{lat}", lon, lat, [[deal.choice([40.0, 41.0]), deal.choice([20.0, 22.0])] for _ in range(deal.randint(1, 3))])
+                  for lon, lat in {(deal.randint(0, 11), deal.randint(0, 6)) for _ in range(group % 9)}]
+        reports = [((f"{group}/{i}",), deal.choice([40.0, 43.0, None]), [(1, deal.choice([20.0, 21.0]), 2.0)]) for i in range(1 + group % 4)]
+        groups.append((reports, places or None))
+        for (key,), serving, [(_, strength, copies)] in reports:
+            score = lambda fp: None if serving is None else ((serving - fp[0]) ** 2 + copies * (strength - fp[1]) ** 2) ** 0.5
+            members.append((key, [(*place, score(fp)) for *place, fps in places for fp in fps]))
+    place = "lonlat:string,lon_e4:int,lat_e4:int"
+    report = "key:struct<id:string>,scrsrp:double,entries:array<struct<at:bigint,strength:double,copies:double>>"
+    together = spark.createDataFrame(groups, f"reports array<struct<{report}>>, matches array<struct<{place},fps:array<array<double>>>>")
+    single = spark.createDataFrame(members, f"id string, members array<struct<{place},score:double>>")
+    for ties in ("keep", "collapse"):
+        wanted = densest_grid(single, ["id"], ties).orderBy("id").collect()
+        assert densest_of_groups(together, ["id"], ties).orderBy("id").collect() == wanted
+        assert len({r["n_members"] for r in wanted}) >= 4
