@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cellprint.functions.scoring import report_entries, score_counts, similarities, similarity
 from cellprint.operators.densest_grid import densest_counted, densest_grid, densest_of_groups
-from cellprint.operators.matching import deciding_sets, in_groups, with_ids
+from cellprint.operators.matching import candidate_pairs, deciding_sets, in_groups, pair_blocks, with_ids
+from cellprint.plans.locate import report_columns, scored_pairs
 
 FINGERPRINT = ("objid string, fp_lon double, fp_lat double, lonlat string, lon_e4 int, lat_e4 int, fp_scrsrp double,"
                " fp_map map<string,double>")
@@ -108,3 +109,21 @@ def test_groups_of_reports_are_answered_like_single_reports(spark):
         wanted = densest_grid(single, ["id"], ties).orderBy("id").collect()
         assert densest_of_groups(together, ["id"], ties).orderBy("id").collect() == wanted
         assert len({r["n_members"] for r in wanted}) >= 4
+
+
+def test_pairs_of_a_busy_set_are_scored_in_small_blocks(spark):
+    fps = spark.range(600).select(
+        F.lit("c").alias("objid"), (F.col("id") / 1e4).alias("fp_lon"), F.lit(25.0).alias("fp_lat"), F.col("id").cast("string").alias("lonlat"),
+        F.lit(0).alias("lon_e4"), F.lit(0).alias("lat_e4"), (F.col("id") % 50).cast("double").alias("fp_scrsrp"),
+        F.create_map(F.lit("n"), F.lit(2.5), F.lit("m"), (F.col("id") % 7).cast("double")).alias("fp_map"))
+    reports = with_ids(spark.range(400).select(
+        "id", F.lit("c").alias("objid"), (F.col("id") % 40).cast("double").alias("scrsrp"),
+        F.expr("array(named_struct('ncci', 'n', 'ncrsrp', 4.5D, 'n', 2), named_struct('ncci', 'm', 'ncrsrp', 3D, 'n', 1))").alias("neighbours")))
+    blocks = pair_blocks(reports, fps, ["id"], report_columns(["id"]))
+    assert blocks.select(F.max(F.size("reports") * F.size("matches"))).first()[0] <= 2500
+    one = similarity(F.col("scrsrp"), F.col("fp_scrsrp"), F.col("neighbours"), F.col("fp_map"))
+    columns = ["id", "fp_lon", "fp_lat", "lonlat"]
+    wanted = candidate_pairs(reports, fps).select(*columns, F.round(one, 9).alias("score"))
+    found = scored_pairs(reports, fps, ["id"]).select(*columns, F.round("score", 9).alias("score"))
+    assert found.count() == 400 * 600
+    assert found.exceptAll(wanted).isEmpty()
