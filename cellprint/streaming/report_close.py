@@ -7,7 +7,8 @@ change again, and its state is dropped: the state holds the reports of about a d
 however long the stream runs. Later rows go to a side table as they came.
 
 The state counts equal neighbours instead of listing them, so copies of a row don't
-lengthen it. The clock is the time of loading and not that of the events: one phone
+lengthen it. Reports with an event in the same hour share some states, each a table of
+counts, so that Python is called once for many reports. The clock is the time of loading and not that of the events: one phone
 whose clock runs ahead would otherwise close the reports of all others early.
 
 When the input ends, ``close`` moves the clock past all reports. It adds a last row to
@@ -20,6 +21,8 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,8 +34,15 @@ from cellprint.operators.reports import REPORT_KEY, neighbour_entry, with_trunca
 OPEN_MS = 24 * 3600 * 1000
 #: Later than any report, and still a time that Arrow and pandas can hold.
 END = "2250-01-01"
-_COUNTS = "ncci array<string>, ncrsrp array<double>, n_copies array<bigint>, has_null boolean"
+HOUR_MS = 3600 * 1000
+#: States that the reports of one hour are dealt into.
+STATES_OF_HOUR = 16
 _KEYS = "objid string, scrsrp double, timestamp_ms bigint, s1apid string, lon4 string, lat4 string"
+_COUNTS = "ncci array<string>, ncrsrp array<double>, n_copies array<bigint>, has_null boolean"
+_COUNTED = pa.schema([
+    ("objid", pa.string()), ("scrsrp", pa.float64()), ("timestamp_ms", pa.int64()), ("s1apid", pa.string()),
+    ("lon4", pa.string()), ("lat4", pa.string()), ("ncci", pa.string()), ("ncrsrp", pa.float64()),
+    ("n_copies", pa.int64()), ("has_null", pa.bool_())])
 
 
 def loaded_late() -> Column:
@@ -40,42 +50,57 @@ def loaded_late() -> Column:
     return F.coalesce(F.unix_micros("loaded_at") > (F.col("timestamp_ms") + OPEN_MS) * 1000, F.lit(False))
 
 
+def _stored(counts: pa.Table) -> bytes:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, counts.schema) as writer:
+        writer.write_table(counts)
+    return out.getvalue().to_pybytes()
+
+
 def _count_until_closed(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Counts a report's neighbours in its state; gives the report when it closes."""
+    """Counts the neighbours of some reports of one hour in their state; gives each
+    report when it closes."""
+    if key[0] is None or pd.isna(key[0]):  # the row that ends the input, or one without a time
+        return
+    counts = [pa.ipc.open_stream(bytes(state.get[0])).read_all()] if state.exists else []
     if state.hasTimedOut:
-        ids, strengths, copies, has_null = state.get
+        over = pc.less(pc.add(counts[0]["timestamp_ms"], OPEN_MS), state.getCurrentWatermarkMs())
+        closed = counts[0].filter(over).group_by(REPORT_KEY, use_threads=False).aggregate(
+            [("ncci", "list"), ("ncrsrp", "list"), ("n_copies", "list"), ("has_null", "max")])
+        names = [*REPORT_KEY, "ncci_list", "ncrsrp_list", "n_copies_list", "has_null_max"]
+        yield closed.select(names).rename_columns([*REPORT_KEY, "ncci", "ncrsrp", "n_copies", "has_null"]).to_pandas()
+        left = counts[0].filter(pc.invert(over))
+    else:
+        new = [pa.Table.from_pandas(frame, _COUNTED, preserve_index=False) for frame in frames]
+        equal = [*REPORT_KEY, "ncci", "ncrsrp"]
+        left = pa.concat_tables(counts + new).group_by(equal, use_threads=False).aggregate(
+            [("n_copies", "sum"), ("has_null", "max")]).select([*equal, "n_copies_sum", "has_null_max"]).rename_columns(_COUNTED.names)
+    if left.num_rows:
+        state.update((_stored(left),))
+        state.setTimeoutTimestamp(max(pc.min(left["timestamp_ms"]).as_py() + OPEN_MS, state.getCurrentWatermarkMs() + 1))
+    else:
         state.remove()
-        row = [*key, list(ids), list(strengths), list(copies), has_null]
-        yield pd.DataFrame([row], columns=[*REPORT_KEY, "ncci", "ncrsrp", "n_copies", "has_null"])
-        return
-    if key[2] is None or pd.isna(key[2]):  # the row that ends the input, or one without a time
-        return
-    counts, has_null = {}, False
-    if state.exists:
-        ids, strengths, copies, has_null = state.get
-        counts = dict(zip(zip(ids, strengths), copies))
-    for frame in frames:
-        for ncci, strength, null_id in zip(frame["id"], frame["strength"], frame["null_id"]):
-            has_null = has_null or bool(null_id)
-            if ncci is not None:
-                counts[ncci, strength] = counts.get((ncci, strength), 0) + 1
-    state.update(([i for i, _ in counts], [float(s) for _, s in counts], [int(n) for n in counts.values()], has_null))
-    state.setTimeoutTimestamp(max(int(key[2]) + OPEN_MS, state.getCurrentWatermarkMs() + 1))
 
 
 def closed_reports(rows: DataFrame, disorder: str) -> DataFrame:
     """Streaming reports, each given once when it closes. ``neighbours`` holds each
     distinct (ncci, ncrsrp) with ``n_copies``, the number of its rows."""
     entry = neighbour_entry()
+    zero = F.lit(0.0)  # makes -0.0 and 0.0 the same
+    keys = [(F.col(c) + zero).alias(c) if c == "scrsrp" else F.col(c) for c in REPORT_KEY]
     counted = (
         with_truncated_position(rows).withWatermark("loaded_at", disorder)
-        .select(*REPORT_KEY, "loaded_at", entry["ncci"].alias("id"), entry["ncrsrp"].alias("strength"),
-                F.coalesce(F.col("ncci").contains("null"), F.lit(False)).alias("null_id"))
-        .groupBy(*REPORT_KEY)
-        .applyInPandasWithState(_count_until_closed, f"{_KEYS}, {_COUNTS}", _COUNTS, "append",
+        .select(*keys, "loaded_at", entry["ncci"].alias("ncci"), (entry["ncrsrp"] + zero).alias("ncrsrp"),
+                F.lit(1).cast("long").alias("n_copies"), F.coalesce(F.col("ncci").contains("null"), F.lit(False)).alias("has_null"))
+        .withColumns({"hour": F.floor(F.col("timestamp_ms") / HOUR_MS),
+                      "part": F.pmod(F.xxhash64(*REPORT_KEY), F.lit(STATES_OF_HOUR))})
+        .groupBy("hour", "part")
+        .applyInPandasWithState(_count_until_closed, f"{_KEYS}, {_COUNTS}", "counts binary", "append",
                                 GroupStateTimeout.EventTimeTimeout)
     )
-    return counted.select(*REPORT_KEY, F.array_sort(F.arrays_zip("ncci", "ncrsrp", "n_copies")).alias("neighbours"), "has_null")
+    # Rows without a neighbour count for their report only.
+    heard = F.filter(F.arrays_zip("ncci", "ncrsrp", "n_copies"), lambda n: n["ncci"].isNotNull())
+    return counted.select(*REPORT_KEY, F.array_sort(heard).alias("neighbours"), "has_null")
 
 
 class ReportCloser:

@@ -5,19 +5,20 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cellprint.operators.quality import class_rows
-from cellprint.operators.reports import assemble_reports
+from cellprint.operators.reports import REPORT_KEY, assemble_reports
 from cellprint.plans import locate as loc
 from cellprint.plans import quality as qj
 from cellprint.plans.day_store import ReportDayStore
 from cellprint.plans.retraining import CauseClassifierStore, accuracies
 from cellprint.sources.delivered import READERS
 from cellprint.sources.report_text import usable_report13
-from cellprint.streaming.report_close import ReportCloser, loaded_late
+from cellprint.streaming.report_close import OPEN_MS, ReportCloser, _count_until_closed, loaded_late
 from cellprint.tables import Tables, read_table
 from support import compare, spark_rows
 
@@ -102,3 +103,40 @@ def test_reports_close_once_after_a_stop_and_restart(spark, small, scratch):
     assert not compare(spark_rows(got), spark_rows(in_time))
     assert not compare(spark_rows(closer().late_rows()), spark_rows(rows.where(loaded_late())))
     ordered.unpersist()
+
+
+class KeptState:
+    """What a stream keeps for one group, with the clock at ``clock``."""
+
+    exists = hasTimedOut = False
+
+    def __init__(self, clock):
+        self.clock = clock
+
+    def update(self, value):
+        self.get, self.exists = value, True
+
+    def remove(self):
+        self.exists = False
+
+    def setTimeoutTimestamp(self, at):
+        self.timeout = at
+
+    def getCurrentWatermarkMs(self):
+        return self.clock
+
+
+def test_reports_of_one_hour_share_a_state_and_close_apart():
+    columns = [*REPORT_KEY, "ncci", "ncrsrp", "n_copies", "has_null"]
+    row = lambda at, ncci, strength: ("c", 40.0, at, "s", None, None, ncci, strength, 1, False)
+    state = KeptState(0)
+    for rows in ([row(1000, "a", 7.0), row(5000, None, None)], [row(1000, "a", 7.0), row(1000, "b", 8.0)]):
+        assert not list(_count_until_closed((0, 3), iter([pd.DataFrame(rows, columns=columns)]), state))
+    closed = []
+    state.hasTimedOut = True
+    for first in (1000, 5000):
+        assert state.exists and state.timeout == first + OPEN_MS
+        state.clock = state.timeout + 1
+        closed += [r for frame in _count_until_closed((0, 3), iter([]), state) for r in frame.to_dict("records")]
+    assert not state.exists
+    assert [(r["timestamp_ms"], dict(zip(r["ncci"], r["n_copies"]))) for r in closed] == [(1000, {"a": 2, "b": 1}), (5000, {None: 1})]
